@@ -6,8 +6,9 @@ the exact median here is found in two passes instead:
 
 1. per group: the count ``n`` and two approximate quantiles just below and
    just above the middle (``percentile_approx`` guarantees a rank error of at
-   most ``n / accuracy``). This per-group table is checkpointed to the shared
-   checkpoint folder and broadcast after a row-count check;
+   most ``n / accuracy``). This table has one row per group and is broadcast;
+   callers group by calendar months or by fixed milestone and segment sets,
+   so it stays a few hundred rows whatever the data volume;
 2. one pass counts, per group, the values strictly below the lower bound and
    keeps only the values between the bounds (about ``6 n / accuracy`` per
    group); those few are ranked exactly to pick the middle one or two.
@@ -20,9 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.session import checkpoint_root
-from caseflow.sources.tables import bounded_broadcast
-
 DEFAULT_ACCURACY = 10_000
 
 
@@ -50,8 +48,7 @@ def exact_median(df: DataFrame, value_col: str, by: Sequence[str], accuracy: int
         F.floor((F.col("_n") + 1) / 2).cast("bigint").alias("_k1"),
         F.ceil((F.col("_n") + 1) / 2).cast("bigint").alias("_k2"),
     )
-    checkpoint_root(df.sparkSession)
-    bounds = bounded_broadcast(bounds.checkpoint(eager=True))
+    bounds = F.broadcast(bounds)
     tagged = vals.join(bounds, keys, "inner")
     below = tagged.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
     cands = tagged.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))

@@ -7,10 +7,12 @@ lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow import vocab
+from caseflow.operators import activity, dwell, flow, geography, periods, profiles, reasons, users
+from caseflow.operators import deliveries as deliv
 from caseflow.operators import events as ev
-from caseflow.operators import flow, geography, periods
 from caseflow.operators import history as hist
 from caseflow.plans import settings
 from caseflow.plans.common import enriched_events, history, tables
@@ -98,3 +100,131 @@ def period_event_count(spark: SparkSession, path: str) -> DataFrame:
 
 def active_status_event_count(spark: SparkSession, path: str) -> DataFrame:
     return periods.active_status_event_count(history(tables(spark, path)), vocab.ASSISTING)
+
+
+def dwell_time_buckets(spark: SparkSession, path: str) -> DataFrame:
+    b = dwell.dwell_time_buckets(history(tables(spark, path)))
+    return b.select("event_id", "case_id", "status", "previous_status", "dwell_seconds", "bucket")
+
+
+def dwell_time_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return dwell.dwell_time_distribution(dwell.dwell_time_buckets(history(tables(spark, path))))
+
+
+def dwell_time_stats_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return dwell.dwell_time_stats_monthly(dwell.dwell_time_buckets(history(tables(spark, path))))
+
+
+def dwell_time_quantiles_approx(spark: SparkSession, path: str) -> DataFrame:
+    return dwell.dwell_time_quantiles_approx(dwell.dwell_time_buckets(history(tables(spark, path))))
+
+
+def status_change_durations(spark: SparkSession, path: str) -> DataFrame:
+    return dwell.status_change_durations(history(tables(spark, path)))
+
+
+def owner_caseload(spark: SparkSession, path: str) -> DataFrame:
+    return activity.owner_caseload(history(tables(spark, path)), vocab.ASSISTING)
+
+
+def _activity_inputs(spark: SparkSession, path: str):
+    t = tables(spark, path)
+    enriched = enriched_events(t)
+    h = hist.status_history(ev.status_events(enriched))
+    return h, ev.ownership_events(enriched), deliv.deliveries_clean(t.deliveries)
+
+
+def activity_timeline(spark: SparkSession, path: str) -> DataFrame:
+    h, own, dl = _activity_inputs(spark, path)
+    return activity.activity_timeline(h, own, dl, settings.AS_OF)
+
+
+def last_activity_as_of(spark: SparkSession, path: str) -> DataFrame:
+    h, own, dl = _activity_inputs(spark, path)
+    return activity.last_activity_as_of(h, own, dl, settings.AS_OF)
+
+
+def idle_days_histogram(spark: SparkSession, path: str) -> DataFrame:
+    h, own, dl = _activity_inputs(spark, path)
+    return activity.idle_days_histogram(activity.last_activity_as_of(h, own, dl, settings.AS_OF))
+
+
+def stale_cases_per_day(spark: SparkSession, path: str) -> DataFrame:
+    h, own, dl = _activity_inputs(spark, path)
+    timeline = activity.activity_timeline(h, own, dl, settings.AS_OF)
+    first_day = h.select(F.min(F.to_date("changed_at"))).scalar()
+    return activity.stale_cases_per_day(timeline, first_day, settings.AS_OF, settings.STALE_AFTER_DAYS)
+
+
+def profile_size_bands(spark: SparkSession, path: str) -> DataFrame:
+    return profiles.profile_size_bands(profiles.latest_case_rows(history(tables(spark, path))))
+
+
+def profile_absence_rate(spark: SparkSession, path: str) -> DataFrame:
+    return profiles.profile_absence_rate(profiles.latest_case_rows(history(tables(spark, path))))
+
+
+def profile_sectors(spark: SparkSession, path: str) -> DataFrame:
+    return profiles.profile_sectors(profiles.latest_case_rows(history(tables(spark, path))))
+
+
+def top_industries(spark: SparkSession, path: str) -> DataFrame:
+    return profiles.top_industries(profiles.latest_case_rows(history(tables(spark, path))), k=10)
+
+
+def rejection_reasons_exploded(spark: SparkSession, path: str) -> DataFrame:
+    return reasons.rejection_reasons_exploded(history(tables(spark, path)))
+
+
+def rejection_main_causes(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return reasons.rejection_main_causes(reasons.rejection_reasons_exploded(history(t)), t.reason_causes)
+
+
+def rejection_reason_shares(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return reasons.rejection_reason_shares(reasons.rejection_reasons_exploded(history(t)), t.reason_causes)
+
+
+def rank_rejection_reasons(spark: SparkSession, path: str) -> DataFrame:
+    return reasons.rank_rejection_reasons(reasons.rejection_reasons_exploded(history(tables(spark, path))))
+
+
+def users_per_region(spark: SparkSession, path: str) -> DataFrame:
+    return users.users_per_region(enriched_events(tables(spark, path)))
+
+
+def users_per_region_unit(spark: SparkSession, path: str) -> DataFrame:
+    return users.users_per_region_unit(enriched_events(tables(spark, path)))
+
+
+def monthly_active_users(spark: SparkSession, path: str) -> DataFrame:
+    return users.monthly_active_users(enriched_events(tables(spark, path)))
+
+
+def monthly_active_users_approx(spark: SparkSession, path: str) -> DataFrame:
+    return users.monthly_active_users_approx(enriched_events(tables(spark, path)))
+
+
+def role_event_share_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return users.role_event_share_monthly(enriched_events(tables(spark, path)), vocab.SUPERUSER)
+
+
+def role_user_share_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return users.role_user_share_monthly(enriched_events(tables(spark, path)), vocab.SUPERUSER)
+
+
+def period_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return periods.period_scorecard(
+        history(t), deliv.deliveries_clean(t.deliveries), settings.HEALTH_CHECK_DATE, settings.HEALTH_CHECK_UNIT
+    )
+
+
+def period_history(spark: SparkSession, path: str) -> DataFrame:
+    return periods.period_history(
+        history(tables(spark, path)),
+        settings.HEALTH_CHECK_DATE,
+        settings.HEALTH_CHECK_UNIT,
+        settings.HEALTH_CHECK_PERIODS,
+    )

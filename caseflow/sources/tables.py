@@ -55,6 +55,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Outcome of the size check per (application, location, bound). Dimension
+# files are replaced rarely; a new application checks again.
+_SMALL_TABLES: dict[tuple[str, str, int], bool] = {}
+
+
+def checked_dimension(spark: SparkSession, df: DataFrame, location: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``bounded_broadcast`` with the row-count check done once per application and location."""
+    key = (spark.sparkContext.applicationId, location, max_rows)
+    if key not in _SMALL_TABLES:
+        _SMALL_TABLES[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL_TABLES[key] else df
+
+
 class Tables:
     """The tables of one folder, read lazily with their declared schemas.
 
@@ -87,7 +100,9 @@ class Tables:
         if name not in DIMENSIONS:
             raise KeyError(f"{name} is not a dimension table")
         if name not in self._dims:
-            self._dims[name] = bounded_broadcast(self.table(name), self.max_broadcast_rows)
+            self._dims[name] = checked_dimension(
+                self.spark, self.table(name), self.location(name), self.max_broadcast_rows
+            )
         return self._dims[name]
 
     @property
