@@ -23,11 +23,24 @@ PROCESS_KINDS = (
 IS_UNDO = "coalesce(event_kind = 'UNDO', false)"
 
 
+CASE_EVENT_COLUMNS = (
+    "event_id, case_id, org_id, owner_id, status, event_kind, changed_at, created_at, closed_at, "
+    "rejection_reasons, headcount, lost_days, absence_pct, sector, industries, municipality_code, "
+    "county_code, actor_id, actor_role, unit_name"
+)
+
+
+def newest_first(columns: str, key: str) -> str:
+    """Newest ingest time first, then every other column ascending with nulls first."""
+    rest = [c.strip() for c in columns.split(",") if c.strip() and c.strip() != key]
+    return "ingested_at DESC, " + ", ".join(f"{c} ASC NULLS FIRST" for c in rest)
+
+
 def latest_events_cte(name: str = "latest", cutoff: str | None = REPORT_TS) -> str:
     where = f"WHERE ingested_at < {cutoff}" if cutoff else ""
     return f"""{name} AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {newest_first(CASE_EVENT_COLUMNS, "event_id")}) AS _rn
     FROM case_events {where}) WHERE _rn = 1)"""
 
 

@@ -6,9 +6,12 @@ Collaboration pages read the event log without an ingest cutoff.
 
 from __future__ import annotations
 
-from caseflow.plans.cases_sql import enriched_cte, latest_events_cte, with_
+from caseflow.plans.cases_sql import enriched_cte, latest_events_cte, newest_first, with_
 
 TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+COLLABORATION_COLUMNS = "collaboration_id, case_id, name, status, created_at, completed_at, changed_at"
+SURVEY_COLUMNS = "survey_id, collaboration_id, survey_type, status, has_answers, created_at, completed_at, changed_at"
+PLAN_ITEM_COLUMNS = "item_id, plan_id, collaboration_id, topic, status, included, start_date, end_date, changed_at"
 
 COLLAB_CTES = (
     latest_events_cte("latest_all", cutoff=None),
@@ -16,25 +19,28 @@ COLLAB_CTES = (
     """case_attrs AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY changed_at DESC, event_id DESC) AS _rn
                  FROM enriched_all) WHERE _rn = 1)""",
-    """collab_latest AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY collaboration_id ORDER BY ingested_at DESC) AS _rn
+    f"""collab_latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY collaboration_id
+                   ORDER BY {newest_first(COLLABORATION_COLUMNS, "collaboration_id")}) AS _rn
                  FROM collaborations) WHERE _rn = 1 AND status IS DISTINCT FROM 'DELETED')""",
     """collab AS (
   SELECT c.collaboration_id, c.case_id, c.status, c.created_at, c.completed_at, a.municipality_code, a.headcount,
          a.region, a.primary_industry, a.sector
   FROM collab_latest c JOIN case_attrs a ON a.case_id = c.case_id WHERE a.sector IS NOT NULL)""",
-    """surveys_cur AS (
+    f"""surveys_cur AS (
   SELECT s.survey_id, s.collaboration_id, s.survey_type, s.status, s.created_at, s.completed_at, s.changed_at,
          c.case_id, c.region, c.sector, c.primary_industry, c.status AS collaboration_status
-  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY survey_id ORDER BY ingested_at DESC) AS _rn
+  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY survey_id
+                             ORDER BY {newest_first(SURVEY_COLUMNS, "survey_id")}) AS _rn
                        FROM surveys) WHERE _rn = 1) s
   LEFT JOIN collab c ON c.collaboration_id = s.collaboration_id
   WHERE s.has_answers AND s.status IS DISTINCT FROM 'DELETED')""",
-    """items_cur AS (
+    f"""items_cur AS (
   SELECT i.item_id, i.plan_id, i.collaboration_id, i.topic, i.status, i.start_date, i.end_date,
          (i.end_date - i.start_date)::INT AS duration_days,
          c.case_id, c.region, c.sector, c.primary_industry, c.status AS collaboration_status
-  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY ingested_at DESC) AS _rn
+  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id
+                             ORDER BY {newest_first(PLAN_ITEM_COLUMNS, "item_id")}) AS _rn
                        FROM plan_items) WHERE _rn = 1) i
   LEFT JOIN collab c ON c.collaboration_id = i.collaboration_id
   WHERE i.included)""",

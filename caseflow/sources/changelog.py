@@ -43,10 +43,17 @@ def latest_version(
     df: DataFrame,
     keys: Sequence[str],
     version_col: str = "ingested_at",
-    tie_breakers: Sequence[str] = (),
+    tie_breakers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The newest ingested version of each key; exact repeats give one row."""
-    order = [F.col(version_col).desc()] + [F.col(c).desc() for c in tie_breakers]
+    """The newest ingested version of each key; exact repeats give one row.
+
+    Differing versions with the same ingest time are settled by
+    ``tie_breakers`` in ascending order (nulls first); by default all other
+    columns in schema order, so reruns over the same data pick the same row.
+    """
+    if tie_breakers is None:
+        tie_breakers = [c for c in df.columns if c != version_col and c not in keys]
+    order = [F.col(version_col).desc()] + [F.col(c).asc_nulls_first() for c in tie_breakers]
     return latest_per_key(df, keys, order)
 
 
