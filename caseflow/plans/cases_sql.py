@@ -36,6 +36,10 @@ def newest_first(columns: str, key: str) -> str:
     return "ingested_at DESC, " + ", ".join(f"{c} ASC NULLS FIRST" for c in rest)
 
 
+# Version order per change log, as written into the statements below.
+VERSION_ORDER: dict[str, str] = {"case_events": newest_first(CASE_EVENT_COLUMNS, "event_id")}
+
+
 def latest_events_cte(name: str = "latest", cutoff: str | None = REPORT_TS) -> str:
     where = f"WHERE ingested_at < {cutoff}" if cutoff else ""
     return f"""{name} AS (

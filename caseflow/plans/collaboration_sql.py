@@ -13,6 +13,12 @@ COLLABORATION_COLUMNS = "collaboration_id, case_id, name, status, created_at, co
 SURVEY_COLUMNS = "survey_id, collaboration_id, survey_type, status, has_answers, created_at, completed_at, changed_at"
 PLAN_ITEM_COLUMNS = "item_id, plan_id, collaboration_id, topic, status, included, start_date, end_date, changed_at"
 
+VERSION_ORDER: dict[str, str] = {
+    "collaborations": newest_first(COLLABORATION_COLUMNS, "collaboration_id"),
+    "surveys": newest_first(SURVEY_COLUMNS, "survey_id"),
+    "plan_items": newest_first(PLAN_ITEM_COLUMNS, "item_id"),
+}
+
 COLLAB_CTES = (
     latest_events_cte("latest_all", cutoff=None),
     enriched_cte("enriched_all", "latest_all"),

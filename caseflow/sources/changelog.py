@@ -39,6 +39,23 @@ def latest_per_key(
     )
 
 
+# Position of each row in its source, added by ``Tables`` to change-log reads.
+SOURCE_FILE = "_source_file"
+SOURCE_ROW = "_source_row"
+
+
+def with_source_position(df: DataFrame) -> DataFrame:
+    """Add the file and row index of each row from the file scan's metadata.
+
+    They cost no data columns and are pruned whenever unused.
+    """
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.row_index").alias(SOURCE_ROW),
+    )
+
+
 def latest_version(
     df: DataFrame,
     keys: Sequence[str],
@@ -48,13 +65,20 @@ def latest_version(
     """The newest ingested version of each key; exact repeats give one row.
 
     Differing versions with the same ingest time are settled by
-    ``tie_breakers`` in ascending order (nulls first); by default all other
-    columns in schema order, so reruns over the same data pick the same row.
+    ``tie_breakers`` in ascending order (nulls first). By default the row
+    written last in the source wins when the source position is known, so
+    reruns over the same files pick the same row while the scan still reads
+    only the columns a query needs.
     """
+    positioned = SOURCE_FILE in df.columns and SOURCE_ROW in df.columns
     if tie_breakers is None:
-        tie_breakers = [c for c in df.columns if c != version_col and c not in keys]
-    order = [F.col(version_col).desc()] + [F.col(c).asc_nulls_first() for c in tie_breakers]
-    return latest_per_key(df, keys, order)
+        order = [F.col(version_col).desc()]
+        if positioned:
+            order += [F.col(SOURCE_FILE).desc(), F.col(SOURCE_ROW).desc()]
+    else:
+        order = [F.col(version_col).desc()] + [F.col(c).asc_nulls_first() for c in tie_breakers]
+    out = latest_per_key(df, keys, order)
+    return out.drop(SOURCE_FILE, SOURCE_ROW) if positioned else out
 
 
 def snapshot_at_cutoff(df: DataFrame, cutoff, version_col: str = "ingested_at") -> DataFrame:

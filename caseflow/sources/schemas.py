@@ -129,6 +129,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "plan_topics": PLAN_TOPICS,
 }
 
+# Change logs holding several versions of each key.
+VERSIONED: tuple[str, ...] = ("case_events", "collaborations", "surveys", "plan_items")
+
 # Fixed-size lookup tables. They are broadcast after a row-count check.
 DIMENSIONS: tuple[str, ...] = (
     "municipalities",

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from caseflow.sources.schemas import DIMENSIONS, TABLE_SCHEMAS
+from caseflow.sources.changelog import with_source_position
+from caseflow.sources.schemas import DIMENSIONS, TABLE_SCHEMAS, VERSIONED
 
 # Largest dimension, in rows, that is shipped to every executor. The lookup
 # tables of this domain hold a few hundred rows; anything larger is joined
@@ -94,7 +95,10 @@ class Tables:
         return self.locations.get(name) or os.path.join(self.path, f"{name}.{self.fmt}")
 
     def table(self, name: str) -> DataFrame:
-        return scan_typed_table(self.spark, self.location(name), TABLE_SCHEMAS[name], self.fmt)
+        """A table with its declared schema; versioned change logs also carry
+        each row's source position, used to settle ties between versions."""
+        df = scan_typed_table(self.spark, self.location(name), TABLE_SCHEMAS[name], self.fmt)
+        return with_source_position(df) if name in VERSIONED else df
 
     def dimension(self, name: str) -> DataFrame:
         if name not in DIMENSIONS:

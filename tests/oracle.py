@@ -22,11 +22,23 @@ TABLES = (
 )
 
 
-def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
+VERSIONED = ("case_events", "collaborations", "surveys", "plan_items")
+
+
+def by_source_position(sql: str, version_orders: dict[str, str]) -> str:
+    """The statement with ties between versions settled by file row, last row first,
+    which is how the jobs settle them on file sources."""
+    for order in version_orders.values():
+        sql = sql.replace(order, "ingested_at DESC, file_row_number DESC")
+    return sql
+
+
+def duckdb_frame(folder: str, sql: str, row_numbers: bool = False) -> pd.DataFrame:
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        extra = ", file_row_number = true" if row_numbers and name in VERSIONED else ""
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}'{extra})")
     return con.execute(sql).fetchdf()
 
 
@@ -62,11 +74,17 @@ def rows(df: pd.DataFrame, columns: list[str], date_columns: set[str] = frozense
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def compare(spark_df, folder: str, sql: str, tolerance: float = 1e-6) -> tuple[bool, str]:
-    """(equal, message). Columns follow the Spark result; floats match within ``tolerance``."""
+def compare(spark_df, folder: str, sql: str, tolerance: float = 1e-6, version_orders=None) -> tuple[bool, str]:
+    """(equal, message). Columns follow the Spark result; floats match within ``tolerance``.
+
+    With ``version_orders`` the reference settles version ties by file row.
+    """
     columns = spark_df.columns
     got = spark_df.toPandas()
-    want = duckdb_frame(folder, sql)
+    if version_orders:
+        want = duckdb_frame(folder, by_source_position(sql, version_orders), row_numbers=True)
+    else:
+        want = duckdb_frame(folder, sql)
     missing = [c for c in columns if c not in want.columns]
     if missing:
         return False, f"reference lacks columns {missing}"

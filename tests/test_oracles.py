@@ -14,6 +14,7 @@ from oracle import compare
 from caseflow.plans import cases, cases_sql, collaboration, collaboration_sql, delivery, delivery_sql, reports
 
 ORACLES = {**cases_sql.ORACLES, **collaboration_sql.ORACLES, **delivery_sql.ORACLES}
+VERSION_ORDERS = {**cases_sql.VERSION_ORDER, **collaboration_sql.VERSION_ORDER}
 MODULES = (cases, collaboration, delivery, reports)
 
 
@@ -29,5 +30,5 @@ def job(name: str):
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     path = os.path.join(data_dir, folder)
     df = job(name)(spark, path)
-    ok, message = compare(df, path, ORACLES[name])
+    ok, message = compare(df, path, ORACLES[name], version_orders=VERSION_ORDERS)
     assert ok, message
