@@ -100,8 +100,9 @@ def idle_days_histogram(last_activity: DataFrame, max_bins: int = 20) -> DataFra
     range), then binned; the bounds are scalar subqueries.
     """
     per_day = last_activity.groupBy("idle_days").agg(F.count(F.lit(1)).alias("n"))
-    lo = per_day.select(F.min("idle_days")).scalar()
-    hi = per_day.select(F.max("idle_days")).scalar()
+    # one scalar subquery for both bounds; Spark runs it once and reuses it
+    bounds = per_day.select(F.struct(F.min("idle_days").alias("lo"), F.max("idle_days").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = F.ceil((hi - lo + 1) / F.lit(max_bins)).cast("bigint")
     binned = per_day.withColumn("bin", F.floor((F.col("idle_days") - lo) / width).cast("int")).groupBy("bin").agg(
         F.sum("n").cast("bigint").alias("cases")

@@ -85,13 +85,13 @@ def case_events_enriched(
     df = with_region(df, counties, region_overrides)
     df = remap_municipality_codes(df, municipalities)
     industry = primary_industry()
-    df = (
-        df.withColumn("month", month_key(F.col("changed_at")))
-        .withColumn("primary_industry", industry)
-        .withColumn("industry_short", short_label(F.col("primary_industry")))
-        .withColumn("size_band", size_band())
-    )
-    return df.select(*ENRICHED_COLUMNS)
+    derived = {
+        "month": month_key(F.col("changed_at")),
+        "primary_industry": industry,
+        "industry_short": short_label(industry),
+        "size_band": size_band(),
+    }
+    return df.select(*[derived.get(c, F.col(c)).alias(c) for c in ENRICHED_COLUMNS])
 
 
 def event_class():

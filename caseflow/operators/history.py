@@ -89,11 +89,14 @@ def add_previous_and_current(
     """Previous status and time per event, and the case's current status and activity."""
     w = case_window(by)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        history.withColumn("previous_status", F.lag("status").over(w))
-        .withColumn("previous_changed_at", F.lag("changed_at").over(w))
-        .withColumn("current_status", F.last("status").over(whole))
-        .withColumn("is_active", F.col("current_status").isin(*active_statuses))
+    current = F.last("status").over(whole)
+    return history.withColumns(
+        {
+            "previous_status": F.lag("status").over(w),
+            "previous_changed_at": F.lag("changed_at").over(w),
+            "current_status": current,
+            "is_active": current.isin(*active_statuses),
+        }
     )
 
 
