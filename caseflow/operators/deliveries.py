@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from caseflow import vocab
 from caseflow.functions.calendar import month_key, month_start
-from caseflow.functions.timeutil import date_lit
+from caseflow.functions.timeutil import date_lit, micros_between
 from caseflow.operators.series import calendar_grid, trailing_periods, with_values
+from caseflow.operators.stats import mean_median_count
 from caseflow.sources.changelog import latest_per_key
 
 DELIVERY_COLUMNS: tuple[str, ...] = (
@@ -124,3 +125,25 @@ def rank_service_status(clean: DataFrame) -> DataFrame:
     # Small aggregate: one row per service and status.
     w = Window.orderBy(F.col("rows").asc(), F.col("service_name").asc(), F.col("status").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def delivery_lead_time_by_service(
+    clean: DataFrame, backfill_hours: float = 24, delivered: str = vocab.DELIVERED
+) -> DataFrame:
+    """Per service: delivered rows with a completion time, the mean and exact median
+    days from creation to completion, and how many were completed within
+    ``backfill_hours`` (registered after the fact rather than worked on)."""
+    rows = _delivered(clean, delivered).where(F.col("completed_at").isNotNull()).select(
+        "service_name",
+        (micros_between("created_at", "completed_at") / F.lit(86_400_000_000.0)).alias("days"),
+        (micros_between("created_at", "completed_at") < F.lit(int(backfill_hours * 3_600_000_000))).alias("_fast"),
+    )
+    stats = mean_median_count(rows, "days", ["service_name"])
+    fast = rows.groupBy("service_name").agg(F.count_if("_fast").alias("backfilled"))
+    return stats.join(fast, "service_name", "inner").select(
+        "service_name",
+        F.col("n").cast("bigint").alias("delivered"),
+        F.col("mean").alias("mean_days"),
+        F.col("median").alias("median_days"),
+        "backfilled",
+    )

@@ -78,3 +78,20 @@ def status_change_durations(history: DataFrame) -> DataFrame:
     return add_durations(rows, "previous_changed_at", "changed_at").select(
         "event_id", "days_floor", "days", "hours", "text"
     )
+
+
+def dwell_time_by_status(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean and exact median of days spent in a status before the case left it.
+
+    Each history row with a previous status closes a stay in that status; the
+    stay lasts from the previous change to this one.
+    """
+    stays = history.where(F.col("previous_changed_at").isNotNull()).select(
+        *by,
+        F.col("previous_status").alias("status"),
+        (seconds_between("previous_changed_at", "changed_at") / F.lit(86_400.0)).alias("days"),
+    )
+    stats = mean_median_count(stays, "days", list(by) + ["status"])
+    return stats.select(
+        *by, "status", F.col("n").cast("bigint"), F.col("mean").alias("mean_days"), F.col("median").alias("median_days")
+    )

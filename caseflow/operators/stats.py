@@ -7,8 +7,8 @@ the exact median here is found in two passes instead:
 1. per group: the count ``n`` and two approximate quantiles just below and
    just above the middle (``percentile_approx`` guarantees a rank error of at
    most ``n / accuracy``). This table has one row per group and is broadcast;
-   callers group by calendar months or by fixed milestone and segment sets,
-   so it stays a few hundred rows whatever the data volume;
+   callers group by calendar months, statuses, services or fixed milestone
+   and segment sets, so it stays a few hundred rows whatever the data volume;
 2. one pass counts, per group, the values strictly below the lower bound and
    keeps only the values between the bounds (about ``6 n / accuracy`` per
    group); those few are ranked exactly to pick the middle one or two.

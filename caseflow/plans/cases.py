@@ -115,6 +115,11 @@ def dwell_time_stats_monthly(spark: SparkSession, path: str) -> DataFrame:
     return dwell.dwell_time_stats_monthly(dwell.dwell_time_buckets(history(tables(spark, path))))
 
 
+def dwell_time_by_status(spark: SparkSession, path: str) -> DataFrame:
+    """Where cases wait longest: time spent in each status before the next change."""
+    return dwell.dwell_time_by_status(history(tables(spark, path)))
+
+
 def dwell_time_quantiles_approx(spark: SparkSession, path: str) -> DataFrame:
     return dwell.dwell_time_quantiles_approx(dwell.dwell_time_buckets(history(tables(spark, path))))
 

@@ -264,6 +264,11 @@ DWELL_TIME_STATS_MONTHLY = _history_plus(BUCKETS_CTE) + """SELECT strftime(chang
   median(dwell_seconds / 86400.0) AS median_days
 FROM bucketed WHERE dwell_seconds IS NOT NULL GROUP BY ALL"""
 
+DWELL_TIME_BY_STATUS = HISTORY + """SELECT previous_status AS status, count(*)::BIGINT AS n,
+  avg((epoch_us(changed_at) - epoch_us(previous_changed_at)) / 86400e6) AS mean_days,
+  median((epoch_us(changed_at) - epoch_us(previous_changed_at)) / 86400e6) AS median_days
+FROM history WHERE previous_changed_at IS NOT NULL GROUP BY previous_status"""
+
 STATUS_CHANGE_DURATIONS = HISTORY + """, d AS (
   SELECT event_id, epoch_us(changed_at) - epoch_us(previous_changed_at) AS us FROM history
   WHERE previous_changed_at IS NOT NULL),
@@ -496,6 +501,7 @@ ORACLES: dict[str, str] = {
     "dwell_time_buckets": DWELL_TIME_BUCKETS,
     "dwell_time_distribution": DWELL_TIME_DISTRIBUTION,
     "dwell_time_stats_monthly": DWELL_TIME_STATS_MONTHLY,
+    "dwell_time_by_status": DWELL_TIME_BY_STATUS,
     "status_change_durations": STATUS_CHANGE_DURATIONS,
     "owner_caseload": OWNER_CASELOAD,
     "activity_timeline": ACTIVITY_TIMELINE,

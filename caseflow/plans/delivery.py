@@ -59,3 +59,8 @@ def period_service_counts(spark: SparkSession, path: str) -> DataFrame:
     return periods.period_service_counts(
         _clean(spark, path), settings.SERVICE_PERIOD_START, settings.SERVICE_PERIOD_END, max_hours=24
     )
+
+
+def delivery_lead_time_by_service(spark: SparkSession, path: str) -> DataFrame:
+    """Days from creation to delivery per service, and how many were back-filled."""
+    return deliv.delivery_lead_time_by_service(_clean(spark, path), backfill_hours=24)

@@ -71,6 +71,14 @@ PERIOD_SERVICE_COUNTS = CLEAN + """SELECT service_name,
                    AND epoch_us(completed_at) - epoch_us(created_at) < 86400000000)::BIGINT AS backfilled
 FROM deliveries_clean GROUP BY service_name"""
 
+DELIVERY_LEAD_TIME_BY_SERVICE = CLEAN + """, d AS (
+  SELECT service_name, (epoch_us(completed_at) - epoch_us(created_at)) / 86400e6 AS days,
+         epoch_us(completed_at) - epoch_us(created_at) < 86400000000 AS fast
+  FROM deliveries_clean WHERE status = 'DELIVERED' AND completed_at IS NOT NULL)
+SELECT service_name, count(*)::BIGINT AS delivered, avg(days) AS mean_days, median(days) AS median_days,
+  count(*) FILTER (WHERE fast)::BIGINT AS backfilled
+FROM d GROUP BY service_name"""
+
 ORACLES: dict[str, str] = {
     "deliveries_clean": DELIVERIES_CLEAN,
     "deliveries_monthly": DELIVERIES_MONTHLY,
@@ -82,4 +90,5 @@ ORACLES: dict[str, str] = {
     "rank_service_status": RANK_SERVICE_STATUS,
     "backfilled_deliveries": BACKFILLED_DELIVERIES,
     "period_service_counts": PERIOD_SERVICE_COUNTS,
+    "delivery_lead_time_by_service": DELIVERY_LEAD_TIME_BY_SERVICE,
 }
