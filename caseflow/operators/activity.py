@@ -96,28 +96,28 @@ def last_activity_as_of(
 def idle_days_histogram(last_activity: DataFrame, max_bins: int = 20) -> DataFrame:
     """Idle days in at most ``max_bins`` equal-width bins, empty bins included.
 
-    Values are first counted per distinct idle day (a table bounded by the day
-    range), then binned; the bounds are scalar subqueries.
+    Values are first counted per distinct idle day, a table bounded by the day
+    range rather than by the number of cases; bounds, widths and bins are
+    computed on that small table.
     """
     per_day = last_activity.groupBy("idle_days").agg(F.count(F.lit(1)).alias("n"))
-    # one scalar subquery for both bounds; Spark runs it once and reuses it
-    bounds = per_day.select(F.struct(F.min("idle_days").alias("lo"), F.max("idle_days").alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    width = F.ceil((hi - lo + 1) / F.lit(max_bins)).cast("bigint")
-    binned = per_day.withColumn("bin", F.floor((F.col("idle_days") - lo) / width).cast("int")).groupBy("bin").agg(
-        F.sum("n").cast("bigint").alias("cases")
+    # Small aggregate: one row per distinct idle day, so one partition is fine.
+    everything = Window.partitionBy()
+    stats = per_day.withColumns(
+        {"_lo": F.min("idle_days").over(everything), "_hi": F.max("idle_days").over(everything)}
+    ).withColumn("_width", F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(max_bins)).cast("bigint"))
+    binned = stats.groupBy(
+        F.floor((F.col("idle_days") - F.col("_lo")) / F.col("_width")).cast("int").alias("bin"), "_lo", "_hi", "_width"
+    ).agg(F.sum("n").cast("bigint").alias("cases"))
+    shape = binned.select("_lo", "_hi", "_width").distinct()
+    grid = shape.select(
+        "_lo", "_width", F.explode(F.sequence(F.lit(0), F.floor((F.col("_hi") - F.col("_lo")) / F.col("_width")).cast("int"))).alias("bin")
     )
-    last_bin = F.floor((hi - lo) / width).cast("int")
-    grid = per_day.sparkSession.range(1).select(
-        F.explode(
-            F.when(lo.isNotNull(), F.sequence(F.lit(0), last_bin)).otherwise(F.array().cast("array<int>"))
-        ).alias("bin")
-    )
-    out = with_values(grid, binned, ["bin"], ["cases"])
+    out = with_values(grid, binned.select("bin", "cases"), ["bin"], ["cases"])
     return out.select(
         "bin",
-        (lo + F.col("bin") * width).cast("bigint").alias("bin_start"),
-        (lo + F.col("bin") * width + width - 1).cast("bigint").alias("bin_end"),
+        (F.col("_lo") + F.col("bin") * F.col("_width")).cast("bigint").alias("bin_start"),
+        (F.col("_lo") + F.col("bin") * F.col("_width") + F.col("_width") - 1).cast("bigint").alias("bin_end"),
         "cases",
     )
 

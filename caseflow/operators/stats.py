@@ -30,39 +30,47 @@ def _group_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str],
     return df.withColumn("_all", F.lit(0)), ["_all"], True
 
 
-def exact_median(df: DataFrame, value_col: str, by: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact median of ``value_col`` per ``by`` group (mean of the two middle
-    values for even counts); nulls are ignored and groups without values are absent."""
-    df, keys, synthetic = _group_keys(df, by)
+def _median_parts(df: DataFrame, value_col: str, keys: list[str], accuracy: int):
+    """Per-group count, mean and exact median; the first pass also yields count and mean."""
     vals = df.select(*keys, F.col(value_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     delta = 2.0 / accuracy
     probes = F.array(F.lit(max(0.0, 0.5 - delta)), F.lit(min(1.0, 0.5 + delta)))
-    bounds = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", probes, accuracy).alias("_b")
+    first = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("_x").alias("mean"),
+        F.percentile_approx("_x", probes, accuracy).alias("_b"),
     )
-    bounds = bounds.select(
-        *keys,
-        F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
-        # 1-based ranks of the middle value(s)
-        F.floor((F.col("_n") + 1) / 2).cast("bigint").alias("_k1"),
-        F.ceil((F.col("_n") + 1) / 2).cast("bigint").alias("_k2"),
+    bounds = F.broadcast(
+        first.select(
+            *keys,
+            "n",
+            "mean",
+            F.col("_b")[0].alias("_lo"),
+            F.col("_b")[1].alias("_hi"),
+            # 1-based ranks of the middle value(s)
+            F.floor((F.col("n") + 1) / 2).cast("bigint").alias("_k1"),
+            F.ceil((F.col("n") + 1) / 2).cast("bigint").alias("_k2"),
+        )
     )
-    bounds = F.broadcast(bounds)
     tagged = vals.join(bounds, keys, "inner")
     below = tagged.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
     cands = tagged.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
     w = Window.partitionBy(*keys).orderBy("_x")
     ranked = cands.join(below, keys, "inner").withColumn("_rank", F.row_number().over(w) + F.col("_below"))
     picked = ranked.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
-    out = picked.groupBy(*keys).agg(F.avg("_x").alias("median"))
+    return picked.groupBy(*keys, "n", "mean").agg(F.avg("_x").alias("median"))
+
+
+def exact_median(df: DataFrame, value_col: str, by: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Exact median of ``value_col`` per ``by`` group (mean of the two middle
+    values for even counts); nulls are ignored and groups without values are absent."""
+    df, keys, synthetic = _group_keys(df, by)
+    out = _median_parts(df, value_col, keys, accuracy).select(*keys, "median")
     return out.drop("_all") if synthetic else out
 
 
 def mean_median_count(df: DataFrame, value_col: str, by: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """``n``, ``mean`` and exact ``median`` of ``value_col`` per group."""
+    """``n`` (non-null values), ``mean`` and exact ``median`` of ``value_col`` per group."""
     df, keys, synthetic = _group_keys(df, by)
-    basic = df.groupBy(*keys).agg(F.count(value_col).alias("n"), F.avg(value_col).alias("mean")).where(F.col("n") > 0)
-    med = exact_median(df, value_col, keys, accuracy)
-    out = basic.join(med, keys, "inner")
+    out = _median_parts(df, value_col, keys, accuracy)
     return out.drop("_all") if synthetic else out
