@@ -9,11 +9,14 @@ recorded in it, so a case that moved has a partial history in each region.
 
 Each report is a dict of named sections. ``report_rows`` flattens the
 sections into one long table ``(scope, section, segment, key, metric,
-value)`` for storage; ``write_report_tables`` replaces the stored tables.
+value)`` for storage; ``write_report_tables`` stores a new version of each
+table and ``read_report_table`` reads the newest one.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -247,16 +250,48 @@ def plan_report(spark: SparkSession, path: str) -> DataFrame:
     return plan_report_table(items, t.plan_topics)
 
 
-def write_report_tables(reports: dict[str, DataFrame], out: str) -> dict[str, str]:
-    """Replace each stored report table, partitioned by section and scope."""
+VERSIONS_LOG = "_versions"
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one: UTC time, then a unique suffix."""
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"v{now}-{uuid.uuid4().hex[:8]}"
+
+
+def write_report_tables(reports: dict[str, DataFrame], out: str, version: str | None = None) -> dict[str, str]:
+    """Store a new version of each report table, partitioned by version, section and scope.
+
+    After a table's write has committed, one row is appended to the small
+    versions log ``<out>/_versions``. Readers take the newest logged version
+    (``read_report_table``), so a refresh replaces the tables for every reader
+    at once, a refresh that failed halfway is never read, and nothing written
+    earlier is deleted.
+    """
+    version = version or new_version()
+    root = out.rstrip("/")
     paths = {}
     for name, rows in reports.items():
-        target = f"{out.rstrip('/')}/{name}"
-        rows.write.mode("overwrite").partitionBy("section", "scope").parquet(target)
+        target = f"{root}/{name}"
+        rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy(
+            "version", "section", "scope"
+        ).parquet(target)
+        spark = rows.sparkSession
+        spark.range(1).select(
+            F.lit(name).alias("report"), F.lit(version).alias("version"), F.current_timestamp().alias("written_at")
+        ).write.mode("append").parquet(f"{root}/{VERSIONS_LOG}")
         paths[name] = target
     return paths
 
 
+def read_report_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The newest completed version of a stored report table."""
+    root = out.rstrip("/")
+    log = spark.read.parquet(f"{root}/{VERSIONS_LOG}").where(F.col("report") == F.lit(name))
+    latest = log.select(F.max("version")).scalar()
+    return spark.read.parquet(f"{root}/{name}").where(F.col("version") == latest).drop("version")
+
+
 def refresh_reports(spark: SparkSession, path: str, out: str) -> dict[str, str]:
     """Recompute all three reports for every scope and replace the stored tables."""
     t = tables(spark, path)
@@ -277,10 +312,11 @@ def scoped_report_refresh(spark: SparkSession, path: str, out: str | None = None
     target = out or scratch_path(spark, "reports")
     written = refresh_reports(spark, path, target)
     parts = [
-        spark.read.parquet(p).groupBy("section", "scope").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "section", "scope", "rows"
-        )
-        for name, p in written.items()
+        read_report_table(spark, target, name)
+        .groupBy("section", "scope")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("report"), "section", "scope", "rows")
+        for name in written
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -1,12 +1,12 @@
 """Continuous upsert of the event change log into a current-version table.
 
 The log is read as a stream of appended files. Every micro-batch is reduced to
-the newest version of each event it contains and written, by ``foreachBatch``,
-into its own folder ``batch_id=<n>`` of the table. The write replaces that
-folder, so a batch that is replayed after a crash (same id, same input files,
-as recorded in the checkpoint) replaces its own partial output instead of
-adding duplicates. Progress is tracked in the query's checkpoint folder, and a
-restarted query continues with the files it has not yet seen.
+the newest version of each event it contains and appended, by
+``foreachBatch``, to its own folder ``batch_id=<n>`` of the table. A batch
+that is replayed after a crash (same id, same input files, as recorded in the
+checkpoint) appends the same rows again, which readers fold away, so nothing
+ever has to be deleted. Progress is tracked in the query's checkpoint folder,
+and a restarted query continues with the files it has not yet seen.
 
 Readers merge on read: ``current_versions`` keeps, per event, the version
 with the greatest ingest time over all batch folders. "Newest wins" is
@@ -58,7 +58,7 @@ def _batch_writer(table_path: str, key: str, version_col: str):
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         newest = latest_version(batch, [key], version_col)
         target = os.path.join(table_path, f"batch_id={batch_id}")
-        newest.write.mode("overwrite").parquet(target)
+        newest.write.mode("append").parquet(target)
 
     return merge_batch
 

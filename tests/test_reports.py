@@ -52,5 +52,11 @@ def test_refresh_writes_every_scope(spark, data_dir):
     assert {r.report for r in rows} == {"case_flow", "collaboration", "plan"}
     scopes = {r.scope for r in rows if r.report == "case_flow"}
     assert "ALL" in scopes and len(scopes) > 1
-    stored = spark.read.parquet(os.path.join(out, "plan"))
+    stored = reports.read_report_table(spark, out, "plan")
     assert stored.where((F.col("scope") == "ALL") & (F.col("section") == "plan_report")).count() == 45
+    # a second refresh adds a newer version; readers see only the newest
+    reports.scoped_report_refresh(spark, os.path.join(data_dir, "sf0.001"), out)
+    versions = [p for p in os.listdir(os.path.join(out, "plan")) if p.startswith("version=")]
+    assert len(versions) == 2
+    assert spark.read.parquet(os.path.join(out, "_versions")).where(F.col("report") == "plan").count() == 2
+    assert reports.read_report_table(spark, out, "plan").count() == stored.count()
