@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``caseflow.plans.cases``.
+"""Expected results, as SQL in the DuckDB dialect, for the jobs in ``caseflow.plans.cases``.
 
 Each constant states, over the raw tables registered as views under their
 own names, what the job of the same name returns. The tests run both and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``caseflow.plans.collaboration``
+"""Expected results, as SQL in the DuckDB dialect, for the jobs in ``caseflow.plans.collaboration``
 and for the plan report.
 
 Collaboration pages read the event log without an ingest cutoff.

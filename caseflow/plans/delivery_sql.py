@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``caseflow.plans.delivery``."""
+"""Expected results, as SQL in the DuckDB dialect, for the jobs in ``caseflow.plans.delivery``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Run a Spark job and its reference SQL over the same folder and compare the rows."""
+"""Run a Spark job and its expected-result SQL over the same folder and compare the rows."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ def rows(df: pd.DataFrame, columns: list[str], date_columns: set[str] = frozense
 def compare(spark_df, folder: str, sql: str, tolerance: float = 1e-6, version_orders=None) -> tuple[bool, str]:
     """(equal, message). Columns follow the Spark result; floats match within ``tolerance``.
 
-    With ``version_orders`` the reference settles version ties by file row.
+    With ``version_orders`` the expected result settles version ties by file row.
     """
     columns = spark_df.columns
     got = spark_df.toPandas()
@@ -87,11 +87,11 @@ def compare(spark_df, folder: str, sql: str, tolerance: float = 1e-6, version_or
         want = duckdb_frame(folder, sql)
     missing = [c for c in columns if c not in want.columns]
     if missing:
-        return False, f"reference lacks columns {missing}"
+        return False, f"expected result lacks columns {missing}"
     dates = {f.name for f in spark_df.schema.fields if f.dataType.simpleString() == "date"}
     a, b = rows(got, columns, dates), rows(want, columns, dates)
     if len(a) != len(b):
-        return False, f"row counts differ: spark {len(a)} reference {len(b)}"
+        return False, f"row counts differ: spark {len(a)} expected {len(b)}"
     for ra, rb in zip(a, b):
         for x, y, c in zip(ra, rb, columns):
             if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):

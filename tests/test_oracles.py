@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states.
+"""Every job with expected-result SQL returns exactly what the SQL states.
 
 Run on the smallest scale and on the table copy with nulls, repeated rows
 and repeated keys.
@@ -27,7 +27,7 @@ def job(name: str):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+def test_job_matches_expected_sql(spark, data_dir, folder, name):
     path = os.path.join(data_dir, folder)
     df = job(name)(spark, path)
     ok, message = compare(df, path, ORACLES[name], version_orders=VERSION_ORDERS)
