@@ -63,3 +63,9 @@ def add_calendar_keys(df, ts_col: str):
             F.concat(F.col("iso_year").cast("string"), F.lit("-W"), F.lpad(F.col("iso_week").cast("string"), 2, "0")),
         )
     )
+
+
+def add_period_bounds(df, ts_col: str, unit: str = "month"):
+    """Start and end (the next period's start) of the week or month around each row's time."""
+    start = period_start(F.col(ts_col), unit)
+    return df.withColumns({"period_start": start, "period_end": next_period_start(start, unit)})

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -62,3 +63,20 @@ def days_between(start, end) -> Column:
 def floor_days_between(start, end) -> Column:
     """Whole days, rounded toward minus infinity."""
     return F.floor(days_between(start, end)).cast("bigint")
+
+
+def normalize_timestamps(df, date_columns=(), date_format: str = "yyyy-MM-dd"):
+    """Make every timestamp column a naive UTC ``timestamp_ntz`` and parse text date columns.
+
+    Zoned timestamps are shifted to UTC by the session time zone (pinned to UTC
+    by ``build_session``); unparseable dates become null.
+    """
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, TimestampType):
+            cols.append(F.col(f.name).cast("timestamp_ntz").alias(f.name))
+        elif f.name in date_columns:
+            cols.append(F.to_date(F.try_to_timestamp(F.col(f.name), F.lit(date_format))).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)

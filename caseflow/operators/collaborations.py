@@ -18,6 +18,7 @@ from caseflow.functions.bins import right_closed_bin
 from caseflow.functions.calendar import iso_week, iso_year, week_end_monday
 from caseflow.functions.labels import strip_whitespace
 from caseflow.functions.timeutil import hours_between
+from caseflow.operators.filters import filter_live_rows
 from caseflow.operators.history import latest_row_per_case
 from caseflow.operators.series import one_row, period_sequence, with_values
 from caseflow.operators.stats import mean_median_count
@@ -46,9 +47,7 @@ def collaborations_current(
     group of the events, and a collaboration appears once per group its case
     has events in.
     """
-    latest = latest_version(collaborations, ["collaboration_id"]).where(
-        ~F.coalesce(F.col("status") == F.lit(deleted), F.lit(False))
-    )
+    latest = filter_live_rows(latest_version(collaborations, ["collaboration_id"]), deleted=deleted)
     attrs = case_attributes(enriched, by)
     joined = latest.join(attrs, "case_id", "left").where(F.col("sector").isNotNull())
     return joined.select(
@@ -74,9 +73,7 @@ def surveys_current(
 ) -> DataFrame:
     """Current answered, non-deleted surveys with their collaboration's attributes;
     surveys of unknown collaborations stay with nulls."""
-    latest = latest_version(surveys, ["survey_id"]).where(
-        F.col("has_answers") & ~F.coalesce(F.col("status") == F.lit(deleted), F.lit(False))
-    )
+    latest = filter_live_rows(latest_version(surveys, ["survey_id"]), flag="has_answers", deleted=deleted)
     out = _attach_collaboration(latest, collab, by, orphan_key)
     return out.select(
         *by, "survey_id", "collaboration_id", "survey_type", "status", "created_at", "completed_at", "changed_at",
@@ -91,7 +88,7 @@ def plan_items_current(
     orphan_key: str = vocab.ALL_SCOPE,
 ) -> DataFrame:
     """Current included plan items with their collaboration's attributes and planned days."""
-    latest = latest_version(plan_items, ["item_id"]).where(F.col("included"))
+    latest = filter_live_rows(latest_version(plan_items, ["item_id"]), flag="included", status_col=None)
     out = _attach_collaboration(latest, collab, by, orphan_key).withColumn(
         "duration_days", F.datediff(F.col("end_date"), F.col("start_date")).cast("int")
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators.events import case_events_enriched, case_events_latest, status_events
+from caseflow.operators.filters import filter_segment
 from caseflow.operators.history import status_history
 from caseflow.plans import settings
 from caseflow.sources.tables import Tables
@@ -15,9 +16,11 @@ def tables(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
 
 
-def enriched_events(t: Tables, cutoff=settings.INGEST_CUTOFF) -> DataFrame:
+def enriched_events(t: Tables, cutoff=settings.INGEST_CUTOFF, region: str | None = None) -> DataFrame:
+    """The cleaned, enriched event log; ``region`` (a slug) keeps one region's events."""
     latest = case_events_latest(t.case_events, cutoff)
-    return case_events_enriched(latest, t.counties, t.region_overrides, t.municipalities)
+    enriched = case_events_enriched(latest, t.counties, t.region_overrides, t.municipalities)
+    return filter_segment(enriched, "region", region)
 
 
 def history(t: Tables, cutoff=settings.INGEST_CUTOFF) -> DataFrame:

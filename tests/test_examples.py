@@ -319,3 +319,28 @@ def test_idle_histogram_bins(spark):
     # width = ceil(41 / 20) = 3; bins 0..13
     assert got[0] == (0, 0, 2, 1) and got[-1] == (13, 39, 41, 1)
     assert len(got) == 14 and sum(g[3] for g in got) == 4
+
+
+def test_live_rows_after_latest_version(spark):
+    rows = [("k", "ACTIVE", dt.datetime(2024, 1, 1)), ("k", "DELETED", dt.datetime(2024, 1, 2)),
+            ("j", None, dt.datetime(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "collaboration_id string, status string, ingested_at timestamp_ntz")
+    from caseflow.operators.filters import filter_live_rows, filter_segment
+
+    live = filter_live_rows(latest_version(df, ["collaboration_id"]))
+    assert [r.collaboration_id for r in live.collect()] == ["j"]
+    assert filter_segment(df, "status", None).count() == 3
+    assert filter_segment(df, "status", "ACTIVE").count() == 1
+
+
+def test_normalized_timestamps_and_period_bounds(spark):
+    from caseflow.functions.calendar import add_period_bounds
+    from caseflow.functions.timeutil import normalize_timestamps
+
+    df = spark.createDataFrame([(dt.datetime(2024, 2, 29, 23, 0), "2024-02-30")], "t timestamp, d string")
+    out = normalize_timestamps(df, date_columns=("d",))
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["timestamp_ntz", "date"]
+    row = add_period_bounds(out, "t", "month").collect()[0]
+    assert (row.d, row.period_start, row.period_end) == (None, dt.date(2024, 2, 1), dt.date(2024, 3, 1))
+    week = add_period_bounds(out, "t", "week").collect()[0]
+    assert (week.period_start, week.period_end) == (dt.date(2024, 2, 26), dt.date(2024, 3, 4))
