@@ -15,6 +15,16 @@ UNDO events -1 and let ``depth`` be the running sum. A normal event survives
 exactly when no later event brings ``depth`` below its own value, that is when
 the running minimum of ``depth`` taken from the end of the case back to the
 event equals the event's depth.
+
+Hot cases. A window puts all events of one case into one task, so a case
+holding a large share of the log would stall its stage. Cases with more than
+``hot_case_rows`` events are therefore cut into ordered time chunks of about
+``chunk_rows`` events. The windows run per chunk; what crosses a chunk border
+(the status before the chunk, the depth offset, the lowest depth of all later
+chunks, the last survivor before the chunk and the case's last survivor) comes
+from per-chunk summary rows, a table with one row per chunk. Ordinary cases
+keep the single-shuffle path. Events that share one timestamp always share a
+chunk.
 """
 
 from __future__ import annotations
@@ -25,7 +35,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow import vocab
-from caseflow.functions.timeutil import ts_lit
+from caseflow.functions.timeutil import micros_between, ts_lit
+
+# A case with more status events than this is split into ordered chunks.
+HOT_CASE_ROWS = 2_000_000
+# Target number of events per chunk of a split case.
+CHUNK_ROWS = 500_000
 
 HISTORY_COLUMNS: tuple[str, ...] = (
     "event_id",
@@ -100,16 +115,167 @@ def add_previous_and_current(
     )
 
 
+def split_hot_cases(
+    events: DataFrame,
+    by: Sequence[str] = (),
+    hot_case_rows: int = HOT_CASE_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary cases, and rows of hot cases with an ordered ``_chunk`` number.
+
+    The per-case sizes are a partial aggregate, so counting a hot case costs
+    no more than counting a small one. A hot case's time span is cut into
+    equal-width slices sized for ``chunk_rows`` events each; the chunk number
+    grows with ``changed_at``. The hot-case table has at most
+    ``rows / hot_case_rows`` rows; Spark picks its join strategy at run time.
+    """
+    keys = [*by, "case_id"]
+    sizes = (
+        events.where(F.col("case_id").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("changed_at").alias("_t0"),
+            F.max("changed_at").alias("_t1"),
+        )
+        .where(F.col("_n") > F.lit(hot_case_rows))
+    )
+    span = micros_between("_t0", "_t1") + F.lit(1)
+    hot = sizes.select(
+        *keys,
+        "_t0",
+        F.greatest(F.lit(1), F.ceil(span * F.lit(chunk_rows) / F.col("_n"))).cast("bigint").alias("_width"),
+    )
+    ordinary = events.join(hot.select(*keys), keys, "left_anti").select(*events.columns)
+    chunk = F.floor(micros_between("_t0", "changed_at") / F.col("_width")).cast("bigint")
+    hot_rows = events.join(hot, keys, "inner").withColumn("_chunk", chunk).select(*events.columns, "_chunk")
+    return ordinary, hot_rows
+
+
+def _chunk_window(by: Sequence[str], descending: bool = False):
+    return case_window([*by, "case_id"], case_col="_chunk", descending=descending)
+
+
+def _chunks_of_case(by: Sequence[str]):
+    return Window.partitionBy(*by, "case_id").orderBy("_chunk")
+
+
+def _position() -> Column:
+    return F.struct("changed_at", "event_id")
+
+
+def _mark_noop_undos_chunked(rows: DataFrame, by: Sequence[str], undo_kind: str) -> DataFrame:
+    """``mark_noop_undos`` on chunked rows: a chunk's first event looks back at
+    the last status of the chunk before it."""
+    ck = [*by, "case_id", "_chunk"]
+    tails = rows.groupBy(*ck).agg(F.max_by("status", _position()).alias("_tail"))
+    before = tails.select(*ck, F.lag("_tail").over(_chunks_of_case(by)).alias("_before"))
+    w = _chunk_window(by)
+    prev = F.when(F.row_number().over(w) == 1, F.col("_before")).otherwise(F.lag("status").over(w))
+    return (
+        rows.join(before, ck, "left")
+        .withColumn("noop_undo", _is_undo(undo_kind) & F.coalesce(F.col("status") == prev, F.lit(False)))
+        .drop("_before")
+    )
+
+
+def _cancel_undone_chunked(rows: DataFrame, by: Sequence[str], undo_kind: str) -> DataFrame:
+    """``cancel_undone_events`` on chunked rows.
+
+    Depth is the running sum inside the chunk plus the sum of all earlier
+    chunks; the lowest depth after an event is the lower of the running
+    minimum to the end of its chunk and the lowest depth of any later chunk.
+    """
+    ck = [*by, "case_id", "_chunk"]
+    w = _chunk_window(by)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_end = _chunk_window(by, descending=True).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = F.when(_is_undo(undo_kind), F.lit(-1)).otherwise(F.lit(1))
+    local = rows.withColumn("_local", F.sum(step).over(running)).withColumn(
+        "_local_floor", F.min("_local").over(from_end)
+    )
+    chunks = _chunks_of_case(by)
+    summary = (
+        local.groupBy(*ck)
+        .agg(F.sum(step).alias("_total"), F.min("_local").alias("_local_min"))
+        .withColumn(
+            "_offset",
+            F.coalesce(F.sum("_total").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .withColumn("_chunk_min", F.col("_local_min") + F.col("_offset"))
+        .withColumn("_later_min", F.min("_chunk_min").over(chunks.rowsBetween(1, Window.unboundedFollowing)))
+        .select(*ck, "_offset", "_later_min")
+    )
+    depth = F.col("_local") + F.col("_offset")
+    floor_after = F.least(F.col("_local_floor") + F.col("_offset"), F.col("_later_min"))
+    return (
+        local.join(summary, ck, "inner")
+        .where(~_is_undo(undo_kind) & (floor_after == depth))
+        .drop("_local", "_local_floor", "_offset", "_later_min")
+    )
+
+
+def _previous_and_current_chunked(
+    survivors: DataFrame, by: Sequence[str], active_statuses: Sequence[str]
+) -> DataFrame:
+    """``add_previous_and_current`` on chunked rows, carrying the last survivor
+    of earlier chunks across chunk borders."""
+    ck = [*by, "case_id", "_chunk"]
+    chunks = _chunks_of_case(by)
+    tails = survivors.groupBy(*ck).agg(
+        F.max_by("status", _position()).alias("_tail_status"),
+        F.max_by("changed_at", _position()).alias("_tail_at"),
+    )
+    carried = tails.select(
+        *ck,
+        F.lag("_tail_status").over(chunks).alias("_before_status"),
+        F.lag("_tail_at").over(chunks).alias("_before_at"),
+        F.max_by("_tail_status", "_chunk").over(Window.partitionBy(*by, "case_id")).alias("current_status"),
+    )
+    w = _chunk_window(by)
+    first = F.row_number().over(w) == 1
+    return (
+        survivors.join(carried, ck, "inner")
+        .withColumns(
+            {
+                "previous_status": F.when(first, F.col("_before_status")).otherwise(F.lag("status").over(w)),
+                "previous_changed_at": F.when(first, F.col("_before_at")).otherwise(F.lag("changed_at").over(w)),
+                "is_active": F.col("current_status").isin(*active_statuses),
+            }
+        )
+        .drop("_before_status", "_before_at")
+    )
+
+
+def _status_history_chunked(
+    rows: DataFrame, by: Sequence[str], undo_kind: str, active_statuses: Sequence[str]
+) -> DataFrame:
+    kept = _mark_noop_undos_chunked(rows, by, undo_kind).where(~F.col("noop_undo")).drop("noop_undo")
+    survivors = _cancel_undone_chunked(kept, by, undo_kind)
+    return _previous_and_current_chunked(survivors, by, active_statuses).drop("_chunk")
+
+
 def status_history(
     status_events: DataFrame,
     by: Sequence[str] = (),
     undo_kind: str = vocab.UNDO_KIND,
     active_statuses: Sequence[str] = vocab.ACTIVE_STATUSES,
+    hot_case_rows: int | None = HOT_CASE_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """The rebuilt history: one row per surviving status event, all input columns kept."""
-    kept = drop_noop_undos(status_events, by, undo_kind)
-    survivors = cancel_undone_events(kept, by, undo_kind)
-    return add_previous_and_current(survivors, by, active_statuses)
+    """The rebuilt history: one row per surviving status event, all input columns kept.
+
+    Cases with more than ``hot_case_rows`` events go through the chunked path
+    (see the module notes); ``hot_case_rows=None`` keeps every case whole.
+    """
+    if hot_case_rows is None:
+        kept = drop_noop_undos(status_events, by, undo_kind)
+        survivors = cancel_undone_events(kept, by, undo_kind)
+        return add_previous_and_current(survivors, by, active_statuses)
+    ordinary, hot = split_hot_cases(status_events, by, hot_case_rows, chunk_rows)
+    whole = status_history(ordinary, by, undo_kind, active_statuses, hot_case_rows=None)
+    split = _status_history_chunked(hot, by, undo_kind, active_statuses)
+    return whole.unionByName(split.select(*whole.columns))
 
 
 def undo_anomaly_check(
@@ -118,14 +284,22 @@ def undo_anomaly_check(
     threshold: int = 10,
     undo_kind: str = vocab.UNDO_KIND,
     raise_error: bool = False,
+    hot_case_rows: int | None = HOT_CASE_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Count no-op undos per ``by`` group and flag groups above ``threshold``.
 
     The result is a DataFrame, so the check stays lazy. With ``raise_error``
     the counts are fetched (one small row per group) and a failing group
-    raises ``ValueError``.
+    raises ``ValueError``. Hot cases are split as in ``status_history``.
     """
-    flagged = mark_noop_undos(status_events, by, undo_kind)
+    if hot_case_rows is None:
+        flagged = mark_noop_undos(status_events, by, undo_kind)
+    else:
+        ordinary, hot = split_hot_cases(status_events, by, hot_case_rows, chunk_rows)
+        flagged = mark_noop_undos(ordinary, by, undo_kind).select(*by, "noop_undo").unionByName(
+            _mark_noop_undos_chunked(hot, by, undo_kind).select(*by, "noop_undo")
+        )
     out = flagged.groupBy(*by).agg(F.count_if(F.col("noop_undo")).alias("noop_undos"))
     out = out.withColumn("threshold", F.lit(threshold).cast("bigint")).withColumn(
         "passed", F.col("noop_undos") <= F.col("threshold")
@@ -140,11 +314,13 @@ def undo_anomaly_check(
 def drop_cases_where(history: DataFrame, condition: Column, by: Sequence[str] = ()) -> DataFrame:
     """Remove every row of a case when ``condition`` holds on any of its rows.
 
-    Written as a window over the case partitioning the history already has,
-    so it costs no extra shuffle or join.
+    The cases to drop are a distinct list (one row per case) joined away
+    with an anti join on the case key, which the history is already
+    partitioned by; a large case is streamed, never held in one group.
     """
-    hit = F.max(F.coalesce(condition, F.lit(False)).cast("int")).over(Window.partitionBy(*by, "case_id"))
-    return history.withColumn("_drop_case", hit).where(F.col("_drop_case") == 0).drop("_drop_case")
+    keys = [*by, "case_id"]
+    hits = history.where(F.coalesce(condition, F.lit(False))).select(*keys).distinct()
+    return history.join(hits, keys, "left_anti").select(*history.columns)
 
 
 def drop_long_closed_cases(history: DataFrame, as_of, days: int = 365, by: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from caseflow.operators import deliveries as deliv
 from caseflow.operators import events as ev
 from caseflow.operators import history as hist
 from caseflow.plans import settings
-from caseflow.plans.common import enriched_events, history, tables
+from caseflow.plans.common import enriched_events, history, split_rows, tables
 
 
 def case_events_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -43,9 +43,10 @@ def status_history(spark: SparkSession, path: str) -> DataFrame:
 
 def undo_anomaly_check(spark: SparkSession, path: str) -> DataFrame:
     """No-op undos per scope: the country and each region, judged within the region's rows."""
-    status = ev.status_events(enriched_events(tables(spark, path)))
+    t = tables(spark, path)
+    status = ev.status_events(enriched_events(t))
     scoped = ev.fan_out_scopes(status)
-    return hist.undo_anomaly_check(scoped, by=["scope"], threshold=10)
+    return hist.undo_anomaly_check(scoped, by=["scope"], threshold=10, hot_case_rows=split_rows(t))
 
 
 def status_transitions(spark: SparkSession, path: str) -> DataFrame:
@@ -135,7 +136,7 @@ def owner_caseload(spark: SparkSession, path: str) -> DataFrame:
 def _activity_inputs(spark: SparkSession, path: str):
     t = tables(spark, path)
     enriched = enriched_events(t)
-    h = hist.status_history(ev.status_events(enriched))
+    h = hist.status_history(ev.status_events(enriched), hot_case_rows=split_rows(t))
     return h, ev.ownership_events(enriched), deliv.deliveries_clean(t.deliveries)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators.events import case_events_enriched, case_events_latest, status_events
 from caseflow.operators.filters import filter_segment
-from caseflow.operators.history import status_history
+from caseflow.operators.history import HOT_CASE_ROWS, status_history
 from caseflow.plans import settings
 from caseflow.sources.tables import Tables
 
@@ -25,4 +25,10 @@ def enriched_events(t: Tables, cutoff=settings.INGEST_CUTOFF, region: str | None
 
 def history(t: Tables, cutoff=settings.INGEST_CUTOFF) -> DataFrame:
     """The status history with every enriched column of each surviving event."""
-    return status_history(status_events(enriched_events(t, cutoff)))
+    return status_history(status_events(enriched_events(t, cutoff)), hot_case_rows=split_rows(t))
+
+
+def split_rows(t: Tables) -> int | None:
+    """The hot-case threshold of the status history, or None when no case in
+    the event table is large enough to need splitting."""
+    return t.case_split_rows(HOT_CASE_ROWS)

@@ -28,7 +28,7 @@ from caseflow.operators import events as ev
 from caseflow.operators import flow, profiles, reasons
 from caseflow.operators import history as hist
 from caseflow.plans import settings
-from caseflow.plans.common import enriched_events, tables
+from caseflow.plans.common import enriched_events, split_rows, tables
 from caseflow.session import checkpoint_root, scratch_path
 from caseflow.sources.tables import Tables
 
@@ -85,7 +85,7 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 def scoped_history(t: Tables, cutoff=settings.INGEST_CUTOFF) -> DataFrame:
     status = ev.status_events(ev.fan_out_scopes(enriched_events(t, cutoff)))
-    return hist.status_history(status, by=SCOPE)
+    return hist.status_history(status, by=SCOPE, hot_case_rows=split_rows(t))
 
 
 def case_flow_sections(t: Tables, as_of=settings.AS_OF, cutoff=settings.INGEST_CUTOFF) -> dict[str, DataFrame]:

@@ -69,6 +69,23 @@ def checked_dimension(spark: SparkSession, df: DataFrame, location: str, max_row
     return F.broadcast(df) if _SMALL_TABLES[key] else df
 
 
+# Outcome of the hot-key check per (application, location, key, bound).
+_HOT_KEYS: dict[tuple[str, str, str, int], bool] = {}
+
+
+def has_hot_keys(spark: SparkSession, df: DataFrame, key: str, location: str, max_rows: int) -> bool:
+    """Whether any value of ``key`` has more than ``max_rows`` rows.
+
+    Reads only the key column and counts with a partial aggregate; done once
+    per application, location and bound.
+    """
+    cache_key = (spark.sparkContext.applicationId, location, key, max_rows)
+    if cache_key not in _HOT_KEYS:
+        sizes = df.where(F.col(key).isNotNull()).groupBy(key).count()
+        _HOT_KEYS[cache_key] = sizes.where(F.col("count") > F.lit(max_rows)).limit(1).count() > 0
+    return _HOT_KEYS[cache_key]
+
+
 class Tables:
     """The tables of one folder, read lazily with their declared schemas.
 
@@ -100,6 +117,17 @@ class Tables:
         df = scan_typed_table(self.spark, self.location(name), TABLE_SCHEMAS[name], self.fmt)
         return with_source_position(df) if name in VERSIONED else df
 
+    def case_split_rows(self, hot_case_rows: int) -> int | None:
+        """``hot_case_rows`` if some case has more raw event rows than that, else None.
+
+        Raw rows per case bound the status events of any case (and of any
+        case within a scope), so None means no case needs splitting and the
+        status history can keep every case whole.
+        """
+        raw = scan_typed_table(self.spark, self.location("case_events"), TABLE_SCHEMAS["case_events"], self.fmt)
+        hot = has_hot_keys(self.spark, raw, "case_id", self.location("case_events"), hot_case_rows)
+        return hot_case_rows if hot else None
+
     def dimension(self, name: str) -> DataFrame:
         if name not in DIMENSIONS:
             raise KeyError(f"{name} is not a dimension table")
