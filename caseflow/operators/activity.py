@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caseflow import vocab
 from caseflow.functions.timeutil import date_lit, floor_days_between, ts_lit
-from caseflow.operators.history import latest_row_per_case
+from caseflow.operators.history import CHUNK_ROWS, HOT_CASE_ROWS, latest_row_per_case, split_hot_cases
 from caseflow.operators.series import calendar_grid, with_values
 
 SOURCE_ORDER: tuple[str, ...] = ("status", "ownership", "delivery")
@@ -28,12 +28,16 @@ def activity_timeline(
     as_of,
     delivery_status: str = vocab.ASSISTING,
     by: Sequence[str] = (),
+    hot_case_rows: int | None = HOT_CASE_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Status, ownership and delivery rows of each case as one ordered timeline.
 
     Deliveries carry the constant status ``delivery_status``. Each row gets
     the time of the case's next row (``as_of`` after the last) and the whole
-    days in between.
+    days in between. Cases with more than ``hot_case_rows`` rows are split
+    into ordered time chunks as in the status history; None keeps every case
+    whole.
     """
     keys = list(by)
     parts = [
@@ -45,13 +49,46 @@ def activity_timeline(
                           F.lit(delivery_status).alias("status"), F.col("changed_at").alias("time")),
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    src_rank = F.array_position(F.array(*[F.lit(s) for s in SOURCE_ORDER]), F.col("source"))
-    w = Window.partitionBy(*keys, "case_id").orderBy("time", src_rank, "row_id")
+    columns = [*keys, "case_id", "seq", "source", "row_id", "status", "time", "next_at", "gap_days"]
+    if hot_case_rows is None:
+        return _timeline_whole(rows, keys, as_of).select(*columns)
+    ordinary, hot = split_hot_cases(rows, keys, hot_case_rows, chunk_rows, time_col="time")
+    return _timeline_whole(ordinary, keys, as_of).select(*columns).unionByName(
+        _timeline_chunked(hot, keys, as_of).select(*columns)
+    )
+
+
+def _source_rank():
+    return F.array_position(F.array(*[F.lit(s) for s in SOURCE_ORDER]), F.col("source"))
+
+
+def _timeline_whole(rows: DataFrame, keys: list[str], as_of) -> DataFrame:
+    w = Window.partitionBy(*keys, "case_id").orderBy("time", _source_rank(), "row_id")
     return (
         rows.withColumn("seq", F.row_number().over(w).cast("bigint"))
         .withColumn("next_at", F.coalesce(F.lead("time").over(w), ts_lit(as_of)))
         .withColumn("gap_days", floor_days_between(F.col("time"), F.col("next_at")))
-        .select(*keys, "case_id", "seq", "source", "row_id", "status", "time", "next_at", "gap_days")
+    )
+
+
+def _timeline_chunked(rows: DataFrame, keys: list[str], as_of) -> DataFrame:
+    """The timeline of split cases: row numbers continue from the earlier
+    chunks' row counts, and a chunk's last row looks ahead to the next
+    chunk's first time."""
+    ck = [*keys, "case_id", "_chunk"]
+    chunks = Window.partitionBy(*keys, "case_id").orderBy("_chunk")
+    summary = rows.groupBy(*ck).agg(F.count(F.lit(1)).alias("_n"), F.min("time").alias("_first"))
+    carried = summary.select(
+        *ck,
+        F.coalesce(F.sum("_n").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(chunks).alias("_next_first"),
+    )
+    w = Window.partitionBy(*ck).orderBy("time", _source_rank(), "row_id")
+    return (
+        rows.join(carried, ck, "inner")
+        .withColumn("seq", (F.row_number().over(w) + F.col("_before")).cast("bigint"))
+        .withColumn("next_at", F.coalesce(F.lead("time").over(w), F.col("_next_first"), ts_lit(as_of)))
+        .withColumn("gap_days", floor_days_between(F.col("time"), F.col("next_at")))
     )
 
 

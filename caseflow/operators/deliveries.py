@@ -44,12 +44,15 @@ def deliveries_clean(
     """Drop system rows, then every row of a delivery that a user deleted.
 
     System rows go first, so a deletion written by the system deletes
-    nothing. The deletion test is a window over ``delivery_id`` rather than an
-    anti join, so the log is read and shuffled once.
+    nothing. The deleted ids are a distinct list (pre-aggregated on the map
+    side) removed with an anti join: when deletions are few, adaptive
+    execution broadcasts the list and the log is never shuffled, and a
+    delivery with very many versions is streamed rather than held in one
+    window group.
     """
     users = deliveries.where(~F.coalesce(F.col("actor_id") == F.lit(system_actor), F.lit(False)))
-    deleted_somewhere = F.max((F.col("status") == F.lit(deleted)).cast("int")).over(Window.partitionBy("delivery_id"))
-    kept = users.withColumn("_deleted", deleted_somewhere).where(F.col("_deleted") == 0).drop("_deleted")
+    deleted_ids = users.where(F.col("status") == F.lit(deleted)).select("delivery_id").distinct()
+    kept = users.join(deleted_ids, "delivery_id", "left_anti")
     return kept.withColumn("deadline", parse_iso_date(F.col("deadline"))).select(*DELIVERY_COLUMNS)
 
 

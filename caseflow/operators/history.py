@@ -120,13 +120,14 @@ def split_hot_cases(
     by: Sequence[str] = (),
     hot_case_rows: int = HOT_CASE_ROWS,
     chunk_rows: int = CHUNK_ROWS,
+    time_col: str = "changed_at",
 ) -> tuple[DataFrame, DataFrame]:
     """Rows of ordinary cases, and rows of hot cases with an ordered ``_chunk`` number.
 
     The per-case sizes are a partial aggregate, so counting a hot case costs
     no more than counting a small one. A hot case's time span is cut into
     equal-width slices sized for ``chunk_rows`` events each; the chunk number
-    grows with ``changed_at``. The hot-case table has at most
+    grows with ``time_col``. The hot-case table has at most
     ``rows / hot_case_rows`` rows; Spark picks its join strategy at run time.
     """
     keys = [*by, "case_id"]
@@ -135,8 +136,8 @@ def split_hot_cases(
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.min("changed_at").alias("_t0"),
-            F.max("changed_at").alias("_t1"),
+            F.min(time_col).alias("_t0"),
+            F.max(time_col).alias("_t1"),
         )
         .where(F.col("_n") > F.lit(hot_case_rows))
     )
@@ -147,7 +148,7 @@ def split_hot_cases(
         F.greatest(F.lit(1), F.ceil(span * F.lit(chunk_rows) / F.col("_n"))).cast("bigint").alias("_width"),
     )
     ordinary = events.join(hot.select(*keys), keys, "left_anti").select(*events.columns)
-    chunk = F.floor(micros_between("_t0", "changed_at") / F.col("_width")).cast("bigint")
+    chunk = F.floor(micros_between("_t0", time_col) / F.col("_width")).cast("bigint")
     hot_rows = events.join(hot, keys, "inner").withColumn("_chunk", chunk).select(*events.columns, "_chunk")
     return ordinary, hot_rows
 

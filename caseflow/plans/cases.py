@@ -15,7 +15,7 @@ from caseflow.operators import deliveries as deliv
 from caseflow.operators import events as ev
 from caseflow.operators import history as hist
 from caseflow.plans import settings
-from caseflow.plans.common import enriched_events, history, split_rows, tables
+from caseflow.plans.common import enriched_events, history, split_rows, tables, timeline_split_rows
 
 
 def case_events_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -137,27 +137,27 @@ def _activity_inputs(spark: SparkSession, path: str):
     t = tables(spark, path)
     enriched = enriched_events(t)
     h = hist.status_history(ev.status_events(enriched), hot_case_rows=split_rows(t))
-    return h, ev.ownership_events(enriched), deliv.deliveries_clean(t.deliveries)
+    return h, ev.ownership_events(enriched), deliv.deliveries_clean(t.deliveries), timeline_split_rows(t)
 
 
 def activity_timeline(spark: SparkSession, path: str) -> DataFrame:
-    h, own, dl = _activity_inputs(spark, path)
-    return activity.activity_timeline(h, own, dl, settings.AS_OF)
+    h, own, dl, split = _activity_inputs(spark, path)
+    return activity.activity_timeline(h, own, dl, settings.AS_OF, hot_case_rows=split)
 
 
 def last_activity_as_of(spark: SparkSession, path: str) -> DataFrame:
-    h, own, dl = _activity_inputs(spark, path)
+    h, own, dl, _ = _activity_inputs(spark, path)
     return activity.last_activity_as_of(h, own, dl, settings.AS_OF)
 
 
 def idle_days_histogram(spark: SparkSession, path: str) -> DataFrame:
-    h, own, dl = _activity_inputs(spark, path)
+    h, own, dl, _ = _activity_inputs(spark, path)
     return activity.idle_days_histogram(activity.last_activity_as_of(h, own, dl, settings.AS_OF))
 
 
 def stale_cases_per_day(spark: SparkSession, path: str) -> DataFrame:
-    h, own, dl = _activity_inputs(spark, path)
-    timeline = activity.activity_timeline(h, own, dl, settings.AS_OF)
+    h, own, dl, split = _activity_inputs(spark, path)
+    timeline = activity.activity_timeline(h, own, dl, settings.AS_OF, hot_case_rows=split)
     first_day = h.select(F.min(F.to_date("changed_at"))).scalar()
     return activity.stale_cases_per_day(timeline, first_day, settings.AS_OF, settings.STALE_AFTER_DAYS)
 

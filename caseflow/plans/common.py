@@ -32,3 +32,13 @@ def split_rows(t: Tables) -> int | None:
     """The hot-case threshold of the status history, or None when no case in
     the event table is large enough to need splitting."""
     return t.case_split_rows(HOT_CASE_ROWS)
+
+
+def timeline_split_rows(t: Tables) -> int | None:
+    """The hot-case threshold of the activity timeline, or None when no case
+    can reach it: a case's timeline rows are bounded by its raw event rows
+    plus its raw delivery rows, each checked against half the threshold."""
+    half = HOT_CASE_ROWS // 2
+    if t.case_split_rows(half) is None and t.delivery_split_rows(half) is None:
+        return None
+    return HOT_CASE_ROWS

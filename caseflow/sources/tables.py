@@ -124,8 +124,15 @@ class Tables:
         case within a scope), so None means no case needs splitting and the
         status history can keep every case whole.
         """
-        raw = scan_typed_table(self.spark, self.location("case_events"), TABLE_SCHEMAS["case_events"], self.fmt)
-        hot = has_hot_keys(self.spark, raw, "case_id", self.location("case_events"), hot_case_rows)
+        return self._split_rows("case_events", hot_case_rows)
+
+    def delivery_split_rows(self, hot_case_rows: int) -> int | None:
+        """``hot_case_rows`` if some case has more raw delivery rows than that, else None."""
+        return self._split_rows("deliveries", hot_case_rows)
+
+    def _split_rows(self, name: str, hot_case_rows: int) -> int | None:
+        raw = scan_typed_table(self.spark, self.location(name), TABLE_SCHEMAS[name], self.fmt)
+        hot = has_hot_keys(self.spark, raw, "case_id", self.location(name), hot_case_rows)
         return hot_case_rows if hot else None
 
     def dimension(self, name: str) -> DataFrame:

@@ -93,3 +93,20 @@ def test_drop_cases_where_keeps_column_order(spark):
     kept = {r.case_id for r in dropped.select("case_id").distinct().collect()}
     assert not (hit & kept)
     assert kept | hit == {r.case_id for r in h.select("case_id").distinct().collect()}
+
+
+def test_chunked_timeline_equals_whole_cases(spark):
+    from caseflow.operators import activity
+
+    rows, _ = random_rows(8, 30, 30)
+    h = history.status_history(events(spark, rows), hot_case_rows=None)
+    own = events(spark, [(c, s, "TAKE_OWNERSHIP", t) for c, s, _, t in rows[::3]])
+    dl = spark.createDataFrame(
+        [(c, f"d{i:04d}", t) for i, (c, _, _, t) in enumerate(rows[::4])],
+        "case_id string, delivery_id string, changed_at timestamp_ntz",
+    )
+    as_of = "2024-03-01 00:00:00"
+    whole = activity.activity_timeline(h, own, dl, as_of, hot_case_rows=None)
+    split = activity.activity_timeline(h, own, dl, as_of, hot_case_rows=4, chunk_rows=3)
+    assert split.columns == whole.columns
+    assert as_sorted(split) == as_sorted(whole)
