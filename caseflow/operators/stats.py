@@ -11,7 +11,9 @@ the exact median here is found in two passes instead:
    and segment sets, so it stays a few hundred rows whatever the data volume;
 2. one pass counts, per group, the values strictly below the lower bound and
    keeps only the values between the bounds (about ``6 n / accuracy`` per
-   group); those few are ranked exactly to pick the middle one or two.
+   group), collapsed to one row per distinct value with its count; running
+   sums of those counts give each value's rank range, which picks the middle
+   one or two.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ def _group_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str],
     return df.withColumn("_all", F.lit(0)), ["_all"], True
 
 
+def _rank_within(rank_col: str):
+    """The rank in ``rank_col`` falls on this distinct value's rank range."""
+    return (F.col(rank_col) >= F.col("_from")) & (F.col(rank_col) <= F.col("_upto"))
+
+
 def _median_parts(df: DataFrame, value_col: str, keys: list[str], accuracy: int):
     """Per-group count, mean and exact median; the first pass also yields count and mean."""
     vals = df.select(*keys, F.col(value_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
@@ -54,10 +61,17 @@ def _median_parts(df: DataFrame, value_col: str, keys: list[str], accuracy: int)
     )
     tagged = vals.join(bounds, keys, "inner")
     below = tagged.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-    cands = tagged.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-    w = Window.partitionBy(*keys).orderBy("_x")
-    ranked = cands.join(below, keys, "inner").withColumn("_rank", F.row_number().over(w) + F.col("_below"))
-    picked = ranked.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
+    # Equal values collapse to one row with a count before the shuffle, so
+    # heavy ties around the middle cost one row each.
+    cands = (
+        tagged.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+        .groupBy(*keys, "n", "mean", "_k1", "_k2", "_x")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    running = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = cands.join(below, keys, "inner").withColumn("_upto", F.sum("_c").over(running) + F.col("_below"))
+    ranked = ranked.withColumn("_from", F.col("_upto") - F.col("_c") + F.lit(1))
+    picked = ranked.where(_rank_within("_k1") | _rank_within("_k2"))
     return picked.groupBy(*keys, "n", "mean").agg(F.avg("_x").alias("median"))
 
 

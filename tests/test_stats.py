@@ -30,6 +30,20 @@ def test_exact_median_matches_numpy(spark):
             assert math.isclose(got[g], float(np.median(vals)), rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_exact_median_with_heavy_ties(spark):
+    rnd = random.Random(5)
+    rows = []
+    for g, n in enumerate([2, 4, 999, 4000, 4001]):
+        # mostly a handful of whole numbers, so the middle sits inside long runs of equal values
+        rows += [(g, float(rnd.choice([1, 2, 2, 3, 3, 3, 7]))) for _ in range(n)]
+    rows += [(5, 1.0), (5, 2.0), (5, 2.0), (5, 9.0)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: (r.n, r.median) for r in stats.mean_median_count(df, "x", ["g"]).collect()}
+    for g in set(r[0] for r in rows):
+        vals = [x for k, x in rows if k == g]
+        assert got[g] == (len(vals), float(np.median(vals)))
+
+
 def test_exact_median_without_groups(spark):
     df = spark.createDataFrame([(float(x),) for x in (5, 1, 3, 2)], "x double")
     assert stats.exact_median(df, "x", []).collect()[0].median == 2.5
