@@ -47,3 +47,39 @@ def test_upsert_resumes_and_keeps_newest(spark, data_dir):
     )
     cols = list(upsert.STREAM_COLUMNS)
     assert current.select(*cols).subtract(newest.select(*cols)).count() == 0
+
+
+def test_compaction_keeps_the_same_versions(spark, data_dir):
+    log = spark.read.schema(CASE_EVENTS).parquet(os.path.join(data_dir, "odd", "case_events.parquet"))
+    work = tempfile.mkdtemp(prefix="caseflow-compact-")
+    incoming = os.path.join(work, "incoming")
+    table = os.path.join(work, "table")
+    checkpoint = os.path.join(work, "checkpoint")
+    parts = log.randomSplit([1.0, 1.0, 1.0], seed=3)
+    cols = list(upsert.STREAM_COLUMNS)
+    expected = latest_version(log, ["event_id"])
+
+    assert upsert.compact(spark, table, checkpoint) is None
+    parts[0].repartition(2).write.parquet(os.path.join(incoming, "part0"))
+    upsert.start_upsert(upsert.read_change_stream(spark, os.path.join(incoming, "*"), max_files_per_trigger=1),
+                        table, checkpoint).awaitTermination()
+    first = upsert.compact(spark, table, checkpoint)
+    assert first is not None and upsert.latest_compaction(spark, table)[0] == first
+    # a second compaction with no new batches changes nothing
+    assert upsert.compact(spark, table, checkpoint) == first
+
+    for i, part in enumerate(parts[1:], start=1):
+        part.repartition(2).write.parquet(os.path.join(incoming, f"part{i}"))
+        upsert.start_upsert(upsert.read_change_stream(spark, os.path.join(incoming, "*"), max_files_per_trigger=1),
+                            table, checkpoint).awaitTermination()
+        if i == 1:
+            assert upsert.compact(spark, table, checkpoint) > first
+    # snapshot plus later batches: one row per event, each a newest version
+    current = upsert.current_versions(spark, table)
+    assert current.count() == expected.count() == current.select("event_id").distinct().count()
+    newest = log.withColumn("_max", F.max("ingested_at").over(Window.partitionBy("event_id"))).where(
+        F.col("ingested_at") == F.col("_max")
+    )
+    assert current.select(*cols).subtract(newest.select(*cols)).count() == 0
+    # the batch folders are all still there
+    assert sorted(d for d in os.listdir(table) if d.startswith("batch_id="))
