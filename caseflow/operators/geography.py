@@ -57,7 +57,9 @@ def remap_municipality_codes(
     out_col: str | None = None,
 ) -> DataFrame:
     """Replace an old municipality code by the code that succeeded it; keep unmatched codes."""
-    lookup = F.broadcast(code_changes(municipalities))
+    # No hint: the planner broadcasts it when the size estimated from the
+    # dimension file is under the broadcast threshold, and shuffles otherwise.
+    lookup = code_changes(municipalities)
     joined = df.join(lookup, F.col(code_col) == F.col("_old_code"), "left")
     return joined.withColumn(out_col or code_col, F.coalesce(F.col("_new_code"), F.col(code_col))).drop(
         "_old_code", "_new_code"
