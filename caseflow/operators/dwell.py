@@ -95,3 +95,64 @@ def dwell_time_by_status(history: DataFrame, by: Sequence[str] = ()) -> DataFram
     return stats.select(
         *by, "status", F.col("n").cast("bigint"), F.col("mean").alias("mean_days"), F.col("median").alias("median_days")
     )
+
+
+def case_cycle_time(
+    history: DataFrame,
+    assisting: str = vocab.ASSISTING,
+    closing_statuses: Sequence[str] = (vocab.COMPLETED, vocab.REJECTED),
+) -> DataFrame:
+    """Days from a case's creation to its first assistance and to its closure,
+    with count, mean and exact median per region and cohort month.
+
+    Per case (one partial aggregate over the history): the region, creation
+    time and status of its latest row, the time of its first ASSISTING row,
+    and, when the latest status closes the case, the time of that row. The
+    cohort month is the month of creation. Cases that never reached
+    assistance or are still open count in ``cases`` only.
+    """
+    last = F.struct("changed_at", "event_id")
+    per_case = history.groupBy("case_id").agg(
+        F.max_by("region", last).alias("region"),
+        F.max_by("created_at", last).alias("created_at"),
+        F.max_by("status", last).alias("_last_status"),
+        F.max_by("changed_at", last).alias("_last_at"),
+        F.min(F.when(F.col("status") == F.lit(assisting), F.col("changed_at"))).alias("_first_assisting_at"),
+    )
+    durations = per_case.select(
+        "region",
+        month_key(F.col("created_at")).alias("cohort_month"),
+        (seconds_between("created_at", "_first_assisting_at") / F.lit(86_400.0)).alias("days_to_assist"),
+        F.when(
+            F.col("_last_status").isin(*closing_statuses),
+            seconds_between("created_at", "_last_at") / F.lit(86_400.0),
+        ).alias("days_to_close"),
+    )
+    keys = ["region", "cohort_month"]
+    cases = durations.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("cases"))
+    assist = mean_median_count(durations, "days_to_assist", keys).select(
+        *keys,
+        F.col("n").cast("bigint").alias("assisted"),
+        F.col("mean").alias("mean_days_to_assist"),
+        F.col("median").alias("median_days_to_assist"),
+    )
+    close = mean_median_count(durations, "days_to_close", keys).select(
+        *keys,
+        F.col("n").cast("bigint").alias("closed"),
+        F.col("mean").alias("mean_days_to_close"),
+        F.col("median").alias("median_days_to_close"),
+    )
+    on = [cases[k].eqNullSafe(assist[k]) for k in keys]
+    out = cases.join(assist, on, "left").select(cases["*"], *[assist[c] for c in assist.columns if c not in keys])
+    on = [out[k].eqNullSafe(close[k]) for k in keys]
+    out = out.join(close, on, "left").select(out["*"], *[close[c] for c in close.columns if c not in keys])
+    return out.select(
+        *keys,
+        "cases",
+        F.coalesce("assisted", F.lit(0)).cast("bigint").alias("assisted"),
+        "mean_days_to_assist",
+        "median_days_to_assist",
+        F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"),
+        "mean_days_to_close",
+        "median_days_to_close",
+    )

@@ -121,6 +121,11 @@ def dwell_time_by_status(spark: SparkSession, path: str) -> DataFrame:
     return dwell.dwell_time_by_status(history(tables(spark, path)))
 
 
+def case_cycle_time(spark: SparkSession, path: str) -> DataFrame:
+    """How long cases take to reach assistance and closure, per region and cohort month."""
+    return dwell.case_cycle_time(history(tables(spark, path)))
+
+
 def dwell_time_quantiles_approx(spark: SparkSession, path: str) -> DataFrame:
     return dwell.dwell_time_quantiles_approx(dwell.dwell_time_buckets(history(tables(spark, path))))
 

@@ -269,6 +269,25 @@ DWELL_TIME_BY_STATUS = HISTORY + """SELECT previous_status AS status, count(*)::
   median((epoch_us(changed_at) - epoch_us(previous_changed_at)) / 86400e6) AS median_days
 FROM history WHERE previous_changed_at IS NOT NULL GROUP BY previous_status"""
 
+CASE_CYCLE_TIME = HISTORY + """, last_rows AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY changed_at DESC, event_id DESC) AS rn
+                 FROM history) WHERE rn = 1),
+firsts AS (
+  SELECT case_id, min(changed_at) FILTER (WHERE status = 'ASSISTING') AS first_assisting_at
+  FROM history GROUP BY case_id),
+per_case AS (
+  SELECT l.region, strftime(l.created_at, '%Y-%m') AS cohort_month,
+    (epoch_us(f.first_assisting_at) - epoch_us(l.created_at)) / 86400e6 AS days_to_assist,
+    CASE WHEN l.status IN ('COMPLETED', 'REJECTED')
+         THEN (epoch_us(l.changed_at) - epoch_us(l.created_at)) / 86400e6 END AS days_to_close
+  FROM last_rows l JOIN firsts f USING (case_id))
+SELECT region, cohort_month, count(*)::BIGINT AS cases,
+  count(days_to_assist)::BIGINT AS assisted, avg(days_to_assist) AS mean_days_to_assist,
+  median(days_to_assist) AS median_days_to_assist,
+  count(days_to_close)::BIGINT AS closed, avg(days_to_close) AS mean_days_to_close,
+  median(days_to_close) AS median_days_to_close
+FROM per_case GROUP BY ALL"""
+
 STATUS_CHANGE_DURATIONS = HISTORY + """, d AS (
   SELECT event_id, epoch_us(changed_at) - epoch_us(previous_changed_at) AS us FROM history
   WHERE previous_changed_at IS NOT NULL),
@@ -502,6 +521,7 @@ ORACLES: dict[str, str] = {
     "dwell_time_distribution": DWELL_TIME_DISTRIBUTION,
     "dwell_time_stats_monthly": DWELL_TIME_STATS_MONTHLY,
     "dwell_time_by_status": DWELL_TIME_BY_STATUS,
+    "case_cycle_time": CASE_CYCLE_TIME,
     "status_change_durations": STATUS_CHANGE_DURATIONS,
     "owner_caseload": OWNER_CASELOAD,
     "activity_timeline": ACTIVITY_TIMELINE,
