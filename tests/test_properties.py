@@ -59,3 +59,30 @@ def test_calendar_keys(spark):
     row = add_calendar_keys(df, "t").collect()[0]
     assert (row.month, row.week_end, row.iso_week, row.iso_year, row.week_label) == (
         "2024-12", dt.date(2025, 1, 6), 2, 2025, "2025-W02")
+
+
+def test_stock_closes_as_it_opens_and_counts_current_statuses(spark, data_dir):
+    from caseflow.plans.common import history as build_history
+
+    as_of = "2026-04-01 00:00:00"
+    h = build_history(tables(spark, os.path.join(data_dir, "sf0.001")))
+    stock = flow.status_stock_monthly(h, as_of, months=12).collect()
+    rows = h.select("case_id", "status", "changed_at", "event_id").collect()
+    by_status: dict[str, list] = {}
+    for r in stock:
+        by_status.setdefault(r.status, []).append(r)
+    for status, series in by_status.items():
+        series.sort(key=lambda r: r.month)
+        for before, after in zip(series, series[1:]):
+            assert after.opening == before.closing, (status, after.month)
+    # brute force: a case counts in a month's closing stock when its last row
+    # before the next month starts has that status
+    for r in stock:
+        year, month = map(int, r.month.split("-"))
+        end = dt.datetime(year + month // 12, month % 12 + 1, 1)
+        last: dict[str, tuple] = {}
+        for e in rows:
+            if e.changed_at < end and (e.case_id not in last or (e.changed_at, e.event_id) > last[e.case_id][:2]):
+                last[e.case_id] = (e.changed_at, e.event_id, e.status)
+        expected = sum(1 for v in last.values() if v[2] == r.status)
+        assert r.closing == expected, (r.status, r.month)
