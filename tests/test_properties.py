@@ -86,3 +86,38 @@ def test_stock_closes_as_it_opens_and_counts_current_statuses(spark, data_dir):
                 last[e.case_id] = (e.changed_at, e.event_id, e.status)
         expected = sum(1 for v in last.values() if v[2] == r.status)
         assert r.closing == expected, (r.status, r.month)
+
+
+def test_stale_counts_equal_a_brute_force_interval_count(spark):
+    import random
+
+    rnd = random.Random(17)
+    start = dt.datetime(2024, 1, 1)
+    as_of = dt.datetime(2024, 3, 1)
+    n = 5
+    rows = []
+    for i in range(400):
+        # made-up timeline rows: random times, gaps from minutes to weeks, a few exactly on midnight
+        time = start + dt.timedelta(minutes=rnd.randint(0, 55 * 24 * 60))
+        if i % 7 == 0:
+            time = time.replace(hour=0, minute=0)
+        next_at = min(time + dt.timedelta(minutes=rnd.choice([30, 3 * 1440, 6 * 1440, rnd.randint(0, 40 * 1440)])), as_of)
+        if i % 11 == 0:
+            next_at = (time + dt.timedelta(days=n + 1)).replace(hour=0, minute=0)
+        gap = (next_at - time) // dt.timedelta(days=1)
+        rows.append((f"c{i % 50}", rnd.choice(["ASSESSING", "MAPPING", "NEW"]), time, next_at, gap))
+    timeline = spark.createDataFrame(rows, "case_id string, status string, time timestamp_ntz, next_at timestamp_ntz, gap_days bigint")
+    out = activity.stale_cases_per_day(timeline, "2024-01-01", as_of, stale_after_days=n, statuses=("ASSESSING", "MAPPING"))
+    got = {(r.day, r.status): r.stale for r in out.collect()}
+    assert sum(got.values()) > 0
+    day = start.date()
+    while day <= as_of.date():
+        midnight = dt.datetime.combine(day, dt.time())
+        for status in ("ASSESSING", "MAPPING"):
+            expected = sum(
+                1
+                for _, s, t, nx, g in rows
+                if s == status and g > n and t + dt.timedelta(days=n) < midnight < nx
+            )
+            assert got.get((day, status), 0) == expected, (day, status)
+        day += dt.timedelta(days=1)
