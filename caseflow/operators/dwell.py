@@ -130,22 +130,31 @@ def case_cycle_time(
     )
     keys = ["region", "cohort_month"]
     cases = durations.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("cases"))
-    assist = mean_median_count(durations, "days_to_assist", keys).select(
+    # Both measures as one long table, so one median pass serves both.
+    measures = durations.select(
         *keys,
-        F.col("n").cast("bigint").alias("assisted"),
-        F.col("mean").alias("mean_days_to_assist"),
-        F.col("median").alias("median_days_to_assist"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("assist").alias("measure"), F.col("days_to_assist").alias("days")),
+                F.struct(F.lit("close").alias("measure"), F.col("days_to_close").alias("days")),
+            )
+        ).alias("_m"),
+    ).select(*keys, "_m.measure", "_m.days")
+    stats = mean_median_count(measures, "days", keys + ["measure"])
+
+    def pick(measure: str, col: str):
+        return F.max(F.when(F.col("measure") == F.lit(measure), F.col(col)))
+
+    wide = stats.groupBy(*keys).agg(
+        pick("assist", "n").alias("assisted"),
+        pick("assist", "mean").alias("mean_days_to_assist"),
+        pick("assist", "median").alias("median_days_to_assist"),
+        pick("close", "n").alias("closed"),
+        pick("close", "mean").alias("mean_days_to_close"),
+        pick("close", "median").alias("median_days_to_close"),
     )
-    close = mean_median_count(durations, "days_to_close", keys).select(
-        *keys,
-        F.col("n").cast("bigint").alias("closed"),
-        F.col("mean").alias("mean_days_to_close"),
-        F.col("median").alias("median_days_to_close"),
-    )
-    on = [cases[k].eqNullSafe(assist[k]) for k in keys]
-    out = cases.join(assist, on, "left").select(cases["*"], *[assist[c] for c in assist.columns if c not in keys])
-    on = [out[k].eqNullSafe(close[k]) for k in keys]
-    out = out.join(close, on, "left").select(out["*"], *[close[c] for c in close.columns if c not in keys])
+    on = [cases[k].eqNullSafe(wide[k]) for k in keys]
+    out = cases.join(wide, on, "left").select(cases["*"], *[wide[c] for c in wide.columns if c not in keys])
     return out.select(
         *keys,
         "cases",
