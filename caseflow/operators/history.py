@@ -141,7 +141,8 @@ def split_hot_cases(
         )
         .where(F.col("_n") > F.lit(hot_case_rows))
     )
-    span = micros_between("_t0", "_t1") + F.lit(1)
+    # in double: a span of decades in microseconds times the chunk size overflows a long
+    span = (micros_between("_t0", "_t1") + F.lit(1)).cast("double")
     hot = sizes.select(
         *keys,
         "_t0",

@@ -110,3 +110,15 @@ def test_chunked_timeline_equals_whole_cases(spark):
     split = activity.activity_timeline(h, own, dl, as_of, hot_case_rows=4, chunk_rows=3)
     assert split.columns == whole.columns
     assert as_sorted(split) == as_sorted(whole)
+
+
+def test_chunk_width_of_a_decades_long_case(spark):
+    # made-up case whose events span thirty years
+    rows = [("old", s, "STATUS_CHANGE", T0 - dt.timedelta(days=365 * 30) + i * dt.timedelta(days=900))
+            for i, s in enumerate(["NEW", "ASSESSING", "CONTACTING", "MAPPING", "ASSISTING"] * 3)]
+    ev = events(spark, rows)
+    whole = history.status_history(ev, hot_case_rows=None)
+    split = history.status_history(ev, hot_case_rows=3, chunk_rows=500_000)
+    assert as_sorted(split) == as_sorted(whole)
+    _, hot = history.split_hot_cases(ev, (), 3, 2)
+    assert hot.select("_chunk").distinct().count() > 1
