@@ -122,3 +122,17 @@ def test_chunk_width_of_a_decades_long_case(spark):
     assert as_sorted(split) == as_sorted(whole)
     _, hot = history.split_hot_cases(ev, (), 3, 2)
     assert hot.select("_chunk").distinct().count() > 1
+
+
+def test_chunked_history_on_odd_tables(spark, data_dir):
+    import os
+
+    from caseflow.operators.events import fan_out_scopes, status_events
+    from caseflow.plans.common import enriched_events, tables
+
+    status = status_events(enriched_events(tables(spark, os.path.join(data_dir, "odd"))))
+    for by, frame in (((), status), (("scope",), fan_out_scopes(status))):
+        whole = history.status_history(frame, by=list(by), hot_case_rows=None)
+        split = history.status_history(frame, by=list(by), hot_case_rows=2, chunk_rows=2)
+        assert split.count() > 0
+        assert as_sorted(split) == as_sorted(whole), by
