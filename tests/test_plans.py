@@ -102,3 +102,11 @@ def test_single_partition_check_sees_both_cases(spark, data_dir):
     bad = plan_nodes(plan_text(numbered))
     singles = [i for i, (_, n) in enumerate(bad) if n.startswith("Exchange SinglePartition")]
     assert singles and not all(aggregated_on_every_path(bad, k) for i in singles for k in children(bad, i))
+
+
+def test_history_shuffles_once_by_case_when_no_case_is_hot(spark, data_dir):
+    text = plan_text(cases.status_transitions(spark, os.path.join(data_dir, "sf0.001")))
+    by_case = [line for line in text.splitlines() if "Exchange hashpartitioning(case_id" in line]
+    by_event = [line for line in text.splitlines() if "Exchange hashpartitioning(event_id" in line]
+    assert len(by_case) == 1 and len(by_event) == 1
+    assert "WindowGroupLimit" in text and "Partial" in text
