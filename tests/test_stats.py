@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from caseflow.operators import stats
@@ -44,6 +45,20 @@ def test_exact_median_with_heavy_ties(spark):
         assert got[g] == (len(vals), float(np.median(vals)))
 
 
+@pytest.mark.parametrize("accuracy", [4, 10, 50])
+def test_exact_median_with_wide_candidate_sets(spark, accuracy):
+    rnd = random.Random(accuracy)
+    rows = []
+    for g, n in enumerate([1, 2, 3, 10, 999, 3000]):
+        rows += [(g, rnd.choice([rnd.gauss(10, 5), float(rnd.randint(0, 20)), rnd.expovariate(0.1)])) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: (r.n, r.median) for r in stats.mean_median_count(df, "x", ["g"], accuracy=accuracy).collect()}
+    for g in set(r[0] for r in rows):
+        vals = [x for k, x in rows if k == g]
+        assert got[g][0] == len(vals)
+        assert math.isclose(got[g][1], float(np.median(vals)), rel_tol=1e-12, abs_tol=1e-12), g
+
+
 def test_exact_median_without_groups(spark):
     df = spark.createDataFrame([(float(x),) for x in (5, 1, 3, 2)], "x double")
     assert stats.exact_median(df, "x", []).collect()[0].median == 2.5
