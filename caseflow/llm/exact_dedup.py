@@ -51,7 +51,8 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", ca
         .agg(F.min(F.struct((-F.col("__chars")).alias("c"), F.col(id).alias("id"))).alias("first"), F.count("*").alias("group_size"))
         .where("group_size > 1").select("__hash", F.col("first.id").alias("keep_id"), "group_size")
     )
-    return hashed.join(copies, "__hash", "left").select(
+    # stored, so that the join shuffles both sides and can split a text with very many copies
+    return hashed.join(stored(copies, "copies"), "__hash", "left").select(
         *carry,
         id,
         F.coalesce("keep_id", id).alias("keep_id"),
