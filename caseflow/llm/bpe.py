@@ -4,14 +4,16 @@ A text is split into pre-tokens. A minimal perfect hash over the vocabulary
 resolves pre-tokens that are tokens themselves; every other pre-token is merged
 with a heap over its linked bytes, lowest rank first and leftmost on ties. Words
 repeat, so each worker process remembers the ids of recent words, up to
-``MEMO_ENTRIES`` of them, and starts afresh when that many are held.
+twice ``MEMO_ENTRIES`` of them.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from array import array
 from heapq import heapify, heappop, heappush
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: White space around a space: there, cutting before every space would split a run that is one pre-token.
 _SPACE_RUN = regex.compile(r"\s (?:\s|$)")
 MEMO_ENTRIES = 400_000
-_MASK = (1 << 64) - 1
 
 _memos: dict[str, dict[str, bytes]] = {}
 
@@ -41,38 +42,28 @@ class PerfectHash:
     def __init__(self, keys: list[bytes]):
         self.size = len(keys)
         self.buckets = max(1, self.size // 2)
-        members: list[list[int]] = [[] for _ in range(self.buckets)]
-        hashes = [xxhash.xxh64_intdigest(key) for key in keys]
-        for h in hashes:
-            members[h % self.buckets].append(h)
+        members: list[list[bytes]] = [[] for _ in range(self.buckets)]
+        for key in keys:
+            members[xxhash.xxh64_intdigest(key) % self.buckets].append(key)
         self.displacement = [0] * self.buckets
         taken = bytearray(self.size)
         order = sorted(range(self.buckets), key=lambda b: -len(members[b]))
-        alone = [b for b in order if len(members[b]) == 1]
-        for b in order:
-            if len(members[b]) < 2:
-                break
-            d = 1
-            while True:
-                slots = {self._slot(h, d) for h in members[b]}
+        for b in (b for b in order if len(members[b]) > 1):
+            for d in count(1):
+                slots = {xxhash.xxh64_intdigest(key, d) % self.size for key in members[b]}
                 if len(slots) == len(members[b]) and not any(taken[s] for s in slots):
                     break
-                d += 1
             self.displacement[b] = d
             for s in slots:
                 taken[s] = 1
         free = (s for s in range(self.size) if not taken[s])
-        for b in alone:
+        for b in (b for b in order if len(members[b]) == 1):
             self.displacement[b] = -1 - next(free)
 
-    def _slot(self, h: int, d: int) -> int:
-        return ((((h ^ (d * 0x9E3779B97F4A7C15)) & _MASK) * 0xD6E8FEB86659FD93 & _MASK) >> 32) % self.size
-
     def __call__(self, key: bytes) -> int:
         """The slot of a key; any slot for a string that is no key."""
-        h = xxhash.xxh64_intdigest(key)
-        d = self.displacement[h % self.buckets]
-        return -1 - d if d < 0 else self._slot(h, d)
+        d = self.displacement[xxhash.xxh64_intdigest(key) % self.buckets]
+        return -1 - d if d < 0 else xxhash.xxh64_intdigest(key, d) % self.size
 
 
 class BytePairEncoder:
@@ -98,28 +89,21 @@ class BytePairEncoder:
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one pre-token that is no token itself."""
         ranks, n = self.ranks, len(word)
-        get, shift = ranks.get, n.bit_length()
-        end = list(range(1, n + 2))  # of the piece that starts here; 0 once merged into an earlier one
-        heap = [
-            (rank << shift | i) << shift | i + 2
-            for i in range(n - 1)
-            if (rank := get(word[i : i + 2])) is not None
-        ]
+        heap = [(ranks[word[i : i + 2]], i, i + 2) for i in range(n - 1) if word[i : i + 2] in ranks]
         heapify(heap)
-        low = (1 << shift) - 1
+        end = list(range(1, n + 1))  # of the piece that starts here; 0 once merged into an earlier one
         before = list(range(-1, n))  # start of the piece before the one that starts here
         while heap:
-            entry = heappop(heap)
-            stop, start = entry & low, entry >> shift & low
+            _, start, stop = heappop(heap)
             middle = end[start]
-            if not middle or middle >= n or end[middle] != stop:
+            if not middle or middle >= stop or end[middle] != stop:
                 continue  # one of the two pieces has changed since
             end[start], end[middle] = stop, 0
             before[stop] = start
-            if stop < n and (rank := get(word[start : end[stop]])) is not None:
-                heappush(heap, (rank << shift | start) << shift | end[stop])
-            if start and (rank := get(word[before[start] : stop])) is not None:
-                heappush(heap, (rank << shift | before[start]) << shift | stop)
+            if stop < n and (joined := word[start : end[stop]]) in ranks:
+                heappush(heap, (ranks[joined], start, end[stop]))
+            if start and (joined := word[before[start] : stop]) in ranks:
+                heappush(heap, (ranks[joined], before[start], stop))
         ids, i = [], 0
         while i < n:
             ids.append(ranks[word[i : end[i]]])
@@ -135,7 +119,7 @@ class BytePairEncoder:
                 ids.append(rank)
             else:
                 ids += self.merge(raw)
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def worker(self) -> _Worker:
         return _Worker(self)
@@ -146,15 +130,26 @@ class BytePairEncoder:
 
 
 class _Worker(dict):
-    """Ids of a process's recent words, filled in when a word is first asked for."""
+    """Ids of a process's recent words, filled in when a word is first asked for.
+
+    When full, its entries are set aside, and those still in use come back from there.
+    """
 
     def __init__(self, encoder: BytePairEncoder):
         self.encoder = encoder
+        self.older: dict[str, bytes] = {}
         self.split = regex.compile(encoder.pattern).findall
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encoder._encode_words(self.split(word))
+        ids = self.older.get(word)
+        if ids is None:
+            if len(word) > 2 and word[-1] in ".," and word[-2].isalpha():
+                ids = self[word[:-1]] + self[word[-1]]
+            else:
+                # a space and letters are one pre-token
+                ids = self.encoder._encode_words([word] if word[1:].isalpha() and word[0] == " " else self.split(word))
         if len(self) >= MEMO_ENTRIES:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
