@@ -34,7 +34,3 @@ def left_closed_bucket(x: Column, lower_edges: Sequence[float]) -> Column:
         cond = x >= F.lit(float(lower_edges[i]))
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return expr.otherwise(F.lit(None).cast("int"))
-
-
-def edges_array(edges: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(e)) for e in edges])

@@ -56,12 +56,18 @@ def collaborations_current(
 
 
 def _attach_collaboration(df: DataFrame, collab: DataFrame, by: Sequence[str] = (), orphan_key=None) -> DataFrame:
+    """Each row with its collaboration's attributes; ``by`` has one scope column at most.
+
+    The whole-country scope keeps every row, also of collaborations it does not
+    know. A region's scope has the rows of the collaborations it knows.
+    """
     side = collab.select(*by, "collaboration_id", *ATTACHED, F.col("status").alias("collaboration_status"))
-    out = df.join(side, "collaboration_id", "left")
-    for k in by:
-        # rows of unknown collaborations belong to the whole-country group only
-        out = out.withColumn(k, F.coalesce(F.col(k), F.lit(orphan_key)))
-    return out
+    if not by:
+        return df.join(side, "collaboration_id", "left")
+    (scope,) = by
+    national = df.join(side.where(F.col(scope) == F.lit(orphan_key)).drop(scope), "collaboration_id", "left")
+    regional = df.join(side.where(F.col(scope) != F.lit(orphan_key)), "collaboration_id")
+    return national.withColumn(scope, F.lit(orphan_key)).unionByName(regional)
 
 
 def surveys_current(

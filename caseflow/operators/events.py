@@ -59,8 +59,12 @@ def drop_incomplete_events(events: DataFrame) -> DataFrame:
 
 
 def primary_industry(industries: str = "industries", field: str = "name"):
-    """The ``field`` of the first element of a JSON array text; null if missing or malformed."""
-    return F.get_json_object(F.col(industries), f"$[0].{field}")
+    """The ``field`` of the first element of a JSON array text; null if missing or malformed.
+
+    Within an object, text after the array is an error like any other.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"all":'), F.col(industries), F.lit("}")))
+    return F.when(whole.isNotNull(), F.get_json_object(F.col(industries), f"$[0].{field}"))
 
 
 def size_band(headcount: str = "headcount"):
@@ -117,10 +121,6 @@ def ownership_events(enriched: DataFrame) -> DataFrame:
     return split_event_log(enriched).where(F.col("event_class") == "ownership").drop("event_class")
 
 
-def process_events(enriched: DataFrame) -> DataFrame:
-    return split_event_log(enriched).where(F.col("event_class") == "process").drop("event_class")
-
-
 def fan_out_scopes(df: DataFrame, region_col: str = "region", unknown: str = vocab.UNKNOWN) -> DataFrame:
     """One copy of each row in scope ``ALL`` and one in its region's scope.
 

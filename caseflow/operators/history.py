@@ -313,28 +313,38 @@ def undo_anomaly_check(
     return out
 
 
-def drop_cases_where(history: DataFrame, condition: Column, by: Sequence[str] = ()) -> DataFrame:
+def drop_cases_where(
+    history: DataFrame, condition: Column, by: Sequence[str] = (), whole_cases: bool = False
+) -> DataFrame:
     """Remove every row of a case when ``condition`` holds on any of its rows.
 
-    The cases to drop are a distinct list (one row per case) joined away
-    with an anti join on the case key, which the history is already
-    partitioned by; a large case is streamed, never held in one group.
+    With ``whole_cases``, for histories without hot cases, a window over the case
+    finds that out in the partitioning that the history already has. Otherwise the
+    cases to drop are a distinct list, joined away with an anti join, so that a
+    large case is streamed and never held in one group.
     """
     keys = [*by, "case_id"]
+    if whole_cases:
+        hit = F.max(F.coalesce(condition, F.lit(False))).over(Window.partitionBy(*keys))
+        return history.withColumn("_hit", hit).where(~F.col("_hit")).select(*history.columns)
     hits = history.where(F.coalesce(condition, F.lit(False))).select(*keys).distinct()
     return history.join(hits, keys, "left_anti").select(*history.columns)
 
 
-def drop_long_closed_cases(history: DataFrame, as_of, days: int = 365, by: Sequence[str] = ()) -> DataFrame:
+def drop_long_closed_cases(
+    history: DataFrame, as_of, days: int = 365, by: Sequence[str] = (), whole_cases: bool = False
+) -> DataFrame:
     """Drop cases with any ``closed_at`` strictly before ``as_of - days``; nulls never drop."""
     limit = ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    return drop_cases_where(history, F.col("closed_at") < limit, by)
+    return drop_cases_where(history, F.col("closed_at") < limit, by, whole_cases)
 
 
-def recent_case_cohort(history: DataFrame, as_of, days: int = 730, by: Sequence[str] = ()) -> DataFrame:
+def recent_case_cohort(
+    history: DataFrame, as_of, days: int = 730, by: Sequence[str] = (), whole_cases: bool = False
+) -> DataFrame:
     """Keep cases with no ``created_at`` strictly before ``as_of - days``."""
     limit = ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    return drop_cases_where(history, F.col("created_at") < limit, by)
+    return drop_cases_where(history, F.col("created_at") < limit, by, whole_cases)
 
 
 def latest_row_per_case(df: DataFrame, by: Sequence[str] = (), case_col: str = "case_id") -> DataFrame:

@@ -28,12 +28,14 @@ def filter_time_range(df: DataFrame, start, end, column: str = "changed_at", clo
 def period_event_count(history: DataFrame, start, end, column: str = "changed_at") -> DataFrame:
     """History rows strictly inside ``(start, end)``: one ``ALL`` row and one per status.
 
-    Counts rows, not cases. Built as grouping sets over one scan.
+    Counts rows, not cases, in one pass; the total is added up from the statuses.
     """
     rows = filter_time_range(history, start, end, column)
-    per_status = rows.groupBy("status").agg(F.count(F.lit(1)).alias("events"))
-    total = rows.agg(F.count(F.lit(1)).alias("events")).select(F.lit(vocab.ALL_SCOPE).alias("status"), "events")
-    return total.unionByName(per_status)
+    counted = F.struct("status", "events")
+    per_status = rows.groupBy("status").agg(F.count(F.lit(1)).alias("events")).agg(F.collect_list(counted).alias("counts"))
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, c: n + c["events"])
+    all_rows = F.concat(F.array(F.struct(F.lit(vocab.ALL_SCOPE).alias("status"), total.alias("events"))), "counts")
+    return per_status.select(F.inline(all_rows))
 
 
 def active_status_event_count(history: DataFrame, status: str = vocab.ASSISTING) -> DataFrame:

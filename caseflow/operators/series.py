@@ -76,21 +76,6 @@ def trailing_periods(df: DataFrame, period_col: str, last_period, unit: str = "m
     return df.where((F.col(period_col) >= first) & (F.col(period_col) <= last))
 
 
-def literal_column(spark: SparkSession, name: str, values: Sequence, position_col: str | None = None) -> DataFrame:
-    """A small frame of literal values (a domain such as statuses), optionally numbered from 1."""
-    arr = F.array(*[F.lit(v) for v in values])
-    if position_col is None:
-        return one_row(spark).select(F.explode(arr).alias(name))
-    return one_row(spark).select(F.posexplode(arr).alias("_pos", name)).select(
-        name, (F.col("_pos") + 1).cast("int").alias(position_col)
-    )
-
-
-def conform_to_domain(domain: DataFrame, counts: DataFrame, on: Sequence[str], fill_cols: Sequence[str]) -> DataFrame:
-    """Counts conformed to a domain: missing keys get 0, keys outside it drop."""
-    return with_values(domain, counts, on, fill_cols)
-
-
 def order_by_vocabulary(c: Column, vocabulary: Sequence[str]) -> Column:
     """1-based position of the value in ``vocabulary``; 0 when absent."""
     return F.array_position(F.array(*[F.lit(v) for v in vocabulary]), c).cast("int")

@@ -47,17 +47,15 @@ def _median_parts(df: DataFrame, value_col: str, keys: list[str], accuracy: int)
         F.avg("_x").alias("mean"),
         F.percentile_approx("_x", probes, accuracy).alias("_b"),
     )
-    bounds = F.broadcast(
-        first.select(
-            *keys,
-            "n",
-            "mean",
-            F.col("_b")[0].alias("_lo"),
-            F.col("_b")[1].alias("_hi"),
-            # 1-based ranks of the middle value(s)
-            F.floor((F.col("n") + 1) / 2).cast("bigint").alias("_k1"),
-            F.ceil((F.col("n") + 1) / 2).cast("bigint").alias("_k2"),
-        )
+    bounds = first.select(
+        *keys,
+        "n",
+        "mean",
+        F.col("_b")[0].alias("_lo"),
+        F.col("_b")[1].alias("_hi"),
+        # 1-based ranks of the middle value(s)
+        F.floor((F.col("n") + 1) / 2).cast("bigint").alias("_k1"),
+        F.ceil((F.col("n") + 1) / 2).cast("bigint").alias("_k2"),
     )
     tagged = vals.join(bounds, keys, "inner")
     below = tagged.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))

@@ -20,13 +20,11 @@ def users_per_region(events: DataFrame, region_col: str = "region", by: Sequence
 
 
 def users_per_region_unit(events: DataFrame, region_col: str = "region", by: Sequence[str] = ()) -> DataFrame:
-    """Distinct actors per region and office unit, from the first time any unit was recorded.
+    """Distinct actors per region and office unit, since units were first recorded.
 
-    The start is a scalar subquery; every later row with a unit counts, an
-    ``Unknown`` unit included.
+    Every row with a unit counts, an ``Unknown`` unit included.
     """
-    start = events.where(F.col("unit_name").isNotNull()).select(F.min("changed_at")).scalar()
-    rows = events.where((F.col("changed_at") >= start) & F.col("unit_name").isNotNull() & F.col("actor_id").isNotNull())
+    rows = events.where(F.col("unit_name").isNotNull() & F.col("actor_id").isNotNull())
     return rows.groupBy(*by, region_col, "unit_name").agg(F.count_distinct("actor_id").alias("users"))
 
 

@@ -14,6 +14,7 @@ from caseflow.operators import activity, dwell, flow, geography, periods, profil
 from caseflow.operators import deliveries as deliv
 from caseflow.operators import events as ev
 from caseflow.operators import history as hist
+from caseflow.operators.series import one_row
 from caseflow.plans import settings
 from caseflow.plans.common import enriched_events, history, split_rows, tables, timeline_split_rows
 
@@ -46,7 +47,13 @@ def undo_anomaly_check(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     status = ev.status_events(enriched_events(t))
     scoped = ev.fan_out_scopes(status)
-    return hist.undo_anomaly_check(scoped, by=["scope"], threshold=10, hot_case_rows=split_rows(t))
+    found = hist.undo_anomaly_check(scoped, by=["scope"], threshold=10, hot_case_rows=split_rows(t))
+    # without any event there is no scope, yet the country is reported
+    country = one_row(spark).select(F.lit(vocab.ALL_SCOPE).alias("scope")).join(found, "scope", "full")
+    return country.select(
+        "scope", F.coalesce("noop_undos", F.lit(0).cast("bigint")).alias("noop_undos"),
+        F.coalesce("threshold", F.lit(10).cast("bigint")).alias("threshold"), F.coalesce("passed", F.lit(True)).alias("passed"),
+    )
 
 
 def status_transitions(spark: SparkSession, path: str) -> DataFrame:
@@ -66,17 +73,26 @@ def active_cases_by_region(spark: SparkSession, path: str) -> DataFrame:
 
 
 def drop_long_closed_cases(spark: SparkSession, path: str) -> DataFrame:
-    h = hist.drop_long_closed_cases(history(tables(spark, path)), settings.AS_OF, settings.LONG_CLOSED_DAYS)
+    t = tables(spark, path)
+    h = hist.drop_long_closed_cases(
+        history(t), settings.AS_OF, settings.LONG_CLOSED_DAYS, whole_cases=split_rows(t) is None
+    )
     return h.select("event_id", "case_id", "status", "changed_at", "closed_at", "previous_status", "current_status")
 
 
 def recent_case_cohort(spark: SparkSession, path: str) -> DataFrame:
-    h = hist.recent_case_cohort(history(tables(spark, path)), settings.AS_OF, settings.RECENT_COHORT_DAYS)
+    t = tables(spark, path)
+    h = hist.recent_case_cohort(
+        history(t), settings.AS_OF, settings.RECENT_COHORT_DAYS, whole_cases=split_rows(t) is None
+    )
     return h.select("event_id", "case_id", "status", "changed_at", "created_at", "previous_status", "current_status")
 
 
 def status_stock_monthly(spark: SparkSession, path: str) -> DataFrame:
-    h = hist.drop_long_closed_cases(history(tables(spark, path)), settings.AS_OF, settings.LONG_CLOSED_DAYS)
+    t = tables(spark, path)
+    h = hist.drop_long_closed_cases(
+        history(t), settings.AS_OF, settings.LONG_CLOSED_DAYS, whole_cases=split_rows(t) is None
+    )
     return flow.status_stock_monthly(h, settings.AS_OF)
 
 

@@ -1,11 +1,10 @@
 """Table reads, declared schemas and change-log version selection."""
 
 from caseflow.sources.changelog import latest_before, latest_per_key, latest_version, snapshot_at_cutoff
-from caseflow.sources.tables import Tables, bounded_broadcast, scan_csv_dimension, scan_typed_table
+from caseflow.sources.tables import Tables, scan_csv_dimension, scan_typed_table
 
 __all__ = [
     "Tables",
-    "bounded_broadcast",
     "latest_before",
     "latest_per_key",
     "latest_version",

@@ -44,15 +44,16 @@ SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
 
 
-def with_source_position(df: DataFrame) -> DataFrame:
+def with_source_position(df: DataFrame, rows: bool = True) -> DataFrame:
     """Add the file and row index of each row from the file scan's metadata.
 
-    They cost no data columns and are pruned whenever unused.
+    They cost no data columns and are pruned whenever unused. Only parquet scans know
+    row indexes; without ``rows``, a hash of the row stands in, which is as stable.
     """
     return df.select(
         "*",
         F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.row_index").alias(SOURCE_ROW),
+        (F.col("_metadata.row_index") if rows else F.xxhash64(*df.columns)).alias(SOURCE_ROW),
     )
 
 

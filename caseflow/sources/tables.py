@@ -1,4 +1,4 @@
-"""Typed reads of the change-log tables and checked broadcasts of dimensions."""
+"""Typed reads of the change-log tables and their dimensions."""
 
 from __future__ import annotations
 
@@ -11,10 +11,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from caseflow.sources.changelog import with_source_position
 from caseflow.sources.schemas import DIMENSIONS, TABLE_SCHEMAS, VERSIONED
 
-# Largest dimension, in rows, that is shipped to every executor. The lookup
-# tables of this domain hold a few hundred rows; anything larger is joined
-# with a shuffle instead.
-MAX_BROADCAST_ROWS = 200_000
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a folder of part files rather than one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """Total size of the files at a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
 
 
 def scan_typed_table(
@@ -46,40 +53,18 @@ def scan_csv_dimension(spark: SparkSession, location: str, columns: list[str]) -
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The check runs one count over the (small) table. Above the bound the frame
-    is returned as it is, and Spark plans a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# Outcome of the size check per (application, location, bound). Dimension
-# files are replaced rarely; a new application checks again.
-_SMALL_TABLES: dict[tuple[str, str, int], bool] = {}
-
-
-def checked_dimension(spark: SparkSession, df: DataFrame, location: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``bounded_broadcast`` with the row-count check done once per application and location."""
-    key = (spark.sparkContext.applicationId, location, max_rows)
-    if key not in _SMALL_TABLES:
-        _SMALL_TABLES[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL_TABLES[key] else df
-
-
-# Outcome of the hot-key check per (application, location, key, bound).
-_HOT_KEYS: dict[tuple[str, str, str, int], bool] = {}
+# Outcome of the hot-key check per (application, location, size of its files, key,
+# bound). A table that has grown is checked again.
+_HOT_KEYS: dict[tuple[str, str, int, str, int], bool] = {}
 
 
 def has_hot_keys(spark: SparkSession, df: DataFrame, key: str, location: str, max_rows: int) -> bool:
     """Whether any value of ``key`` has more than ``max_rows`` rows.
 
     Reads only the key column and counts with a partial aggregate; done once
-    per application, location and bound.
+    per application and state of the table's files.
     """
-    cache_key = (spark.sparkContext.applicationId, location, key, max_rows)
+    cache_key = (spark.sparkContext.applicationId, location, stored_bytes(spark, location), key, max_rows)
     if cache_key not in _HOT_KEYS:
         sizes = df.where(F.col(key).isNotNull()).groupBy(key).count()
         _HOT_KEYS[cache_key] = sizes.where(F.col("count") > F.lit(max_rows)).limit(1).count() > 0
@@ -89,8 +74,8 @@ def has_hot_keys(spark: SparkSession, df: DataFrame, key: str, location: str, ma
 class Tables:
     """The tables of one folder, read lazily with their declared schemas.
 
-    ``path`` holds one ``<name>.<fmt>`` entry per table. Dimensions are
-    broadcast behind a row-count check, done once per instance.
+    ``path`` holds one ``<name>.<fmt>`` entry per table. Spark broadcasts a
+    dimension where the size of its files allows.
     """
 
     def __init__(
@@ -99,14 +84,11 @@ class Tables:
         path: str,
         fmt: str = "parquet",
         locations: dict[str, str] | None = None,
-        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     ) -> None:
         self.spark = spark
         self.path = path
         self.fmt = fmt
         self.locations = dict(locations or {})
-        self.max_broadcast_rows = max_broadcast_rows
-        self._dims: dict[str, DataFrame] = {}
 
     def location(self, name: str) -> str:
         return self.locations.get(name) or os.path.join(self.path, f"{name}.{self.fmt}")
@@ -114,8 +96,9 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema; versioned change logs also carry
         each row's source position, used to settle ties between versions."""
-        df = scan_typed_table(self.spark, self.location(name), TABLE_SCHEMAS[name], self.fmt)
-        return with_source_position(df) if name in VERSIONED else df
+        options = {"header": "true"} if self.fmt == "csv" else None
+        df = scan_typed_table(self.spark, self.location(name), TABLE_SCHEMAS[name], self.fmt, options)
+        return with_source_position(df, rows=self.fmt == "parquet") if name in VERSIONED else df
 
     def case_split_rows(self, hot_case_rows: int) -> int | None:
         """``hot_case_rows`` if some case has more raw event rows than that, else None.
@@ -138,11 +121,7 @@ class Tables:
     def dimension(self, name: str) -> DataFrame:
         if name not in DIMENSIONS:
             raise KeyError(f"{name} is not a dimension table")
-        if name not in self._dims:
-            self._dims[name] = checked_dimension(
-                self.spark, self.table(name), self.location(name), self.max_broadcast_rows
-            )
-        return self._dims[name]
+        return self.table(name)
 
     @property
     def case_events(self) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from caseflow.session import scratch_path
 from caseflow.sources.changelog import latest_version
 from caseflow.sources.schemas import CASE_EVENTS
+from caseflow.sources.tables import is_folder
 
 STREAM_COLUMNS: tuple[str, ...] = (
     "event_id",
@@ -197,8 +198,13 @@ def case_events_stream_latest(spark: SparkSession, path: str) -> DataFrame:
     base = scratch_path(spark, "case_events_current")
     table_path = os.path.join(base, "table")
     checkpoint = os.path.join(base, "checkpoint")
-    stream = read_change_stream(spark, path, file_glob="case_events.parquet")
+    source = os.path.join(path, "case_events.parquet")
+    if is_folder(spark, source):
+        stream = read_change_stream(spark, source)
+    else:  # a stream reads folders, so a single file is picked from the one it is in
+        stream = read_change_stream(spark, path, file_glob="case_events.parquet")
     query = start_upsert(stream, table_path, checkpoint)
     query.awaitTermination()
-    compact(spark, table_path, checkpoint)
+    if compact(spark, table_path, checkpoint) is None:
+        return spark.createDataFrame([], CASE_EVENTS).select(*STREAM_COLUMNS)
     return current_versions(spark, table_path).select(*STREAM_COLUMNS)
