@@ -65,16 +65,22 @@ def floor_days_between(start, end) -> Column:
     return F.floor(days_between(start, end)).cast("bigint")
 
 
+def utc_time(instant: Column) -> Column:
+    """The naive UTC time of a zoned timestamp, independent of the session's time zone."""
+    seconds = F.unix_micros(instant).cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def normalize_timestamps(df, date_columns=(), date_format: str = "yyyy-MM-dd"):
     """Make every timestamp column a naive UTC ``timestamp_ntz`` and parse text date columns.
 
-    Zoned timestamps are shifted to UTC by the session time zone (pinned to UTC
-    by ``build_session``); unparseable dates become null.
+    Zoned timestamps become their time in UTC, whatever the session's time zone;
+    unparseable dates become null.
     """
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, TimestampType):
-            cols.append(F.col(f.name).cast("timestamp_ntz").alias(f.name))
+            cols.append(utc_time(F.col(f.name)).alias(f.name))
         elif f.name in date_columns:
             cols.append(F.to_date(F.try_to_timestamp(F.col(f.name), F.lit(date_format))).alias(f.name))
         else:

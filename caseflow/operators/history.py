@@ -280,6 +280,26 @@ def status_history(
     return whole.unionByName(split.select(*whole.columns))
 
 
+def add_previous(
+    rows: DataFrame, column: str, name: str, hot_case_rows: int | None = None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Add ``name``: the value of ``column`` on the case's row before; null on its first.
+
+    Hot cases are split as in ``status_history``.
+    """
+    if hot_case_rows is None:
+        return rows.withColumn(name, F.lag(column).over(case_window()))
+    ordinary, hot = split_hot_cases(rows, (), hot_case_rows, chunk_rows)
+    ck = ["case_id", "_chunk"]
+    tails = hot.groupBy(*ck).agg(F.max_by(column, _position()).alias("_tail"))
+    before = tails.select(*ck, F.lag("_tail").over(_chunks_of_case(())).alias("_before"))
+    w = _chunk_window(())
+    previous = F.when(F.row_number().over(w) == 1, F.col("_before")).otherwise(F.lag(column).over(w))
+    split = hot.join(before, ck, "left").withColumn(name, previous).drop("_before", "_chunk")
+    whole = add_previous(ordinary, column, name)
+    return whole.unionByName(split)
+
+
 def undo_anomaly_check(
     status_events: DataFrame,
     by: Sequence[str] = (),

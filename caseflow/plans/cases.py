@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import vocab
-from caseflow.operators import activity, dwell, flow, geography, periods, profiles, reasons, users
+from caseflow.operators import activity, dwell, flow, geography, outcomes, periods, profiles, reasons, users
 from caseflow.operators import deliveries as deliv
 from caseflow.operators import events as ev
 from caseflow.operators import history as hist
@@ -255,3 +255,26 @@ def period_history(spark: SparkSession, path: str) -> DataFrame:
         settings.HEALTH_CHECK_UNIT,
         settings.HEALTH_CHECK_PERIODS,
     )
+
+
+def reopened_cases(spark: SparkSession, path: str) -> DataFrame:
+    """How often closures do not hold: cases closed and reopened per month and region."""
+    t = tables(spark, path)
+    return outcomes.reopened_cases(history(t), split_rows(t))
+
+
+def organisation_case_overlap(spark: SparkSession, path: str) -> DataFrame:
+    """Whether organisations keep to one active case at a time."""
+    t = tables(spark, path)
+    return outcomes.organisation_case_overlap(history(t), split_rows(t))
+
+
+def absence_change_by_outcome(spark: SparkSession, path: str) -> DataFrame:
+    """Whether sick leave fell over closed cases, with and without assistance."""
+    return outcomes.absence_change_by_outcome(history(tables(spark, path)))
+
+
+def published_figure_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """How late and corrected events changed each month's figures after publication."""
+    t = tables(spark, path)
+    return outcomes.published_figure_revisions(t.case_events, settings.AS_OF, hot_case_rows=split_rows(t))

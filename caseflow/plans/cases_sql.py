@@ -500,6 +500,63 @@ SELECT periods.p AS period_start, coalesce(a, 0)::BIGINT AS assisting_entries,
   coalesce(c, 0)::BIGINT AS completed_entries
 FROM periods LEFT JOIN counts USING (p)"""
 
+REOPENED_CASES = _history_plus(
+    f"""turns AS (SELECT *, lag(closed) OVER (PARTITION BY case_id ORDER BY changed_at, event_id) AS was_closed
+  FROM (SELECT *, status IN ('COMPLETED', 'REJECTED') AS closed FROM history
+        WHERE status IN {ACTIVE} OR status IN ('COMPLETED', 'REJECTED')))"""
+) + """SELECT month, region,
+  count(DISTINCT case_id) FILTER (WHERE closed) AS closed_cases,
+  count(DISTINCT case_id) FILTER (WHERE NOT closed) AS reopened_cases
+FROM turns WHERE (closed AND was_closed IS NOT TRUE) OR (NOT closed AND was_closed) GROUP BY month, region"""
+
+# Every start of an active stretch is tried as the peak, counting the stretches around it.
+ORGANISATION_CASE_OVERLAP = _history_plus(
+    f"""stretches AS (SELECT * FROM (
+    SELECT org_id, case_id, status, changed_at AS since,
+           coalesce(lead(changed_at) OVER (PARTITION BY case_id ORDER BY changed_at, event_id), TIMESTAMP '9999-01-01') AS until
+    FROM history) WHERE status IN {ACTIVE} AND since < until)""",
+    """levels AS (SELECT a.org_id, a.since, count(DISTINCT b.case_id) AS level
+  FROM (SELECT DISTINCT org_id, since FROM stretches) a
+  JOIN stretches b ON b.org_id = a.org_id AND b.since <= a.since AND a.since < b.until GROUP BY a.org_id, a.since)""",
+    """peaks AS (SELECT org_id, level, since FROM levels
+  QUALIFY row_number() OVER (PARTITION BY org_id ORDER BY level DESC, since) = 1)""",
+) + """SELECT h.org_id, count(DISTINCT case_id) AS cases, coalesce(any_value(p.level), 0) AS peak_active,
+  any_value(p.since) AS peak_at, count(DISTINCT case_id) FILTER (WHERE is_active) AS active_now
+FROM history h LEFT JOIN peaks p ON p.org_id = h.org_id GROUP BY h.org_id"""
+
+ABSENCE_CHANGE_BY_OUTCOME = _history_plus(
+    """ranked AS (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY changed_at, event_id) AS place,
+    row_number() OVER (PARTITION BY case_id ORDER BY changed_at DESC, event_id DESC) AS place_from_end,
+    bool_or(status = 'ASSISTING') OVER (PARTITION BY case_id) AS assisted
+  FROM history WHERE current_status IN ('COMPLETED', 'REJECTED'))""",
+) + """SELECT z.sector, z.assisted, count(*) AS cases, avg(a.absence_pct) AS mean_before, avg(z.absence_pct) AS mean_after,
+  count(*) FILTER (WHERE z.absence_pct < a.absence_pct) AS fell
+FROM ranked a JOIN ranked z ON a.case_id = z.case_id AND a.place = 1 AND z.place_from_end = 1
+WHERE NOT isnan(a.absence_pct) AND NOT isnan(z.absence_pct) AND z.sector IS NOT NULL GROUP BY z.sector, z.assisted"""
+
+REVISION_MONTHS = [f"2025-{m:02}" for m in range(4, 13)] + [f"2026-{m:02}" for m in range(1, 5)]
+
+
+def _snapshot_ctes(month: str) -> list[str]:
+    """The status history as known when a month began."""
+    name = "known_" + month.replace("-", "_")
+    return [
+        latest_events_cte(f"{name}_latest", f"TIMESTAMP '{month}-01'"),
+        enriched_cte(f"{name}_enriched", f"{name}_latest"),
+        status_events_cte(f"{name}_events", f"{name}_enriched"),
+        history_cte(name, f"{name}_events"),
+    ]
+
+
+PUBLISHED_FIGURE_REVISIONS = with_(*(cte for month in REVISION_MONTHS[1:] for cte in _snapshot_ctes(month))) + """
+SELECT month, status, published, restated, restated - published AS revision FROM (""" + " UNION ALL ".join(
+    f"""SELECT '{month}' AS month, s.status,
+  (SELECT count(*) FROM known_{after.replace("-", "_")} h WHERE h.month = '{month}' AND h.status = s.status) AS published,
+  (SELECT count(*) FROM known_2026_04 h WHERE h.month = '{month}' AND h.status = s.status) AS restated
+FROM (VALUES ('ASSISTING'), ('COMPLETED')) s(status)"""
+    for month, after in zip(REVISION_MONTHS, REVISION_MONTHS[1:])
+) + ")"
+
 ORACLES: dict[str, str] = {
     "case_events_latest": CASE_EVENTS_LATEST,
     "case_events_enriched": CASE_EVENTS_ENRICHED,
@@ -522,6 +579,10 @@ ORACLES: dict[str, str] = {
     "dwell_time_stats_monthly": DWELL_TIME_STATS_MONTHLY,
     "dwell_time_by_status": DWELL_TIME_BY_STATUS,
     "case_cycle_time": CASE_CYCLE_TIME,
+    "reopened_cases": REOPENED_CASES,
+    "organisation_case_overlap": ORGANISATION_CASE_OVERLAP,
+    "absence_change_by_outcome": ABSENCE_CHANGE_BY_OUTCOME,
+    "published_figure_revisions": PUBLISHED_FIGURE_REVISIONS,
     "status_change_durations": STATUS_CHANGE_DURATIONS,
     "owner_caseload": OWNER_CASELOAD,
     "activity_timeline": ACTIVITY_TIMELINE,

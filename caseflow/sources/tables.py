@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from caseflow.sources.changelog import with_source_position
 from caseflow.sources.schemas import DIMENSIONS, TABLE_SCHEMAS, VERSIONED
@@ -43,14 +43,12 @@ def scan_typed_table(
 
 
 def scan_csv_dimension(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
-    """Read a UTF-8 CSV file with a header row, every column as text."""
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return (
-        spark.read.option("header", "true")
-        .option("encoding", "UTF-8")
-        .schema(schema)
-        .csv(location)
-    )
+    """Read columns of a UTF-8 CSV file by the names in its header, all as text.
+
+    Quoted values may hold commas, line breaks and doubled quotes.
+    """
+    reader = spark.read.options(header=True, inferSchema=False, encoding="UTF-8", multiLine=True, quote='"', escape='"')
+    return reader.csv(location).select(*columns)
 
 
 # Outcome of the hot-key check per (application, location, size of its files, key,
