@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
@@ -70,7 +71,7 @@ class WordIds(dict):
         elif word.isalpha() and word.islower() and is_normalized("NFC", word):
             # nothing to normalise or split, so the merges alone are needed
             letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = np.array([token.id for token in self.tokenize(letters)], "<u4").tobytes()
+            ids = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
         else:
             ids = self.encode(word)
         if len(self) >= MEMO_ENTRIES:
@@ -115,23 +116,26 @@ def choose_cuts(places: list[int], costs: list[int], limit: int = SEQUENCE_TOKEN
     most ``limit`` apart.
     """
     best, came, at = [0], [0], [0]
-    index = {0: 0}
     queue = deque([(0, 0)])  # (cost so far + position, place), costs rising
-    powers = [limit >> k for k in range(1, 5)]
+    # earlier places at a distance that needs no padding
+    known = np.array([0, *places])
+    unpadded: dict[int, list[int]] = {}
+    for length in (limit >> k for k in range(1, 5)):
+        found = np.searchsorted(known, known - length)
+        for j in np.flatnonzero(known[found] == known - length).tolist():
+            unpadded.setdefault(j, []).append(int(found[j]))
     for j, (place, cost) in enumerate(zip(places, costs, strict=True), 1):
         while at[queue[0][1]] < place - limit:
             queue.popleft()
         least, origin = queue[0]
         least += limit - place
-        for length in powers:
-            i = index.get(place - length)
-            if i is not None and best[i] < least:
+        for i in unpadded.get(j, ()):
+            if best[i] < least:
                 least, origin = best[i], i
         total = least + cost + SEQUENCE_COST
         best.append(total)
         came.append(origin)
         at.append(place)
-        index[place] = j
         total += place
         while queue and queue[-1][0] >= total:
             queue.pop()
