@@ -262,25 +262,22 @@ def new_version() -> str:
 def write_report_tables(reports: dict[str, DataFrame], out: str, version: str | None = None) -> dict[str, str]:
     """Store a new version of each report table, partitioned by version, section and scope.
 
-    After a table's write has committed, one row is appended to the small
-    versions log ``<out>/_versions``. Readers take the newest logged version
-    (``read_report_table``), so a refresh replaces the tables for every reader
-    at once, a refresh that failed halfway is never read, and nothing written
-    earlier is deleted.
+    After all writes have committed, one file with a row per table is appended to
+    the small versions log ``<out>/_versions``. Readers take the newest logged
+    version (``read_report_table``), so a refresh replaces the tables together, a
+    refresh that failed halfway is never read, and nothing written earlier is deleted.
     """
     version = version or new_version()
     root = out.rstrip("/")
-    paths = {}
+    paths = {name: f"{root}/{name}" for name in reports}
     for name, rows in reports.items():
-        target = f"{root}/{name}"
         rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy(
             "version", "section", "scope"
-        ).parquet(target)
-        spark = rows.sparkSession
-        spark.range(1).select(
-            F.lit(name).alias("report"), F.lit(version).alias("version"), F.current_timestamp().alias("written_at")
-        ).write.mode("append").parquet(f"{root}/{VERSIONS_LOG}")
-        paths[name] = target
+        ).parquet(paths[name])
+    spark = next(iter(reports.values())).sparkSession
+    spark.range(1).select(
+        F.explode(F.array(*map(F.lit, reports))).alias("report"), F.lit(version).alias("version"), F.current_timestamp().alias("written_at")
+    ).coalesce(1).write.mode("append").parquet(f"{root}/{VERSIONS_LOG}")
     return paths
 
 

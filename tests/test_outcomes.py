@@ -14,6 +14,7 @@ from caseflow.operators import history as hist
 from caseflow.operators import outcomes
 from caseflow.plans.collaboration import surveys_current
 from caseflow.plans.quality import source_quality_report
+from caseflow.plans.reports import read_report_table, write_report_tables
 
 SPLIT = [None, 1]  # whole cases, and every case with several rows cut into chunks
 
@@ -54,3 +55,14 @@ def test_utc_time_does_not_depend_on_the_session(spark):
         assert spark.range(1).select(utc_time(instant)).first()[0] == dt.datetime(2023, 10, 29, 1, 0, 0, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_report_tables_are_replaced_together(spark, tmp_path):
+    def rows(value):
+        return spark.range(1).select(F.lit("s").alias("section"), F.lit("ALL").alias("scope"), value.alias("value"))
+
+    out = str(tmp_path)
+    write_report_tables({"a": rows(F.lit(1)), "b": rows(F.lit(1))}, out)
+    with pytest.raises(Exception, match="broken"):
+        write_report_tables({"a": rows(F.lit(2)), "b": rows(F.raise_error(F.lit("broken")).cast("int"))}, out)
+    assert [read_report_table(spark, out, name).first().value for name in ("a", "b")] == [1, 1]
