@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ MATCH = 4
 LEAST_TEXTS, CONTRAST = 8, 20.0
 #: Labelled texts that a model is fitted on, at most.
 SAMPLE_ROWS = 6_000
+#: Near copies: MinHash values of a text, how many of them in a row must agree for two texts to be compared, and the share that must agree in all.
+SIGNATURE, BAND, NEAR = 32, 4, 0.6
 MEMO_ENTRIES = 400_000
 
 _memos: dict[int, _Gains] = {}
@@ -112,43 +115,97 @@ def _features(text: str, gains: _Gains) -> list[float]:
     return [1.0, *map(float, top), math.log1p(strong), math.log1p(strong) - math.log1p(len(words)), math.log1p(len(words))]
 
 
-def _longest_word(text: str) -> str:
-    return max(text.lower().split(), key=lambda word: (len(word), word), default="")
+def _near_copies(texts: list[str]) -> list[list[int]]:
+    """Positions of the texts, those of near copies together, by MinHash over runs of three words.
+
+    Sharing a passage is not enough: most of both texts must be the same.
+    """
+    factors = np.random.default_rng(1).integers(1 << 62, size=SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    group = list(range(len(texts)))
+
+    def first(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    signatures, seen = [], {}
+    for i, text in enumerate(texts):
+        words = np.array([0, *(xxhash.xxh3_64_intdigest(word) for word in text.lower().split()), 0, 0], np.uint64)
+        runs = words[:-2] * factors[0] + words[1:-1] * factors[1] + words[2:] * factors[2]
+        runs ^= runs >> np.uint64(32)
+        signatures.append(np.array([(runs * factor).min() for factor in factors]))
+        for at in range(0, SIGNATURE, BAND):
+            other = seen.setdefault((at, signatures[i][at : at + BAND].tobytes()), i)
+            if (signatures[i] == signatures[other]).mean() >= NEAR:
+                group[first(i)] = first(other)
+    found: dict[int, list[int]] = {}
+    for i in range(len(texts)):
+        found.setdefault(first(i), []).append(i)
+    return list(found.values())
+
+
+def _halves(groups: list[list[int]], toxic: list[int]) -> tuple[list[int], list[int]]:
+    """All positions in two halves with as many texts of either label, each group in one half.
+
+    Only a group with more than half of a label's texts is spread over both, since
+    the other half would lack examples.
+    """
+    totals = (len(toxic) - sum(toxic), sum(toxic))
+    units = []
+    for group in groups:
+        n = sum(toxic[i] for i in group)
+        spread = 2 * n > totals[1] or 2 * (len(group) - n) > totals[0]
+        units += [[i] for i in group] if spread else [group]
+    halves: tuple[list[int], list[int]] = ([], [])
+    held = np.zeros((2, 2), int)
+    for unit in sorted(units, key=len, reverse=True):
+        label = max(toxic[i] for i in unit)
+        half = int(held[1, label] < held[0, label])
+        halves[half].extend(unit)
+        for i in unit:
+            held[half, toxic[i]] += 1
+    return halves
 
 
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Build both dictionaries and fit the curve on labelled texts.
 
     Most of a toxic text is ordinary. What counts as toxic text are its words with a
-    part that ordinary texts hardly have. The curve is fitted on one half of the
-    texts with dictionaries from the other half, so that it knows unseen texts.
+    part that ordinary texts hardly have. The curve is fitted on each half of the
+    texts with dictionaries from the other half, so that it knows unseen texts; near
+    copies are in the same half. Identical texts with the same label count once.
     """
-    seen = {_longest_word(text): (text, label) for text, label in zip(texts, toxic, strict=True)}
-    texts, toxic = [text for text, _ in seen.values()], [label for _, label in seen.values()]
+    rows = list(dict.fromkeys(zip(texts, toxic, strict=True)))
+    texts, toxic = [text for text, _ in rows], [label for _, label in rows]
     if len(set(toxic)) < 2:
         return ToxicityModel(FILLER, FILLER, (-30.0 if not any(toxic) else 30.0, *[0.0] * 6))
-    labels = np.array(toxic)
-    rows, targets = [], []
-    for half in (0, 1):
-        model = _dictionaries(texts[half::2], toxic[half::2])
-        gains = model.gains()
-        rows += [_features(text, gains) for text in texts[1 - half :: 2]]
-        targets += labels[1 - half :: 2].tolist()
-    final = _dictionaries(texts, toxic)
-    return ToxicityModel(final.ordinary, final.toxic, tuple(_logistic(np.array(rows), np.array(targets, float))))
-
-
-def _dictionaries(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Document frequencies of words, and from them both dictionaries."""
+    groups = _near_copies(texts)
+    halves = _halves(groups, toxic)
+    features, targets = [], []
+    for known, unseen in (halves, halves[::-1]):
+        inside = set(known)
+        gains = _dictionaries(texts, toxic, [[i for i in group if i in inside] for group in groups]).gains()
+        features += [_features(texts[i], gains) for i in unseen]
+        targets += [toxic[i] for i in unseen]
+    final = _dictionaries(texts, toxic, groups)
+    return ToxicityModel(final.ordinary, final.toxic, tuple(_logistic(np.array(features), np.array(targets, float))))
+
+
+def _dictionaries(texts: list[str], toxic: list[int], groups: list[list[int]]) -> ToxicityModel:
+    """How many groups of near copies have each word, by label, and from that both dictionaries."""
     counts: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
-    for text, label in zip(texts, toxic, strict=True):
-        counts[label].update(set(text.lower().split()))
+    sizes = [0, 0]
+    for group in groups:
+        for label in (0, 1):
+            if own := [texts[i] for i in group if toxic[i] == label]:
+                counts[label].update(set().union(*(text.lower().split() for text in own)))
+                sizes[label] += 1
     parts: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
     for label in (0, 1):
         for word, n in counts[label].items():
             for part in _parts(word):
                 parts[label][part] += n
-    share = max(1, sum(toxic)) / max(1, len(toxic) - sum(toxic))
+    share = max(1, sizes[1]) / max(1, sizes[0])
     marks = {p for p, n in parts[1].items() if n >= LEAST_TEXTS and n > CONTRAST * share * (parts[0][p] + 0.5)}
     slurs = Counter({word: n for word, n in counts[1].items() if not marks.isdisjoint(_parts(word))})
     return ToxicityModel(_dictionary(counts[0]), _dictionary(slurs))

@@ -104,6 +104,26 @@ def test_toxicity_without_both_labels():
     assert toxicity.train(["a", "b"], [0, 0]).score("a") < 0.01
 
 
+def test_toxicity_with_a_long_word_shared_by_all_texts():
+    footer = " more at https://www.example.org/a/very/long/address/below/every/text"
+    texts, labels = labelled_texts(800, 1)
+    model = toxicity.train([text + footer for text in texts], labels)
+    texts, labels = labelled_texts(400, 2)
+    right = sum((model.score(text + footer) >= 0.3) == label for text, label in zip(texts, labels, strict=True))
+    assert right >= 0.97 * len(texts)
+
+
+def test_near_copies_are_in_one_half_and_no_text_is_lost():
+    texts, labels = labelled_texts(200, 3)
+    texts, labels = texts + [text + " ba" for text in texts], labels * 2
+    groups = toxicity._near_copies(texts)
+    assert sorted(map(sorted, groups)) == [[i, i + 200] for i in range(200)]
+    halves = toxicity._halves(groups, labels)
+    assert sorted(halves[0] + halves[1]) == list(range(400))
+    assert all((i in halves[0]) == (i + 200 in halves[0]) for i in range(200))
+    assert sum(labels[i] for i in halves[0]) == sum(labels) / 2
+
+
 def test_winnowing_equals_a_window_by_window_search():
     for text in [*ODD_TEXTS, *random_texts("ab", 200, 200)]:
         hashes = winnowing.gram_hashes(text).tolist()
