@@ -1,14 +1,16 @@
 """Find licence notices in texts by likeness to templates, in DataFrame operations alone.
 
-Each line, and each paragraph of several lines, is normalised and compared with the
-templates of similar size by the Dice coefficient over word bigrams. Two texts can
-only be alike enough if neither has much more bigrams than the other, so a line
-meets few templates, and most lines none.
+Paragraphs, lines, sentences, and stretches of a template's length within longer
+paragraphs are compared with the templates by the Dice coefficient over word bigrams.
+A text can only be alike enough if it has most of a template's bigrams, so any few of
+them that are more than it may lack tell which documents are worth comparing, and
+most are not.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +37,30 @@ TEMPLATES: list[tuple[str, str]] = [
 LIKENESS = 0.8
 
 
-def normalised(text: Column) -> Column:
-    """Lower-case words separated by single spaces; line feeds stay."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+def _words(text: Column) -> Column:
+    """A text's lower-case words, of letters and digits."""
+    return F.split(F.trim(_normalised(text)), " ")
+
+
+def _normalised(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
 
 
 def _bigrams(words: Column) -> Column:
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _marks(templates: list[list[str]], likeness: float) -> list[str]:
+    """Bigrams of which every text that is like a template has one: as many of each template as it may lack, and one more.
+
+    Long ones are taken, since they are rare elsewhere.
+    """
+    marks: set[str] = set()
+    for bigrams in templates:
+        needed = math.ceil(len(bigrams) * likeness / (2 - likeness) - 1e-9)
+        rare = sorted(set(bigrams), key=lambda bigram: (bigram not in marks, -len(bigram), bigram))
+        marks.update(rare[: len(rare) - needed + 1])
+    return sorted(marks)
 
 
 def license_notices(
@@ -51,30 +70,46 @@ def license_notices(
 
     Returns id, license, likeness and notices (how many were found); documents
     without one have no row. Sizes count every bigram, what two texts share counts
-    once. Null texts have no notices; other columns are ignored.
+    once. In a paragraph, notices are counted as lines, as sentences and as stretches
+    that do not overlap, and the highest count holds. Null texts have no notices;
+    other columns are ignored.
     """
     spark = docs.sparkSession
-    words = F.split(F.trim(F.regexp_replace(normalised(F.col("wording")), "\n", " ")), " ")
-    known = spark.createDataFrame(templates or TEMPLATES, "license string, wording string").select(
-        "license", _bigrams(words).alias("known"), (F.size(words) - 1).alias("known_size")
+    known = spark.createDataFrame(templates or TEMPLATES, "license string, wording string").select("license", _bigrams(_words(F.col("wording"))).alias("known"))
+    marks = _marks([row["known"] for row in known.collect()], likeness)
+    # an array of one text, so that it is normalised once for all marks
+    marked = F.exists(F.array(_normalised(F.col(text))), lambda t: reduce(Column.__or__, [t.contains(mark) for mark in marks]))
+    paragraphs = docs.select(F.col(id), F.col(text).alias("text")).where(marked).select(
+        id, F.posexplode(F.split("text", r"\n(?:[^\p{L}\p{N}\n]*\n)+")).alias("paragraph_no", "paragraph")
     )
-    # 2 * least / (a + b) is the largest coefficient that sizes a and b allow
-    ratio = (2 - likeness) / likeness
-    sizes = F.sequence(F.ceil(F.col("known_size") / ratio).cast("int"), F.floor(F.col("known_size") * ratio).cast("int"))
-    known = known.withColumn("size", F.explode(sizes))
-    counts = [len(wording.split()) for _, wording in templates or TEMPLATES]
-    least, most = 1, math.ceil(2 * max(counts) * ratio)
-
-    lines = F.split(normalised(F.col(text)), "\n")
-    paragraphs = F.when(F.col(text).contains("\n"), F.split(F.regexp_replace(normalised(F.col(text)), r"(?<! |\n) ?\n ?(?! |\n)", " "), r"\n"))
-    passages = docs.select(F.col(id), F.explode(F.concat(lines, F.coalesce(paragraphs, F.array().cast("array<string>")))).alias("passage"))
-    passages = passages.withColumn("passage", F.trim("passage"))
-    size = F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit("")))
-    passages = passages.withColumn("size", size).where(F.col("size").between(least, most))
-
-    compared = passages.join(F.broadcast(known), "size").withColumn("own", _bigrams(F.split("passage", " ")))
-    dice = 2 * F.size(F.array_intersect("own", "known")) / (F.col("size") + F.col("known_size"))
-    return (
-        compared.select(id, "license", dice.alias("likeness")).where(F.col("likeness") >= likeness)
-        .groupBy(id, "license").agg(F.max("likeness").alias("likeness"), F.count("*").alias("notices"))
+    # the least share of a template's bigrams that a text alike enough has
+    share = likeness / (2 - likeness)
+    own = paragraphs.withColumn("own", _bigrams(_words(F.col("paragraph"))))
+    pairs = own.join(F.broadcast(known), F.size(F.array_intersect("own", "known")) >= share * F.size("known") - 1e-9)
+
+    def alike(bigrams: Column) -> Column:
+        return 2 * F.size(F.array_intersect(bigrams, F.col("known"))) / (F.size(bigrams) + F.size("known"))
+
+    def whole(pattern: str) -> Column:
+        return F.filter(F.transform(F.split("paragraph", pattern), lambda part: alike(_bigrams(_words(part)))), lambda found: found >= likeness)
+
+    # the likest stretch starts with a bigram of the template, or ends where the paragraph does
+    last = F.size("own") - F.size("known") + 1
+    at = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | F.array_contains("known", F.get("own", i - 1)))
+    stretches = F.transform(at, lambda i: F.struct(i.alias("at"), alike(F.slice("own", i, F.size("known"))).alias("likeness")))
+    stretches = F.when(last >= 1, F.filter(stretches, lambda found: found["likeness"] >= likeness)).otherwise(F.slice(F.array(F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("likeness"))), 1, 0))
+    apart = F.aggregate(
+        "stretches", F.struct(F.lit(1).alias("free"), F.lit(0).alias("n")),
+        lambda seen, s: F.when(s["at"] >= seen["free"], F.struct((s["at"] + F.size("known")).alias("free"), (seen["n"] + 1).alias("n"))).otherwise(seen),
+    )["n"]
+    found = pairs.select(
+        id, "license", F.filter(F.array(alike(F.col("own"))), lambda found: found >= likeness).alias("paragraphs"), whole(r"\n").alias("lines"),
+        whole(r"(?<=[.!?])\s+").alias("sentences"), stretches.alias("stretches"), "known", "paragraph_no",
     )
+    found = found.select(
+        id, "license", "paragraph_no", F.array_max(F.concat("paragraphs", "lines", "sentences", F.col("stretches.likeness"))).alias("likeness"),
+        F.greatest(F.size("paragraphs"), F.size("lines"), F.size("sentences"), apart).alias("notices"),
+    ).where("notices > 0")
+    # templates of one licence can find the same notice
+    found = found.groupBy(id, "license", "paragraph_no").agg(F.max("likeness").alias("likeness"), F.max("notices").alias("notices"))
+    return found.groupBy(id, "license").agg(F.max("likeness").alias("likeness"), F.sum("notices").alias("notices"))

@@ -89,6 +89,19 @@ def test_license_notices(spark):
     assert {i for i, _ in found} == {1, 2, 6}
 
 
+def test_license_notices_among_other_words(spark):
+    texts = [
+        "Copyright 2021 The Authors. Licensed under CC BY 4.0.",
+        "word " * 300 + "and it is released under the MIT License " + "word " * 300,
+        "The book was released under the MIT Press name, and " + "word " * 50,
+        "Released under the MIT License. " * 2 + "More words follow here.",
+        "words " * 20 + license_scan.TEMPLATES[4][1].replace("without restriction", "without any restriction"),
+    ]
+    found = license_scan.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["license"], r["notices"]) for r in found} == {(0, "CC-BY-4.0", 1), (1, "MIT", 1), (3, "MIT", 2), (4, "MIT", 1)}
+    assert all(r["likeness"] == 1 for r in found if r["doc_id"] < 4)
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     # deliberately corrupted records
     records = [(f, i * 700_000, f"{f}/{i}".encode()) for f in "ab" for i in range(20)] + [("c", 0, None)]
