@@ -2,8 +2,8 @@
 
 Stated rules for hosts and paths come first. Where none fits, an Aho-Corasick
 automaton finds terms of a weighted vocabulary: one strict term blocks a URL, and so
-do several distinct soft ones. A term only counts between characters that are
-neither letters nor digits.
+do several distinct soft ones, where all forms of a word are one term. A term only
+counts between characters that are neither letters nor digits.
 """
 
 from __future__ import annotations
@@ -18,8 +18,25 @@ from pyspark.sql import functions as F
 
 #: Terms that block alone.
 STRICT = ("casino", "malware", "phishing", "porn", "spam", "viagra", "xxx")
-#: Terms of which ``SOFT_LIMIT`` distinct ones block.
-SOFT = ("ads", "adult", "bet", "bonus", "cheap", "click", "dating", "farm", "free", "pills", "poker", "popup", "sex", "slots", "track", "win")
+#: Terms of which ``SOFT_LIMIT`` distinct ones block, each with its forms.
+SOFT = (
+    ("ad", "ads", "advert", "adverts"),
+    ("adult", "adults"),
+    ("bet", "bets", "betting"),
+    ("bonus", "bonuses"),
+    ("cheap", "cheaper", "cheapest"),
+    ("click", "clicks", "clicking"),
+    ("dating",),
+    ("farm", "farms", "farming"),
+    ("free",),
+    ("pill", "pills"),
+    ("poker",),
+    ("popup", "popups"),
+    ("sex", "sexy"),
+    ("slot", "slots"),
+    ("track", "tracks", "tracker", "trackers", "tracking"),
+    ("win", "wins", "winner", "winners", "winning"),
+)
 SOFT_LIMIT = 2
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -57,11 +74,13 @@ def fitting_rule(host: str, path: str, rules: dict[str, list[Rule]]) -> Rule | N
     return max(fits, key=lambda rule: len(rule.host) + len(rule.path), default=None)
 
 
-def vocabulary(strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> ahocorasick.Automaton:
+def vocabulary(strict: tuple[str, ...] = STRICT, soft: tuple[tuple[str, ...], ...] = SOFT) -> ahocorasick.Automaton:
+    """The automaton; each form has its length, its term's first form, and the term's weight."""
     terms = ahocorasick.Automaton()
-    for weight, words in ((1, soft), (SOFT_LIMIT, strict)):
-        for word in words:
-            terms.add_word(word, (word, weight))
+    for weight, found in ((1, soft), (SOFT_LIMIT, [(word,) for word in strict])):
+        for forms in found:
+            for form in forms:
+                terms.add_word(form, (len(form), forms[0], weight))
     terms.make_automaton()
     return terms
 
@@ -69,9 +88,9 @@ def vocabulary(strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -
 def is_unwanted(url: str, terms: ahocorasick.Automaton) -> bool:
     text = url.translate(_LOWER)
     found = {
-        hit
-        for end, hit in terms.iter(text)
-        if not text[end + 1 : end + 2].isalnum() and not (end >= len(hit[0]) and text[end - len(hit[0])].isalnum())
+        (term, weight)
+        for end, (length, term, weight) in terms.iter(text)
+        if not text[end + 1 : end + 2].isalnum() and not (end >= length and text[end - length].isalnum())
     }
     return sum(weight for _, weight in found) >= SOFT_LIMIT
 

@@ -199,3 +199,10 @@ def test_url_parts_rules_and_terms():
     terms = url_filter.vocabulary()
     assert url_filter.is_unwanted("http://casino-x.net/", terms) and not url_filter.is_unwanted("http://casinos.net/", terms)
     assert url_filter.is_unwanted("http://ads.track.net/", terms) and not url_filter.is_unwanted("http://ads.ads.net/", terms)
+
+
+def test_forms_of_a_soft_term_count_as_one():
+    terms = url_filter.vocabulary()
+    assert url_filter.is_unwanted("https://free-bets.example.com/en/5462", terms)
+    assert url_filter.is_unwanted("http://cheap-pill.net/", terms) and url_filter.is_unwanted("http://slot.net/bonuses", terms)
+    assert not url_filter.is_unwanted("http://bet.net/bets/betting", terms) and not url_filter.is_unwanted("http://free.net/alphabets", terms)
