@@ -22,8 +22,8 @@ FORMATS: dict[str, tuple[str, str, int, int]] = {
     "github_token": ("ghp_", ALNUM, 36, 36),
     "gitlab_token": ("glpat-", ALNUM + "_-", 20, 20),
     "google_api_key": ("AIza", ALNUM + "_-", 35, 35),
-    "slack_token": ("xoxb-", string.digits + ALNUM + "-", 40, 50),
-    "stripe_key": ("sk_live_", ALNUM, 24, 32),
+    "slack_token": ("xoxb-", string.digits + ALNUM + "-", 40, 56),
+    "stripe_key": ("sk_live_", ALNUM, 24, 99),
     "upper_hex_key": ("", UPPER_HEX, 32, 40),
     "hex_key": ("", HEX, 24, 40),
 }
@@ -50,14 +50,13 @@ class FormatAutomaton:
     """The automaton of one format; ``alpha`` is the risk of keeping like states apart."""
 
     def __init__(self, examples: list[str], alpha: float = 1e-4):
-        self.shortest = min(map(len, examples))
-        self.longest = max(map(len, examples))
         self._spread = math.sqrt(0.5 * math.log(2 / alpha))
         self._states = [_State()]
         for text in examples:
             self._add(text)
         self._merge_states()
         self.log_p = self._log_probabilities()
+        self.log_end = [math.log(state.ends / state.passes) if state.ends else -math.inf for state in (self._states[k] for k in self.kept)]
 
     def _add(self, text: str) -> None:
         at = self._states[0]
@@ -120,24 +119,23 @@ class FormatAutomaton:
         self.kept = kept
 
     def _log_probabilities(self) -> list[dict[str, tuple[int, float]]]:
-        """For each state, the next state and log-probability of each character, given that one follows."""
+        """For each state, the next state and log-probability of each character."""
         at = {k: n for n, k in enumerate(self.kept)}
         return [
-            {c: (at[state.next[c]], math.log(n / (state.passes - state.ends))) for c, n in state.counts.items()}
+            {c: (at[state.next[c]], math.log(n / state.passes)) for c, n in state.counts.items()}
             for state in (self._states[k] for k in self.kept)
         ]
 
-    def score(self, text: str) -> float:
-        """Mean log-probability of a character; minus infinity outside the format."""
-        if not self.shortest <= len(text) <= self.longest:
-            return -math.inf
-        at, total = 0, 0.0
-        for letter in text:
-            step = self.log_p[at].get(letter)
+    def longest(self, text: str, start: int, end: int) -> tuple[int, float]:
+        """Where the longest stretch from ``start`` that the format can follow ends, and its log-probability, ending included."""
+        state, total = 0, 0.0
+        for at in range(start, end):
+            step = self.log_p[state].get(text[at])
             if step is None:
-                return -math.inf
-            at, total = step[0], total + step[1]
-        return total / len(text)
+                end = at
+                break
+            state, total = step[0], total + step[1]
+        return end, total + self.log_end[state]
 
 
 def infer_formats(examples: dict[str, list[str]]) -> dict[str, FormatAutomaton]:

@@ -1,9 +1,10 @@
 """Find credentials in texts, by stated patterns and by inferred formats.
 
 Three patterns catch assignments (``password = ...``), access keys and long hex
-strings. Beside them, every other run of credential characters is scored by the
-automata of ``credential_formats``; a run counts as a credential of the format
-that makes it most likely, if that beats characters drawn at random by a margin.
+strings. In every other run of credential characters, the automata of
+``credential_formats`` score what starts at each place, so that a credential joined to
+other text is found; it counts if the format that makes it most likely beats
+characters drawn at random by a margin.
 """
 
 from __future__ import annotations
@@ -27,12 +28,30 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 #: Access keys, hex strings and all formats consist of these characters, so each lies in one such run.
 RUN = re.compile(r"[A-Za-z0-9_-]{20,}")
-#: How much likelier, per character and as a natural logarithm, a format must make a run than chance over 64 characters.
+LEAST_RUN = 20
+#: How much likelier, per character and as a natural logarithm, a format must make a candidate than chance over 64 characters, or over 10 if all are digits.
 MARGIN = 0.01
 
 Span = tuple[str, int, int]
 
 
+def _formatted(text: str, start: int, end: int, formats: dict[str, FormatAutomaton]) -> list[Span]:
+    """Credentials of inferred formats between two positions, from left to right."""
+    found: list[Span] = []
+    while end - start >= LEAST_RUN:
+        stop = start
+        for automaton in formats.values():
+            at, score = automaton.longest(text, start, end)
+            if at - start >= LEAST_RUN and at > stop:
+                chance = 10 if text[start:at].isdigit() else 64
+                if score / (at - start) > MARGIN - math.log(chance):
+                    stop = at
+        if stop > start:
+            found.append(("format", start, stop))
+        start = max(stop, start + 1)
+    return found
+
+
 def find_secrets(text: str, formats: dict[str, FormatAutomaton]) -> list[Span]:
     """Kind, start and end of each credential, by start and then in the order of ``KINDS``.
 
@@ -47,13 +66,13 @@ def find_secrets(text: str, formats: dict[str, FormatAutomaton]) -> list[Span]:
     for start, end in runs:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text, start, end)]
         found += [("hex", *m.span()) for m in HEX_STRING.finditer(text, start, end)]
-    if runs:
-        known = list(found)
-        for start, end in runs:
-            if not any(s < end and start < e for _, s, e in known):
-                score = max(f.score(text[start:end]) for f in formats.values())
-                if score > -math.log(64) + MARGIN:
-                    found.append(("format", start, end))
+    known = sorted((s, e) for _, s, e in found) if runs else []
+    for start, end in runs:
+        for s, e in known:
+            if s < end and start < e:
+                found += _formatted(text, start, s, formats)
+                start = max(start, e)
+        found += _formatted(text, start, end, formats)
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

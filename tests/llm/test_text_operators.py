@@ -73,6 +73,21 @@ def test_inferred_formats_accept_new_credentials_and_nothing_else():
     assert secret_scan.find_secrets(ordinary, formats) == []
 
 
+def test_long_credentials_and_such_joined_to_other_text():
+    formats = credential_formats.infer_formats(credential_formats.example_credentials())
+    draw = random.Random(8)
+    letters = credential_formats.ALNUM
+    # drawn at random for the test; none is a real credential
+    stripe = "sk_live_" + "".join(draw.choices(letters, k=99))
+    slack = "xoxb-" + "-".join("".join(draw.choices("0123456789", k=13)) for _ in range(2)) + "-" + "".join(draw.choices(letters, k=24))
+    github = "ghp_" + "".join(draw.choices(letters, k=36))
+    for key in (stripe, slack, github, stripe + "xyz" * 20):
+        assert secret_scan.find_secrets(f"use {key} here", formats) == [("format", 4, 4 + len(key))]
+        assert secret_scan.find_secrets(f"use old_name-{key} here", formats) == [("format", 13, 13 + len(key))]
+    assert secret_scan.find_secrets(f"{github}_backup", formats) == [("format", 0, 40)]
+    assert secret_scan.find_secrets("number 20240101123456789012 in-a-long-row-of-joined-words", formats) == []
+
+
 def test_redaction_replaces_overlapping_spans_once():
     assert secret_scan.redact("ab secret cd", [("assign", 3, 9), ("hex", 5, 9)]) == "ab [secret] cd"
 
