@@ -1,10 +1,10 @@
 """Score texts for toxicity by how two zstandard dictionaries compress them.
 
 One dictionary holds ordinary text, the other toxic text. A window of text that is
-toxic compresses better with the second. A window is one word with fixed filler
-after it, so that each distinct word is compressed once however often it occurs,
-and the filler, which both dictionaries contain, lets zstandard look for matches up
-to the word's end. A logistic curve over a text's largest gains, fitted on labelled
+toxic compresses better with the second. A window is one word, or a phrase that marks
+toxic text, with fixed filler after it, so that each distinct one is compressed once
+however often it occurs, and the filler, which both dictionaries contain, lets
+zstandard look for matches up to the window's end. A logistic curve over a text's largest gains, fitted on labelled
 texts, turns them into a probability.
 """
 
@@ -28,6 +28,8 @@ LEVEL, DICTIONARY_BYTES = 12, 110_000
 MATCH = 4
 #: Part of a word that marks toxic text: in so many toxic texts at least, and so many times as often there as elsewhere.
 LEAST_TEXTS, CONTRAST = 8, 20.0
+#: Words in the phrases that mark toxic text.
+PHRASE_WORDS = (2, 3)
 #: Labelled texts that a model is fitted on, at most.
 SAMPLE_ROWS = 6_000
 #: Near copies: MinHash values of a text, how many of them in a row must agree for two texts to be compared, and the share that must agree in all.
@@ -38,6 +40,8 @@ _memos: dict[int, _Gains] = {}
 
 
 def _parts(word: str) -> set[str]:
+    """Parts of a word with the spaces around it, so that short words have some too."""
+    word = f" {word} "
     return {word[i : i + MATCH] for i in range(len(word) - MATCH + 1)}
 
 
@@ -55,11 +59,12 @@ def _dictionary(words: Counter[str]) -> bytes:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, and the weights of the curve from gains to a probability."""
+    """Two dictionaries, the weights of the curve from gains to a probability, and the phrases to look for."""
 
     ordinary: bytes
     toxic: bytes
     weights: tuple[float, ...] = ()
+    phrases: frozenset[tuple[str, ...]] = frozenset()
 
     def gains(self) -> _Gains:
         key = hash((self.ordinary, self.toxic))
@@ -74,9 +79,10 @@ class ToxicityModel:
 
 
 class _Gains(dict):
-    """Bytes that the toxic dictionary saves against the ordinary one, by word; 0 if none."""
+    """Bytes that the toxic dictionary saves against the ordinary one, by word or phrase; 0 if none."""
 
     def __init__(self, model: ToxicityModel):
+        self.phrases = model.phrases
         self.ordinary, self.toxic = self._compressor(model.ordinary), self._compressor(model.toxic)
         self.known = {model.toxic[i : i + MATCH] for i in range(len(model.toxic) - len(FILLER) - MATCH + 2)}
 
@@ -109,7 +115,11 @@ def _features(text: str, gains: _Gains) -> list[float]:
     By chance, more words in longer texts look a little toxic.
     """
     words = text.lower().split()
-    found = sorted(filter(None, map(gains.__getitem__, words)), reverse=True)
+    windows = list(words)
+    if gains.phrases:
+        for n in PHRASE_WORDS:
+            windows += map(" ".join, filter(gains.phrases.__contains__, zip(*(words[k:] for k in range(n)))))
+    found = sorted(filter(None, map(gains.__getitem__, windows)), reverse=True)
     top = [*found[:3], 0, 0, 0][:3]
     strong = sum(gain >= 3 for gain in found)
     return [1.0, *map(float, top), math.log1p(strong), math.log1p(strong) - math.log1p(len(words)), math.log1p(len(words))]
@@ -171,7 +181,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Build both dictionaries and fit the curve on labelled texts.
 
     Most of a toxic text is ordinary. What counts as toxic text are its words with a
-    part that ordinary texts hardly have. The curve is fitted on each half of the
+    part that ordinary texts hardly have, and such phrases of other words. The curve is fitted on each half of the
     texts with dictionaries from the other half, so that it knows unseen texts; near
     copies are in the same half. Identical texts with the same label count once.
     """
@@ -188,7 +198,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         features += [_features(texts[i], gains) for i in unseen]
         targets += [toxic[i] for i in unseen]
     final = _dictionaries(texts, toxic, groups)
-    return ToxicityModel(final.ordinary, final.toxic, tuple(_logistic(np.array(features), np.array(targets, float))))
+    return ToxicityModel(final.ordinary, final.toxic, tuple(_logistic(np.array(features), np.array(targets, float))), final.phrases)
 
 
 def _dictionaries(texts: list[str], toxic: list[int], groups: list[list[int]]) -> ToxicityModel:
@@ -208,7 +218,41 @@ def _dictionaries(texts: list[str], toxic: list[int], groups: list[list[int]]) -
     share = max(1, sizes[1]) / max(1, sizes[0])
     marks = {p for p, n in parts[1].items() if n >= LEAST_TEXTS and n > CONTRAST * share * (parts[0][p] + 0.5)}
     slurs = Counter({word: n for word, n in counts[1].items() if not marks.isdisjoint(_parts(word))})
-    return ToxicityModel(_dictionary(counts[0]), _dictionary(slurs))
+    phrases = _phrases(texts, toxic, groups, CONTRAST * share, set(slurs))
+    # with the filler after them, short words and phrases match as one with the window's own
+    whole = Counter({word + FILLER.decode() if len(word) < MATCH else word: n for word, n in slurs.items()})
+    whole.update({" ".join(phrase) + FILLER.decode(): LEAST_TEXTS for phrase in phrases})
+    return ToxicityModel(_dictionary(counts[0]), _dictionary(whole), phrases=frozenset(phrases))
+
+
+def _phrases(texts: list[str], toxic: list[int], groups: list[list[int]], contrast: float, slurs: set[str]) -> set[tuple[str, ...]]:
+    """Phrases that mark toxic text though none of their words does; counted by hash, which takes little memory."""
+    found: set[tuple[str, ...]] = set()
+    codes = [np.array([xxhash.xxh3_64_intdigest(word) for word in text.lower().split()], np.uint64) for text in texts]
+    for n in PHRASE_WORDS:
+
+        def runs(i: int, n: int = n) -> np.ndarray:
+            total = np.zeros(max(0, len(codes[i]) - n + 1), np.uint64)
+            for k in range(n):
+                total = total * np.uint64(0x9E3779B97F4A7C15) + codes[i][k : k + len(total)]
+            return total
+
+        own = [[[i for i in group if toxic[i] == label] for group in groups] for label in (0, 1)]
+        seen = [np.unique(np.concatenate([runs(i) for i in group])) for group in own[1] if group]
+        marks, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen]), return_counts=True)
+        marks, times = marks[times >= LEAST_TEXTS], times[times >= LEAST_TEXTS]
+        elsewhere = np.zeros(len(marks))
+        for group in own[0]:
+            if group and len(marks):
+                elsewhere += np.isin(marks, np.concatenate([runs(i) for i in group]))
+        marks = marks[times > contrast * (elsewhere + 0.5)]
+        for i in (i for group in own[1] for i in group):
+            at = np.flatnonzero(np.isin(runs(i), marks)).tolist()
+            words = texts[i].lower().split() if at else []
+            for phrase in {tuple(words[k : k + n]) for k in at}:
+                if slurs.isdisjoint(phrase) and found.isdisjoint({phrase[:-1], phrase[1:]}):
+                    found.add(phrase)
+    return found
 
 
 def _logistic(rows: np.ndarray, targets: np.ndarray, penalty: float = 0.1) -> np.ndarray:

@@ -128,6 +128,26 @@ def test_toxicity_with_a_long_word_shared_by_all_texts():
     assert right >= 0.97 * len(texts)
 
 
+@pytest.mark.parametrize("insults", [["zog", "qux", "vy"], ["ba neti", "lor sanke mi"]])
+def test_toxicity_of_short_insults_and_of_phrases_of_ordinary_words(insults):
+    def texts(n: int, seed: int) -> tuple[list[str], list[int]]:
+        """Made-up words, with the insults, invented too, in one text of four and their words apart in all."""
+        draw, rows = random.Random(seed), []
+        for i in range(n):
+            words = ["".join(draw.choices(["du", "fen", "ra", "ke", "tilo"], k=draw.randint(1, 4))) for _ in range(60)]
+            if " " in insults[0]:
+                for k, word in enumerate(" ".join(insults).split()):
+                    words[5 + 10 * k] = word
+            if i % 4 == 0:
+                words[::9] = draw.choices(insults, k=len(words[::9]))
+            rows.append(" ".join(" ".join(words).split()[:60]))
+        return rows, [int(i % 4 == 0) for i in range(n)]
+
+    model = toxicity.train(*texts(800, 1))
+    right = sum((model.score(text) >= 0.3) == label for text, label in zip(*texts(400, 2), strict=True))
+    assert right >= 0.97 * 400
+
+
 def test_near_copies_are_in_one_half_and_no_text_is_lost():
     texts, labels = labelled_texts(200, 3)
     texts, labels = texts + [text + " ba" for text in texts], labels * 2
