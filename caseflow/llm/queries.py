@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import bpe, exact_dedup, license_scan, packing, secret_scan, simhash, toxicity, url_filter
+from caseflow.llm import bpe, exact_dedup, license_scan, packing, secret_scan, simhash, source_divergence, toxicity, url_filter, vector_search
 from caseflow.llm.tables import read
 
 #: Share of documents, by hashed id, whose labels the toxicity model never sees.
@@ -85,3 +85,13 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page's URL, and the rule that decided."""
     judged = read(spark, folder, "pages").select("page_id", url_filter.judge("url", SITE_RULES).alias("found"))
     return judged.select("page_id", "found.*")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 other vectors with the highest inner product."""
+    return vector_search.top_k(read(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20, scale=64)
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's most typical words."""
+    return source_divergence.source_divergence(read(spark, folder, "documents"), least_documents=10, top=10)
