@@ -9,11 +9,10 @@ the exact median here is found in two passes instead:
    most ``n / accuracy``). This table has one row per group and is broadcast;
    callers group by calendar months, statuses, services or fixed milestone
    and segment sets, so it stays a few hundred rows whatever the data volume;
-2. one pass counts, per group, the values strictly below the lower bound and
-   keeps only the values between the bounds (about ``6 n / accuracy`` per
-   group), collapsed to one row per distinct value with its count; running
-   sums of those counts give each value's rank range, which picks the middle
-   one or two.
+2. one pass keeps only the values between the bounds (about ``6 n / accuracy`` per
+   group), collapsed to one row per distinct value with its count, and one row
+   with the count of all values below them; running sums of those counts give
+   each value's rank range, which picks the middle one or two.
 """
 
 from __future__ import annotations
@@ -58,16 +57,15 @@ def _median_parts(df: DataFrame, value_col: str, keys: list[str], accuracy: int)
         F.ceil((F.col("n") + 1) / 2).cast("bigint").alias("_k2"),
     )
     tagged = vals.join(bounds, keys, "inner")
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-    # Equal values collapse to one row with a count before the shuffle, so
-    # heavy ties around the middle cost one row each.
+    # Equal values collapse to one row with a count before the shuffle, so heavy ties
+    # around the middle cost one row each. All values below the bounds share the null.
     cands = (
-        tagged.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        .groupBy(*keys, "n", "mean", "_k1", "_k2", "_x")
+        tagged.where(F.col("_x") <= F.col("_hi"))
+        .groupBy(*keys, "n", "mean", "_k1", "_k2", F.when(F.col("_x") >= F.col("_lo"), F.col("_x")).alias("_x"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    running = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = cands.join(below, keys, "inner").withColumn("_upto", F.sum("_c").over(running) + F.col("_below"))
+    running = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_x")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = cands.withColumn("_upto", F.sum("_c").over(running))
     ranked = ranked.withColumn("_from", F.col("_upto") - F.col("_c") + F.lit(1))
     picked = ranked.where(_rank_within("_k1") | _rank_within("_k2"))
     return picked.groupBy(*keys, "n", "mean").agg(F.avg("_x").alias("median"))

@@ -97,3 +97,21 @@ def latest_before(
 ) -> DataFrame:
     """Apply the cutoff, then keep the newest version per key."""
     return latest_version(snapshot_at_cutoff(df, cutoff, version_col), keys, version_col)
+
+
+def owners_concerned(log: DataFrame, arrived: DataFrame, key: str, owner: str) -> DataFrame:
+    """The owners that newly arrived versions concern.
+
+    A new version can move its key to another owner, so every owner that the key ever
+    had is concerned.
+    """
+    return log.join(arrived.select(key).distinct(), key, "left_semi").select(owner).distinct()
+
+
+def versions_behind(log: DataFrame, owners: DataFrame, key: str, owner: str) -> DataFrame:
+    """All versions of every key that ever belonged to one of the owners.
+
+    Semi joins, so only these rows are shuffled further.
+    """
+    keys = log.join(owners, owner, "left_semi").select(key).distinct()
+    return log.join(keys, key, "left_semi")

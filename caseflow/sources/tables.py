@@ -18,6 +18,11 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """Total size of the files at a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

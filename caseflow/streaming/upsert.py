@@ -1,40 +1,25 @@
 """Continuous upsert of the event change log into a current-version table.
 
-The log is read as a stream of appended files. Every micro-batch is reduced to
-the newest version of each event it contains and appended, by
-``foreachBatch``, to its own folder ``batch_id=<n>`` of the table. A batch
-that is replayed after a crash (same id, same input files, as recorded in the
-checkpoint) appends the same rows again, which readers fold away, so nothing
-ever has to be deleted. Progress is tracked in the query's checkpoint folder,
-and a restarted query continues with the files it has not yet seen.
-
-Readers merge on read: ``current_versions`` keeps, per event, the version
-with the greatest ingest time over all batch folders. "Newest wins" is
-commutative and idempotent, so the result does not depend on the order in
-which versions arrived; an older version arriving later never replaces a
-newer one.
-
-``compact`` keeps reads short as batches pile up: it folds every batch the
-query has committed into one snapshot of newest versions under
-``_compacted/``, then records the snapshot in the ``_compactions`` log. Readers
-take the newest logged snapshot plus the batch folders after it. Because
-"newest wins" is associative, the snapshot plus later batches gives the same
-versions as all batches together. Compaction deletes nothing; superseded
-batch folders and snapshots stay until an operator removes them.
+The log is read as a stream of appended files. A streaming aggregation keeps the newest
+version of each event in Spark's own state, so a version that arrives late never replaces
+a newer one, and every micro-batch appends the events it changed to the table. Readers
+take the newest version per event. A restarted query goes on from its checkpoint; a
+micro-batch that is repeated after a crash appends the same versions again, which
+changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caseflow.session import scratch_path
 from caseflow.sources.changelog import latest_version
 from caseflow.sources.schemas import CASE_EVENTS
-from caseflow.sources.tables import is_folder
+from caseflow.sources.tables import exists, is_folder
 
 STREAM_COLUMNS: tuple[str, ...] = (
     "event_id",
@@ -55,9 +40,10 @@ def read_change_stream(
     source: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-):
-    """The event log folder as a stream of appended parquet files."""
-    reader = spark.readStream.schema(CASE_EVENTS)
+    schema: StructType = CASE_EVENTS,
+) -> DataFrame:
+    """A change-log folder as a stream of appended parquet files."""
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -65,13 +51,12 @@ def read_change_stream(
     return reader.parquet(source)
 
 
-def _batch_writer(table_path: str, key: str, version_col: str):
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_version(batch, [key], version_col)
-        target = os.path.join(table_path, f"batch_id={batch_id}")
-        newest.write.mode("append").parquet(target)
-
-    return merge_batch
+def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """A table of a folder as a stream, whether it is a folder of files or a single file."""
+    source = os.path.join(folder, f"{name}.parquet")
+    if is_folder(spark, source):
+        return read_change_stream(spark, source, schema=schema)
+    return read_change_stream(spark, folder, file_glob=f"{name}.parquet", schema=schema)
 
 
 def start_upsert(
@@ -88,9 +73,12 @@ def start_upsert(
     ``available_now`` processes everything present and stops (a scheduled
     run); otherwise the query keeps running with ``processing_time`` triggers.
     """
-    writer = stream.writeStream.foreachBatch(_batch_writer(table_path, key, version_col)).option(
-        "checkpointLocation", checkpoint_path
-    )
+    newest = stream.groupBy(key).agg(F.max_by(F.struct(*stream.columns), version_col).alias("row")).select("row.*")
+
+    def append(changed: DataFrame, _: int) -> None:
+        changed.write.mode("append").parquet(table_path)
+
+    writer = newest.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -98,113 +86,21 @@ def start_upsert(
     return writer.start()
 
 
-COMPACTED_DIR = "_compacted"
-COMPACTION_LOG = "_compactions"
-
-
-def _written_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """Every row appended by the stream, with its ``batch_id`` partition column."""
-    return spark.read.schema(CASE_EVENTS).parquet(table_path)
-
-
-def latest_compaction(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
-    """(last batch folded in, snapshot folder) of the newest logged compaction."""
-    log_path = os.path.join(table_path, COMPACTION_LOG)
-    try:
-        log = spark.read.schema("upto bigint, path string").parquet(log_path)
-        row = log.orderBy(F.col("upto").desc()).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return (row.upto, row.path) if row else None
-
-
-def current_versions(
-    spark: SparkSession,
-    table_path: str,
-    key: str = "event_id",
-    version_col: str = "ingested_at",
-) -> DataFrame:
-    """The newest version of each key over every batch written so far.
-
-    Reads the newest compacted snapshot, if any, and only the batch folders
-    after it (a partition filter on ``batch_id``).
-    """
-    written = _written_batches(spark, table_path)
-    done = latest_compaction(spark, table_path)
-    if done is None:
-        return latest_version(written.drop("batch_id"), [key], version_col)
-    upto, snapshot = done
-    later = written.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
-    base = spark.read.schema(CASE_EVENTS).parquet(snapshot)
-    return latest_version(base.unionByName(later), [key], version_col)
-
-
-def committed_batches(spark: SparkSession, checkpoint_path: str) -> int | None:
-    """The highest batch id the streaming query has committed, from its commit log."""
-    commits = os.path.join(checkpoint_path, "commits")
-    try:
-        names = spark.read.text(commits).select(F.input_file_name().alias("f")).distinct()
-        ids = names.select(F.regexp_extract("f", r"/([0-9]+)$", 1).try_cast("bigint").alias("n"))
-        top = ids.agg(F.max("n")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return None if top is None else int(top)
-
-
-def compact(
-    spark: SparkSession,
-    table_path: str,
-    checkpoint_path: str,
-    key: str = "event_id",
-    version_col: str = "ingested_at",
-) -> int | None:
-    """Fold every committed batch into a new snapshot; returns the last batch folded in.
-
-    Only batches in the query's commit log are folded, so a batch that is
-    still being written is left to the next compaction. The snapshot goes to
-    a folder of its own, and the log entry is appended only after the
-    snapshot has been written, so a failed compaction is never read.
-    """
-    upto = committed_batches(spark, checkpoint_path)
-    if upto is None:
-        return None
-    done = latest_compaction(spark, table_path)
-    if done is not None and done[0] >= upto:
-        return done[0]
-    written = _written_batches(spark, table_path)
-    if done is None:
-        rows = written.where(F.col("batch_id") <= F.lit(upto)).drop("batch_id")
-    else:
-        new = written.where((F.col("batch_id") > F.lit(done[0])) & (F.col("batch_id") <= F.lit(upto)))
-        rows = spark.read.schema(CASE_EVENTS).parquet(done[1]).unionByName(new.drop("batch_id"))
-    snapshot = os.path.join(table_path, COMPACTED_DIR, f"upto={upto}-{uuid.uuid4().hex}")
-    latest_version(rows, [key], version_col).write.parquet(snapshot)
-    entry = spark.createDataFrame([(upto, snapshot)], "upto bigint, path string")
-    entry.coalesce(1).write.mode("append").parquet(os.path.join(table_path, COMPACTION_LOG))
-    return upto
+def current_versions(spark: SparkSession, table_path: str, key: str = "event_id", version_col: str = "ingested_at") -> DataFrame:
+    """The newest version of each key; no rows before the stream has written any."""
+    if not exists(spark, table_path):
+        return spark.createDataFrame([], CASE_EVENTS)
+    return latest_version(spark.read.schema(CASE_EVENTS).parquet(table_path), [key], version_col)
 
 
 def case_events_stream_latest(spark: SparkSession, path: str) -> DataFrame:
     """Stream the event log of a table folder into a fresh current-version table.
 
     The table and the query checkpoint go to a new folder under the
-    session's checkpoint folder. Once the stream has caught up, its batches
-    are compacted, so the result is read from one snapshot.
+    session's checkpoint folder.
     """
     base = scratch_path(spark, "case_events_current")
     table_path = os.path.join(base, "table")
-    checkpoint = os.path.join(base, "checkpoint")
-    source = os.path.join(path, "case_events.parquet")
-    if is_folder(spark, source):
-        stream = read_change_stream(spark, source)
-    else:  # a stream reads folders, so a single file is picked from the one it is in
-        stream = read_change_stream(spark, path, file_glob="case_events.parquet")
-    query = start_upsert(stream, table_path, checkpoint)
-    query.awaitTermination()
-    if compact(spark, table_path, checkpoint) is None:
-        return spark.createDataFrame([], CASE_EVENTS).select(*STREAM_COLUMNS)
+    stream = stream_table(spark, path, "case_events", CASE_EVENTS)
+    start_upsert(stream, table_path, os.path.join(base, "checkpoint")).awaitTermination()
     return current_versions(spark, table_path).select(*STREAM_COLUMNS)

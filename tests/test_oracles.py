@@ -11,11 +11,12 @@ import os
 import pytest
 from oracle import compare
 
-from caseflow.plans import cases, cases_sql, collaboration, collaboration_sql, delivery, delivery_sql, reports
+from caseflow.plans import cases, cases_sql, collaboration, collaboration_sql, delivery, delivery_sql, journeys, journeys_sql, reports
+from caseflow.streaming import idle_alerts
 
-ORACLES = {**cases_sql.ORACLES, **collaboration_sql.ORACLES, **delivery_sql.ORACLES}
+ORACLES = {**cases_sql.ORACLES, **collaboration_sql.ORACLES, **delivery_sql.ORACLES, **journeys_sql.ORACLES}
 VERSION_ORDERS = {**cases_sql.VERSION_ORDER, **collaboration_sql.VERSION_ORDER}
-MODULES = (cases, collaboration, delivery, reports)
+MODULES = (cases, collaboration, delivery, idle_alerts, journeys, reports)
 
 
 def job(name: str):

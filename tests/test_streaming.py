@@ -1,5 +1,5 @@
-"""The streaming upsert keeps the newest version per event, whatever the arrival order,
-and resumes after a stop without loss or duplicates."""
+"""Streamed tables and alerts do not depend on the order in which rows arrive, and go on
+after a stop without loss or duplicates."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from caseflow.sources.changelog import latest_version
 from caseflow.sources.schemas import CASE_EVENTS
-from caseflow.streaming import upsert
+from caseflow.sources.tables import Tables
+from caseflow.streaming import idle_alerts, upsert
 
 
 def test_upsert_resumes_and_keeps_newest(spark, data_dir):
@@ -49,37 +50,34 @@ def test_upsert_resumes_and_keeps_newest(spark, data_dir):
     assert current.select(*cols).subtract(newest.select(*cols)).count() == 0
 
 
-def test_compaction_keeps_the_same_versions(spark, data_dir):
-    log = spark.read.schema(CASE_EVENTS).parquet(os.path.join(data_dir, "odd", "case_events.parquet"))
-    work = tempfile.mkdtemp(prefix="caseflow-compact-")
-    incoming = os.path.join(work, "incoming")
-    table = os.path.join(work, "table")
-    checkpoint = os.path.join(work, "checkpoint")
-    parts = log.randomSplit([1.0, 1.0, 1.0], seed=3)
-    cols = list(upsert.STREAM_COLUMNS)
-    expected = latest_version(log, ["event_id"])
+def arrive(incoming: str, name: str, part, number: int) -> None:
+    part.coalesce(1).write.parquet(os.path.join(incoming, f"{name}.parquet", f"part={number}"))
 
-    assert upsert.compact(spark, table, checkpoint) is None
-    parts[0].repartition(2).write.parquet(os.path.join(incoming, "part0"))
-    upsert.start_upsert(upsert.read_change_stream(spark, os.path.join(incoming, "*"), max_files_per_trigger=1),
-                        table, checkpoint).awaitTermination()
-    first = upsert.compact(spark, table, checkpoint)
-    assert first is not None and upsert.latest_compaction(spark, table)[0] == first
-    # a second compaction with no new batches changes nothing
-    assert upsert.compact(spark, table, checkpoint) == first
 
-    for i, part in enumerate(parts[1:], start=1):
-        part.repartition(2).write.parquet(os.path.join(incoming, f"part{i}"))
-        upsert.start_upsert(upsert.read_change_stream(spark, os.path.join(incoming, "*"), max_files_per_trigger=1),
-                            table, checkpoint).awaitTermination()
-        if i == 1:
-            assert upsert.compact(spark, table, checkpoint) > first
-    # snapshot plus later batches: one row per event, each a newest version
-    current = upsert.current_versions(spark, table)
-    assert current.count() == expected.count() == current.select("event_id").distinct().count()
-    newest = log.withColumn("_max", F.max("ingested_at").over(Window.partitionBy("event_id"))).where(
-        F.col("ingested_at") == F.col("_max")
-    )
-    assert current.select(*cols).subtract(newest.select(*cols)).count() == 0
-    # the batch folders are all still there
-    assert sorted(d for d in os.listdir(table) if d.startswith("batch_id="))
+def test_alerts_do_not_depend_on_arrival_and_are_sent_once(spark, data_dir):
+    whole = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="caseflow-alerts-")
+    incoming, base = os.path.join(work, "incoming"), os.path.join(work, "state")
+    expected = sorted(map(tuple, idle_alerts.idle_case_alerts(spark, whole).collect()))
+    logs = {name: spark.read.parquet(os.path.join(whole, f"{name}.parquet")) for name in ("case_events", "deliveries")}
+    parts = {name: log.randomSplit([1.0, 1.0], seed=5) for name, log in logs.items()}
+    places = {name: os.path.join(whole, f"{name}.parquet") for name in ("municipalities", "counties", "region_overrides")}
+    t = Tables(spark, incoming, locations=places)
+    as_of = "2026-04-01 00:00:00"
+    notices = []
+    for number in range(2):  # each run is a restart on the same checkpoint
+        for name, halves in parts.items():
+            arrive(incoming, name, halves[number], number)
+        idle_alerts.start_watching(t, base, cutoff=as_of).awaitTermination()
+        notices += idle_alerts.send_notices(spark, base, as_of).collect()
+    assert sorted(map(tuple, idle_alerts.alerts(spark, base, as_of).collect())) == expected
+    assert idle_alerts.send_notices(spark, base, as_of).count() == 0
+    # what was sent and not withdrawn is what holds now
+    standing = {}
+    for n in notices:
+        standing[tuple(n)[:4]] = standing.get(tuple(n)[:4], 0) + n.sent
+    assert any(n.sent == -1 for n in notices)
+    assert {k for k, sent in standing.items() if sent} == {row[:4] for row in expected} and set(standing.values()) <= {0, 1}
+    # later, cases without new rows are due as well
+    later = idle_alerts.send_notices(spark, base, "2026-06-01 00:00:00")
+    assert later.where("sent = 1").count() > 0
