@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: White space around a space: there, cutting before every space would split a run that is one pre-token.
 _SPACE_RUN = regex.compile(r"\s (?:\s|$)")
 MEMO_ENTRIES = 400_000
+#: Longer words are rare, or whole texts without spaces, and are not remembered.
+MEMO_CHARS = 48
 
 _memos: dict[str, dict[str, bytes]] = {}
 
@@ -148,6 +150,8 @@ class _Worker(dict):
             else:
                 # a space and letters are one pre-token
                 ids = self.encoder._encode_words([word] if word[1:].isalpha() and word[0] == " " else self.split(word))
+        if len(word) > MEMO_CHARS:
+            return ids
         if len(self) >= MEMO_ENTRIES:
             self.older = dict(self)
             self.clear()

@@ -82,16 +82,25 @@ def license_notices(
     paragraphs = docs.select(F.col(id), F.col(text).alias("text")).where(marked).select(
         id, F.posexplode(F.split("text", r"\n(?:[^\p{L}\p{N}\n]*\n)+")).alias("paragraph_no", "paragraph")
     )
-    # the least share of a template's bigrams that a text alike enough has
+    # texts alike enough share at least this part of the larger one's bigrams
     share = likeness / (2 - likeness)
-    own = paragraphs.withColumn("own", _bigrams(_words(F.col("paragraph"))))
-    pairs = own.join(F.broadcast(known), F.size(F.array_intersect("own", "known")) >= share * F.size("known") - 1e-9)
+
+    def parts(pattern: str) -> Column:
+        return F.transform(F.split("paragraph", pattern), lambda part: _bigrams(_words(part)))
+
+    # every part is normalised once, before it meets the templates
+    own = paragraphs.select(id, "paragraph_no", _bigrams(_words(F.col("paragraph"))).alias("own"), parts(r"\n").alias("lines"), parts(r"(?<=[.!?])\s+").alias("sentences"))
+    own = own.where(F.size("own") > 0)
+    large_enough = F.size("own") >= share * F.size("known") - 1e-9
+    pairs = own.join(F.broadcast(known), large_enough & (F.size(F.array_intersect("own", "known")) >= share * F.size("known") - 1e-9))
 
     def alike(bigrams: Column) -> Column:
         return 2 * F.size(F.array_intersect(bigrams, F.col("known"))) / (F.size(bigrams) + F.size("known"))
 
-    def whole(pattern: str) -> Column:
-        return F.filter(F.transform(F.split("paragraph", pattern), lambda part: alike(_bigrams(_words(part)))), lambda found: found >= likeness)
+    def whole(found: Column) -> Column:
+        """Likeness of the parts that are alike; those too short or too long for it are not compared."""
+        sized = F.filter(found, lambda part: F.size(part).between(share * F.size("known") - 1e-9, F.size("known") / share + 1e-9))
+        return F.filter(F.transform(sized, alike), lambda likeness_of: likeness_of >= likeness)
 
     # the likest stretch starts with a bigram of the template, or ends where the paragraph does
     last = F.size("own") - F.size("known") + 1
@@ -103,13 +112,15 @@ def license_notices(
         lambda seen, s: F.when(s["at"] >= seen["free"], F.struct((s["at"] + F.size("known")).alias("free"), (seen["n"] + 1).alias("n"))).otherwise(seen),
     )["n"]
     found = pairs.select(
-        id, "license", F.filter(F.array(alike(F.col("own"))), lambda found: found >= likeness).alias("paragraphs"), whole(r"\n").alias("lines"),
-        whole(r"(?<=[.!?])\s+").alias("sentences"), stretches.alias("stretches"), "known", "paragraph_no",
+        id, "license", whole(F.array("own")).alias("paragraphs"), whole(F.col("lines")).alias("lines"), whole(F.col("sentences")).alias("sentences"),
+        stretches.alias("stretches"), "known", "paragraph_no",
     )
-    found = found.select(
-        id, "license", "paragraph_no", F.array_max(F.concat("paragraphs", "lines", "sentences", F.col("stretches.likeness"))).alias("likeness"),
+    best = F.struct(
+        F.array_max(F.concat("paragraphs", "lines", "sentences", F.col("stretches.likeness"))).alias("likeness"),
         F.greatest(F.size("paragraphs"), F.size("lines"), F.size("sentences"), apart).alias("notices"),
-    ).where("notices > 0")
+    )
+    # a generator, since a filter on these columns would compute them twice
+    found = found.select(id, "license", "paragraph_no", F.inline(F.filter(F.array(best), lambda b: b["notices"] > 0)))
     # templates of one licence can find the same notice
     found = found.groupBy(id, "license", "paragraph_no").agg(F.max("likeness").alias("likeness"), F.max("notices").alias("notices"))
     return found.groupBy(id, "license").agg(F.max("likeness").alias("likeness"), F.sum("notices").alias("notices"))

@@ -15,7 +15,7 @@ from array import array
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ LONGEST_STRETCH = 128
 #: Tokens gathered before their cuts are chosen.
 BLOCK_TOKENS = 1 << 20
 MEMO_ENTRIES = 400_000
+#: Longer words are rare, or whole texts without spaces, and are not remembered.
+MEMO_CHARS = 48
 #: Characters that Python takes for white space and the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -42,9 +44,17 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 #: How byte-level vocabularies write bytes that are no printable Latin-1 character: from U+0100 on, in order.
 _BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
+#: Shows how a vocabulary treats case, accents, punctuation and white space.
+SAMPLE = "Some Words,  déjà vu.\n\tÀ propos: x-y's 12.5% Straße, end."
+
 _memos: dict[str, WordIds] = {}
 
 
+def _stays_a_letter(char: str) -> bool:
+    """Whether normalising and lower-casing leave a letter last, which punctuation is then split from."""
+    return char.isalpha() and normalize("NFC", char).lower()[-1].isalpha()
+
+
 class WordIds(dict):
     """Ids of recent words, as little-endian unsigned 32-bit integers.
 
@@ -59,12 +69,15 @@ class WordIds(dict):
         self.sentence_end = np.zeros(size, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.sentence_end[i] = token.removesuffix("</w>").endswith((".", "!", "?"))
+        #: Whether this vocabulary lower-cases and splits texts as the shortcuts below assume.
+        self.by_words = True
+        self.by_words = self.of(SAMPLE).tobytes() == self.encode(SAMPLE)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+        if len(word) > 1 and word[-1] in ".," and _stays_a_letter(word[-2]):
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
@@ -74,13 +87,15 @@ class WordIds(dict):
             ids = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
         else:
             ids = self.encode(word)
+        if len(word) > MEMO_CHARS:
+            return ids
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         self[word] = ids
         return ids
 
     def of(self, text: str) -> np.ndarray:
-        if _SEPARATORS.search(text):
+        if not self.by_words or _SEPARATORS.search(text):
             return np.frombuffer(self.encode(text), "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
 
@@ -120,7 +135,7 @@ def choose_cuts(places: list[int], costs: list[int], limit: int = SEQUENCE_TOKEN
     # earlier places at a distance that needs no padding
     known = np.array([0, *places])
     unpadded: dict[int, list[int]] = {}
-    for length in (limit >> k for k in range(1, 5)):
+    for length in (1 << k for k in range((limit - 1).bit_length())):
         found = np.searchsorted(known, known - length)
         for j in np.flatnonzero(known[found] == known - length).tolist():
             unpadded.setdefault(j, []).append(int(found[j]))

@@ -35,6 +35,8 @@ SAMPLE_ROWS = 6_000
 #: Near copies: MinHash values of a text, how many of them in a row must agree for two texts to be compared, and the share that must agree in all.
 SIGNATURE, BAND, NEAR = 32, 4, 0.6
 MEMO_ENTRIES = 400_000
+#: Longer words are rare, or whole texts without spaces, and are not remembered.
+MEMO_CHARS = 48
 
 _memos: dict[int, _Gains] = {}
 
@@ -103,6 +105,8 @@ class _Gains(dict):
         # without a match in the toxic dictionary there is nothing to save
         if any(window[i : i + MATCH] in self.known for i in range(last + 1)):
             gain = max(0, len(self.ordinary.compress(window)) - len(self.toxic.compress(window)))
+        if len(word) > MEMO_CHARS:
+            return gain
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         self[word] = gain

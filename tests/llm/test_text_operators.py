@@ -241,3 +241,33 @@ def test_forms_of_a_soft_term_count_as_one():
     assert url_filter.is_unwanted("https://free-bets.example.com/en/5462", terms)
     assert url_filter.is_unwanted("http://cheap-pill.net/", terms) and url_filter.is_unwanted("http://slot.net/bonuses", terms)
     assert not url_filter.is_unwanted("http://bet.net/bets/betting", terms) and not url_filter.is_unwanted("http://free.net/alphabets", terms)
+
+
+def test_packing_ids_equal_the_tokenizer_for_every_letter_before_punctuation():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as lines:
+        words = packing.WordIds(lines.read())
+    assert words.by_words
+    texts = [f"ab{chr(c)}{mark}" for c in range(0x30000) if chr(c).isalpha() for mark in ".,"]
+    for text, found in zip(texts, words.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert words.of(text).tolist() == found.ids, text
+
+
+def test_packing_with_a_vocabulary_of_other_rules():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as lines:
+        words = packing.WordIds(lines.read())
+    text = "Straight From The Source, déjà vu."
+    assert words.of(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_long_words_are_not_remembered():
+    encoder = bpe.BytePairEncoder.from_file(bpe.rank_file()).worker()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as lines:
+        words = packing.WordIds(lines.read())
+    gains = toxicity.ToxicityModel(toxicity.FILLER, toxicity.FILLER).gains()
+    for n in range(20):
+        text = chr(0x4E00 + n) * 500
+        encoder.encode(text)
+        words.of(text)
+        gains[text]
+    assert max(map(len, [*encoder, *words, *gains])) <= 60
