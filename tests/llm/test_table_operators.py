@@ -114,6 +114,20 @@ def test_fixity_audit_finds_exactly_the_damage(spark):
     assert warc_fixity.audit(trees[0], trees[0]).count() == 0
 
 
+def test_fixity_audit_with_several_records_at_one_offset(spark):
+    # deliberately corrupted records, a case per file
+    cases = {
+        "lost copy": ([(0, b"x"), (0, b"x")], [(0, b"x")], {(0, "missing")}),
+        "changed neighbour": ([(0, b"x"), (0, b"y"), (9, b"z")], [(0, b"y"), (0, b"x"), (9, b"w")], {(9, "changed")}),
+        "changed and added": ([(0, b"x")], [(0, b"y"), (0, b"y")], {(0, "changed"), (0, "added")}),
+        "no offset": ([(None, b"x")], [(None, b"x")], set()),
+        "lost file": ([(7, b"")], [], {(7, "missing")}),
+        None: ([(5, b"x")], [(5, None)], {(5, "changed")}),
+    }
+    trees = [warc_fixity.merkle_tree(spark.createDataFrame([(f, *r) for f, case in cases.items() for r in case[side]], "file string, offset long, content binary")) for side in (0, 1)]
+    assert {tuple(r) for r in warc_fixity.audit(*trees).collect()} == {(f, *found) for f, case in cases.items() for found in case[2]}
+
+
 def test_judged_urls(spark):
     pages = spark.createDataFrame([(1, None), (2, "https://X.org/a"), (3, "http://spam.net/")], "page_id long, url string")
     found = pages.select("page_id", url_filter.judge("url", [url_filter.Rule.of("allow", "org/")]).alias("j")).orderBy("page_id").collect()
