@@ -103,30 +103,26 @@ def last_activity_as_of(
     """For cases active at ``as_of``: status then, last status, ownership and
     delivery times, the latest of them, and whole idle days.
 
-    Each source is aggregated per case before the joins, so the joins are
-    between per-case tables that share one partitioning.
+    All three are aggregated together, once per case. They have the same columns, so
+    that status and ownership events come from one reading of the log.
     """
     keys = list(by) + ["case_id"]
     cutoff = ts_lit(as_of)
-    st = (
-        history.where(F.col("changed_at") < cutoff)
+    rows = [
+        frame.select(*keys, F.col(id).alias("row_id"), "status", "changed_at", F.lit(source).alias("source"))
+        for frame, id, source in ((history, "event_id", "status"), (ownership, "event_id", "ownership"), (deliveries, "delivery_id", "delivery"))
+    ]
+    of_status = F.col("source") == "status"
+    last = [F.max(F.when(F.col("source") == source, F.col("changed_at"))).alias(f"last_{source}_at") for source in SOURCE_ORDER]
+    out = (
+        rows[0].unionByName(rows[1]).unionByName(rows[2]).where(F.col("changed_at") < cutoff)
         .groupBy(*keys)
-        .agg(
-            F.max_by("status", F.struct("changed_at", "event_id")).alias("status_as_of"),
-            F.max("changed_at").alias("last_status_at"),
-        )
+        .agg(F.max_by("status", F.when(of_status, F.struct("changed_at", "row_id"))).alias("status_as_of"), F.max("changed_at").alias("last_activity_at"), *last)
         .where(F.col("status_as_of").isin(*active_statuses))
     )
-    own = ownership.where(F.col("changed_at") < cutoff).groupBy(*keys).agg(
-        F.max("changed_at").alias("last_ownership_at")
-    )
-    dl = deliveries.where(F.col("changed_at") < cutoff).groupBy(*keys).agg(F.max("changed_at").alias("last_delivery_at"))
-    out = st.join(own, keys, "left").join(dl, keys, "left")
-    out = out.withColumn(
-        "last_activity_at", F.greatest("last_status_at", "last_ownership_at", "last_delivery_at")
-    ).withColumn("idle_days", floor_days_between(F.col("last_activity_at"), cutoff))
     return out.select(
-        *keys, "status_as_of", "last_status_at", "last_ownership_at", "last_delivery_at", "last_activity_at", "idle_days"
+        *keys, "status_as_of", "last_status_at", "last_ownership_at", "last_delivery_at", "last_activity_at",
+        floor_days_between(F.col("last_activity_at"), cutoff).alias("idle_days"),
     )
 
 

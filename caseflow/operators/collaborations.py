@@ -17,7 +17,7 @@ from caseflow import vocab
 from caseflow.functions.bins import right_closed_bin
 from caseflow.functions.calendar import iso_week, iso_year, week_end_monday
 from caseflow.functions.labels import strip_whitespace
-from caseflow.functions.timeutil import hours_between
+from caseflow.functions.timeutil import hours_between, ts_lit
 from caseflow.operators.filters import filter_live_rows
 from caseflow.operators.history import latest_row_per_case
 from caseflow.operators.series import one_row, period_sequence, with_values
@@ -370,3 +370,21 @@ def headline_counts(collab: DataFrame, surveys: DataFrame, plan_items: DataFrame
         .unionByName(rows(s, ["closed_assessments", "closed_evaluations"]))
         .unionByName(rows(p, ["plans", "plans_active_or_completed"]))
     )
+
+
+def leftover_collaborations(collab: DataFrame, history: DataFrame, status: str = vocab.COMPLETED) -> DataFrame:
+    """Active collaborations of cases that are completed, with the time the case was.
+
+    That is the first row of the case's last unbroken run of completed rows.
+    """
+    completes = (F.col("status") == status) & ~F.coalesce(F.col("previous_status") == status, F.lit(False))
+    cases = history.where((F.col("current_status") == status) & completes).groupBy("case_id").agg(F.max("changed_at").alias("case_completed_at"))
+    return collab.where(F.col("status") == "ACTIVE").join(cases, "case_id").select("collaboration_id", "case_id", "created_at", "case_completed_at")
+
+
+def completing_versions(collaborations: DataFrame, leftovers: DataFrame, run_at, status: str = vocab.COMPLETED) -> DataFrame:
+    """A new newest version of each leftover collaboration that completes it at ``run_at``."""
+    newest = latest_version(collaborations.join(leftovers.select("collaboration_id"), "collaboration_id", "left_semi"), ["collaboration_id"])
+    at = ts_lit(run_at)
+    ingested = F.greatest(at, F.col("ingested_at") + F.expr("INTERVAL 1 MICROSECOND"))
+    return newest.withColumns({"status": F.lit(status), "completed_at": at, "changed_at": at, "ingested_at": ingested})

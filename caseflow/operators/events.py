@@ -61,10 +61,11 @@ def drop_incomplete_events(events: DataFrame) -> DataFrame:
 def primary_industry(industries: str = "industries", field: str = "name"):
     """The ``field`` of the first element of a JSON array text; null if missing or malformed.
 
-    Within an object, text after the array is an error like any other.
+    The text must be one value: within an object further elements are an error, and
+    within an array further members are.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"all":'), F.col(industries), F.lit("}")))
-    return F.when(whole.isNotNull(), F.get_json_object(F.col(industries), f"$[0].{field}"))
+    parts = F.try_parse_json(F.concat(F.lit('{"all":'), F.col(industries), F.lit("}"))), F.try_parse_json(F.concat(F.lit("["), F.col(industries), F.lit("]")))
+    return F.when(parts[0].isNotNull() & parts[1].isNotNull(), F.get_json_object(F.col(industries), f"$[0].{field}"))
 
 
 def size_band(headcount: str = "headcount"):

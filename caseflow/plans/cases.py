@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import vocab
-from caseflow.operators import activity, dwell, flow, geography, outcomes, periods, profiles, reasons, users
+from caseflow.operators import activity, changepoints, dwell, flow, geography, handovers, organisations, outcomes, periods, profiles, reasons, users
 from caseflow.operators import deliveries as deliv
 from caseflow.operators import events as ev
 from caseflow.operators import history as hist
 from caseflow.operators.series import one_row
 from caseflow.plans import settings
 from caseflow.plans.common import enriched_events, history, split_rows, tables, timeline_split_rows
+from caseflow.session import stored
 
 
 def case_events_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -278,3 +279,24 @@ def published_figure_revisions(spark: SparkSession, path: str) -> DataFrame:
     """How late and corrected events changed each month's figures after publication."""
     t = tables(spark, path)
     return outcomes.published_figure_revisions(t.case_events, settings.AS_OF, hot_case_rows=split_rows(t))
+
+
+def stock_change_points(spark: SparkSession, path: str) -> DataFrame:
+    """When the stock of a status began to grow or shrink at another pace, per region."""
+    return changepoints.stock_change_points(status_stock_daily(spark, path))
+
+
+def organisation_history(spark: SparkSession, path: str) -> DataFrame:
+    """What was known about each organisation in each period."""
+    return organisations.organisation_history(enriched_events(tables(spark, path)))
+
+
+def owner_handover_rank(spark: SparkSession, path: str) -> DataFrame:
+    """Who ends up with the cases that change hands."""
+    t = tables(spark, path)
+    return handovers.owner_handover_rank(handovers.handovers(ev.ownership_events(enriched_events(t)), split_rows(t)))
+
+
+def user_turnover_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """New, returning and lost users per region and month, estimated from stored summaries."""
+    return users.user_turnover(stored(users.user_summaries(enriched_events(tables(spark, path))), "user_summaries"))

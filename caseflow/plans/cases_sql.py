@@ -557,6 +557,22 @@ FROM (VALUES ('ASSISTING'), ('COMPLETED')) s(status)"""
     for month, after in zip(REVISION_MONTHS, REVISION_MONTHS[1:])
 ) + ")"
 
+ORGANISATION_HISTORY = EVENTS + """, filled AS (
+  SELECT org_id, changed_at, event_id,
+         last_value(headcount IGNORE NULLS) OVER w AS headcount, last_value(sector IGNORE NULLS) OVER w AS sector,
+         last_value(primary_industry IGNORE NULLS) OVER w AS primary_industry,
+         last_value(municipality_code IGNORE NULLS) OVER w AS municipality_code
+  FROM enriched WINDOW w AS (PARTITION BY org_id ORDER BY changed_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+instants AS (
+  SELECT *, (headcount, sector, primary_industry, municipality_code) AS state FROM filled
+  QUALIFY row_number() OVER (PARTITION BY org_id, changed_at ORDER BY event_id DESC) = 1),
+starts AS (
+  SELECT * FROM instants
+  QUALIFY row_number() OVER (PARTITION BY org_id ORDER BY changed_at) = 1
+       OR state IS DISTINCT FROM lag(state) OVER (PARTITION BY org_id ORDER BY changed_at))
+SELECT org_id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY org_id ORDER BY changed_at) AS valid_to,
+       headcount, sector, primary_industry, municipality_code FROM starts"""
+
 ORACLES: dict[str, str] = {
     "case_events_latest": CASE_EVENTS_LATEST,
     "case_events_enriched": CASE_EVENTS_ENRICHED,
@@ -583,6 +599,7 @@ ORACLES: dict[str, str] = {
     "organisation_case_overlap": ORGANISATION_CASE_OVERLAP,
     "absence_change_by_outcome": ABSENCE_CHANGE_BY_OUTCOME,
     "published_figure_revisions": PUBLISHED_FIGURE_REVISIONS,
+    "organisation_history": ORGANISATION_HISTORY,
     "status_change_durations": STATUS_CHANGE_DURATIONS,
     "owner_caseload": OWNER_CASELOAD,
     "activity_timeline": ACTIVITY_TIMELINE,

@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.functions.timeutil import ts_lit
 from caseflow.operators import collaborations as co
 from caseflow.operators import geography
-from caseflow.plans.common import enriched_events, tables
+from caseflow.plans import settings
+from caseflow.plans.common import enriched_events, history, tables
+from caseflow.session import scratch_path, stored
+from caseflow.sources.schemas import COLLABORATIONS
 from caseflow.sources.tables import Tables
 
 
@@ -88,3 +92,20 @@ def headline_counts(spark: SparkSession, path: str) -> DataFrame:
 def geo_rollup(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     return geography.geo_rollup(current_collaborations(t), t.municipalities)
+
+
+def complete_leftovers(t: Tables, out: str, run_at=settings.AS_OF) -> DataFrame:
+    """Write a new collaborations log to ``out`` in which no completed case has active collaborations.
+
+    All old rows are kept as they are; each leftover gets one more version. Returns the
+    leftovers, none if the log was already completed.
+    """
+    leftovers = stored(co.leftover_collaborations(current_collaborations(t), history(t)), "leftovers")
+    versions = co.completing_versions(t.collaborations, leftovers, run_at).select(*COLLABORATIONS.names)
+    t.collaborations.select(*COLLABORATIONS.names).union(versions).write.parquet(out)
+    return leftovers.withColumn("completed_at", ts_lit(run_at))
+
+
+def complete_leftover_collaborations(spark: SparkSession, path: str) -> DataFrame:
+    """Complete collaborations left active in completed cases; the new log goes under the checkpoint folder."""
+    return complete_leftovers(tables(spark, path), scratch_path(spark, "collaborations"))

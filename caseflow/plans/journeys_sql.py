@@ -1,5 +1,5 @@
 """Expected results, as SQL in the DuckDB dialect, for the jobs in ``caseflow.plans.journeys``
-and the idle case alerts."""
+and for jobs that need the same steps."""
 
 from __future__ import annotations
 
@@ -99,11 +99,18 @@ idle AS (
 SELECT case_id, time AS last_activity_at, status, time + INTERVAL 31 DAY AS alert_at, resumed_at
 FROM idle WHERE status IN {ACTIVE}"""
 
+COMPLETE_LEFTOVER_COLLABORATIONS = with_(*COLLAB_CTES, latest_events_cte(), enriched_cte(), status_events_cte(), history_cte()) + f""", completed AS (
+  SELECT case_id, max(changed_at) AS case_completed_at FROM history
+  WHERE current_status = 'COMPLETED' AND status = 'COMPLETED' AND previous_status IS DISTINCT FROM 'COMPLETED' GROUP BY case_id)
+SELECT collaboration_id, case_id, created_at, case_completed_at, {REPORT_TS} AS completed_at
+FROM collab JOIN completed USING (case_id) WHERE status = 'ACTIVE'"""
+
 ORACLES: dict[str, str] = {
     "case_closure_curve": CASE_CLOSURE_CURVE,
     "case_outcome_forecast": CASE_OUTCOME_FORECAST,
     "common_case_paths": COMMON_CASE_PATHS,
     "delivery_case_status": DELIVERY_CASE_STATUS,
     "case_overview": CASE_OVERVIEW,
+    "complete_leftover_collaborations": COMPLETE_LEFTOVER_COLLABORATIONS,
     "idle_case_alerts": IDLE_CASE_ALERTS,
 }

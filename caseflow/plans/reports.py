@@ -29,7 +29,7 @@ from caseflow.operators import flow, profiles, reasons
 from caseflow.operators import history as hist
 from caseflow.plans import settings
 from caseflow.plans.common import enriched_events, split_rows, tables
-from caseflow.session import checkpoint_root, scratch_path
+from caseflow.session import scratch_path, stored
 from caseflow.sources.tables import Tables
 
 SCOPE = ["scope"]
@@ -77,20 +77,28 @@ def report_rows(parts: Sequence[DataFrame]) -> DataFrame:
     return out.select(*REPORT_COLUMNS)
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    """Materialise a shared input in the checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+#: Columns of the events that the case-flow report needs.
+CASE_FLOW_INPUT = (
+    "scope", "event_id", "case_id", "status", "event_kind", "changed_at", "created_at", "closed_at", "region",
+    "rejection_reasons", "headcount", "size_band", "absence_pct", "sector", "primary_industry",
+)
 
 
 def scoped_history(t: Tables, cutoff=settings.INGEST_CUTOFF) -> DataFrame:
-    status = ev.status_events(ev.fan_out_scopes(enriched_events(t, cutoff)))
-    return hist.status_history(status, by=SCOPE, hot_case_rows=split_rows(t))
+    """Status histories of every scope, stored for all sections of the case-flow report."""
+    status = ev.status_events(ev.fan_out_scopes(enriched_events(t, cutoff))).select(*CASE_FLOW_INPUT)
+    return stored(hist.status_history(status, by=SCOPE, hot_case_rows=split_rows(t)), "scoped_history")
+
+
+def scoped_collaborations(t: Tables) -> DataFrame:
+    """Current collaborations of every scope, stored for the collaboration and plan reports."""
+    scoped_events = ev.fan_out_scopes(enriched_events(t, cutoff=None))
+    return stored(co.collaborations_current(t.collaborations, scoped_events, by=SCOPE), "scoped_collaborations")
 
 
 def case_flow_sections(t: Tables, as_of=settings.AS_OF, cutoff=settings.INGEST_CUTOFF) -> dict[str, DataFrame]:
     """Every table of the case-flow report, each with a ``scope`` column."""
-    h = _persisted(scoped_history(t, cutoff))
+    h = scoped_history(t, cutoff)
     out: dict[str, DataFrame] = {}
     cohort = hist.recent_case_cohort(h, as_of, settings.RECENT_COHORT_DAYS, by=SCOPE)
     out["status_transitions"] = flow.status_transitions(cohort, by=SCOPE)
@@ -152,10 +160,8 @@ CASE_FLOW_LAYOUT: dict[str, tuple[list[str], list[str], str | None]] = {
 }
 
 
-def collaboration_sections(t: Tables) -> dict[str, DataFrame]:
+def collaboration_sections(t: Tables, collab: DataFrame) -> dict[str, DataFrame]:
     """Every table of the collaboration report, each with a ``scope`` column."""
-    scoped_events = ev.fan_out_scopes(enriched_events(t, cutoff=None))
-    collab = _persisted(co.collaborations_current(t.collaborations, scoped_events, by=SCOPE))
     surveys = co.surveys_current(t.surveys, collab, by=SCOPE)
     items = co.plan_items_current(t.plan_items, collab, by=SCOPE)
     firsts = co.first_completed_survey(collab, surveys, by=SCOPE)
@@ -212,9 +218,7 @@ def plan_report_table(
     return plans.unionByName(cells)
 
 
-def plan_sections(t: Tables) -> dict[str, DataFrame]:
-    scoped_events = ev.fan_out_scopes(enriched_events(t, cutoff=None))
-    collab = co.collaborations_current(t.collaborations, scoped_events, by=SCOPE)
+def plan_sections(t: Tables, collab: DataFrame) -> dict[str, DataFrame]:
     items = co.plan_items_current(t.plan_items, collab, by=SCOPE)
     return {"plan_report": plan_report_table(items, t.plan_topics, by=SCOPE)}
 
@@ -239,7 +243,8 @@ def case_flow_report(spark: SparkSession, path: str) -> DataFrame:
 
 def collaboration_report(spark: SparkSession, path: str) -> DataFrame:
     """The collaboration report for the country and every region, as long rows."""
-    return _rows(collaboration_sections(tables(spark, path)), COLLABORATION_LAYOUT)
+    t = tables(spark, path)
+    return _rows(collaboration_sections(t, scoped_collaborations(t)), COLLABORATION_LAYOUT)
 
 
 def plan_report(spark: SparkSession, path: str) -> DataFrame:
@@ -292,10 +297,11 @@ def read_report_table(spark: SparkSession, out: str, name: str) -> DataFrame:
 def refresh_reports(spark: SparkSession, path: str, out: str) -> dict[str, str]:
     """Recompute all three reports for every scope and replace the stored tables."""
     t = tables(spark, path)
+    collab = scoped_collaborations(t)
     reports = {
         "case_flow": _rows(case_flow_sections(t), CASE_FLOW_LAYOUT),
-        "collaboration": _rows(collaboration_sections(t), COLLABORATION_LAYOUT),
-        "plan": _rows(plan_sections(t), PLAN_LAYOUT),
+        "collaboration": _rows(collaboration_sections(t, collab), COLLABORATION_LAYOUT),
+        "plan": _rows(plan_sections(t, collab), PLAN_LAYOUT),
     }
     return write_report_tables(reports, out)
 
