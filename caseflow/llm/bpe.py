@@ -90,8 +90,8 @@ class BytePairEncoder:
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one pre-token that is no token itself."""
-        ranks, n = self.ranks, len(word)
-        heap = [(ranks[word[i : i + 2]], i, i + 2) for i in range(n - 1) if word[i : i + 2] in ranks]
+        rank_of, n = self.ranks.get, len(word)
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(word[i : i + 2])) is not None]
         heapify(heap)
         end = list(range(1, n + 1))  # of the piece that starts here; 0 once merged into an earlier one
         before = list(range(-1, n))  # start of the piece before the one that starts here
@@ -102,13 +102,13 @@ class BytePairEncoder:
                 continue  # one of the two pieces has changed since
             end[start], end[middle] = stop, 0
             before[stop] = start
-            if stop < n and (joined := word[start : end[stop]]) in ranks:
-                heappush(heap, (ranks[joined], start, end[stop]))
-            if start and (joined := word[before[start] : stop]) in ranks:
-                heappush(heap, (ranks[joined], before[start], stop))
+            if stop < n and (rank := rank_of(word[start : end[stop]])) is not None:
+                heappush(heap, (rank, start, end[stop]))
+            if start and (rank := rank_of(word[before[start] : stop])) is not None:
+                heappush(heap, (rank, before[start], stop))
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[word[i : end[i]]])
+            ids.append(self.ranks[word[i : end[i]]])
             i = end[i]
         return ids
 

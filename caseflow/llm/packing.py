@@ -126,16 +126,17 @@ def places_to_cut(ids: np.ndarray, sentence_end: np.ndarray) -> tuple[np.ndarray
 def choose_cuts(places: list[int], costs: list[int], limit: int = SEQUENCE_TOKENS) -> list[int]:
     """Ends of the sequences that reach the last place from 0 at the least cost.
 
-    A sequence costs its padding up to ``limit``, nothing if its length is a power of
-    two, plus ``SEQUENCE_COST`` and what its end costs. Neighbouring places are at
-    most ``limit`` apart.
+    A sequence costs its padding up to ``limit``, plus ``SEQUENCE_COST`` and what its end
+    costs. Half, a quarter, an eighth and a sixteenth of ``limit`` need no padding; shorter
+    sequences are not sought, since they would cut the text into crumbs. Neighbouring
+    places are at most ``limit`` apart.
     """
     best, came, at = [0], [0], [0]
     queue = deque([(0, 0)])  # (cost so far + position, place), costs rising
     # earlier places at a distance that needs no padding
     known = np.array([0, *places])
     unpadded: dict[int, list[int]] = {}
-    for length in (1 << k for k in range((limit - 1).bit_length())):
+    for length in (limit >> k for k in range(1, 5)):
         found = np.searchsorted(known, known - length)
         for j in np.flatnonzero(known[found] == known - length).tolist():
             unpadded.setdefault(j, []).append(int(found[j]))
