@@ -109,8 +109,12 @@ def last_activity_as_of(
     keys = list(by) + ["case_id"]
     cutoff = ts_lit(as_of)
     rows = [
-        frame.select(*keys, F.col(id).alias("row_id"), "status", "changed_at", F.lit(source).alias("source"))
-        for frame, id, source in ((history, "event_id", "status"), (ownership, "event_id", "ownership"), (deliveries, "delivery_id", "delivery"))
+        frame.select(*keys, F.col(id).alias("row_id"), status.alias("status"), "changed_at", F.lit(source).alias("source"))
+        for frame, id, status, source in (
+            (history, "event_id", F.col("status"), "status"),
+            (ownership, "event_id", F.col("status"), "ownership"),
+            (deliveries, "delivery_id", F.lit(None).cast("string"), "delivery"),
+        )
     ]
     of_status = F.col("source") == "status"
     last = [F.max(F.when(F.col("source") == source, F.col("changed_at"))).alias(f"last_{source}_at") for source in SOURCE_ORDER]
