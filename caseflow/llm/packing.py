@@ -52,7 +52,7 @@ _memos: dict[str, WordIds] = {}
 
 def _stays_a_letter(char: str) -> bool:
     """Whether normalising and lower-casing leave a letter last, which punctuation is then split from."""
-    return char.isalpha() and normalize("NFC", char).lower()[-1].isalpha()
+    return char.isalpha() and (char.isascii() or normalize("NFC", char).lower()[-1].isalpha())
 
 
 class WordIds(dict):
