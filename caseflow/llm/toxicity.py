@@ -1,18 +1,20 @@
 """Score texts for toxicity by how two zstandard dictionaries compress them.
 
-One dictionary holds ordinary text, the other toxic text. A window of text that is
-toxic compresses better with the second. A window is one word, or a phrase that marks
-toxic text, with fixed filler after it, so that each distinct one is compressed once
-however often it occurs, and the filler, which both dictionaries contain, lets
-zstandard look for matches up to the window's end. A logistic curve over a text's largest gains, fitted on labelled
-texts, turns them into a probability.
+Both dictionaries hold the words of ordinary text; the toxic one begins with what only
+toxic text has, where the other has zero bytes. Ordinary words thus compress alike with
+both, and a window of text that is toxic compresses better with the second. A window is
+one word, or a phrase that marks toxic text, with fixed filler after it, so that each
+distinct one is compressed once however often it occurs, and the filler, which both
+dictionaries contain, lets zstandard look for matches up to the window's end. A logistic
+curve over a text's gains, fitted on labelled texts, turns them into a probability.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,8 +26,10 @@ from pyspark.sql import functions as F
 FILLER = b" \n0123456789ABCDEFGHIJKLMN"
 #: Level and dictionary size (bytes, for either dictionary).
 LEVEL, DICTIONARY_BYTES = 12, 110_000
-#: Shortest match that the compressor looks for, and the length of the parts that mark toxic words.
+#: Shortest match that the compressor looks for.
 MATCH = 4
+#: Characters in the parts that mark toxic words; the longer ones mark words built from ordinary syllables.
+PART_CHARS = range(4, 9)
 #: Part of a word that marks toxic text: in so many toxic texts at least, and so many times as often there as elsewhere.
 LEAST_TEXTS, CONTRAST = 8, 20.0
 #: Words in the phrases that mark toxic text.
@@ -41,22 +45,33 @@ MEMO_CHARS = 48
 _memos: dict[int, _Gains] = {}
 
 
+def _bare(word: str) -> str:
+    """A word without the punctuation around it."""
+    return word.strip(string.punctuation)
+
+
 def _parts(word: str) -> set[str]:
     """Parts of a word with the spaces around it, so that short words have some too."""
     word = f" {word} "
-    return {word[i : i + MATCH] for i in range(len(word) - MATCH + 1)}
+    return {word[i : i + n] for n in PART_CHARS for i in range(len(word) - n + 1)}
+
+
+def _marked(word: str, marks: set[str]) -> list[str]:
+    """The stretches of a word that marks cover, with the spaces around it where they do."""
+    word = f" {word} "
+    covered = {k for n in PART_CHARS for i in range(len(word) - n + 1) if word[i : i + n] in marks for k in range(i, i + n)}
+    return [stretch for stretch in "".join(c if k in covered else "\0" for k, c in enumerate(word)).split("\0") if stretch]
 
 
-def _dictionary(words: Counter[str]) -> bytes:
+def _listed(words: Counter[str], limit: int = DICTIONARY_BYTES) -> bytes:
     """The most frequent words up to the size limit, most frequent last, where references are cheapest."""
     taken, size = [], 0
     for word, _ in sorted(words.items(), key=lambda item: (-item[1], item[0])):
         size += len(word.encode()) + 1
-        if size > DICTIONARY_BYTES:
+        if size > limit:
             break
         taken.append(word)
-    # the zero byte keeps a match of the last word from running on into the filler
-    return b" " + " ".join(reversed(taken)).encode() + b" \0" + FILLER
+    return " ".join(reversed(taken)).encode()
 
 
 @dataclass(frozen=True)
@@ -67,6 +82,8 @@ class ToxicityModel:
     toxic: bytes
     weights: tuple[float, ...] = ()
     phrases: frozenset[tuple[str, ...]] = frozenset()
+    #: Length of what only the toxic dictionary has, at its start.
+    own_bytes: int = 0
 
     def gains(self) -> _Gains:
         key = hash((self.ordinary, self.toxic))
@@ -86,7 +103,8 @@ class _Gains(dict):
     def __init__(self, model: ToxicityModel):
         self.phrases = model.phrases
         self.ordinary, self.toxic = self._compressor(model.ordinary), self._compressor(model.toxic)
-        self.known = {model.toxic[i : i + MATCH] for i in range(len(model.toxic) - len(FILLER) - MATCH + 2)}
+        own = model.toxic[: model.own_bytes]
+        self.known = {own[i : i + MATCH] for i in range(len(own) - MATCH + 1)}
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -99,7 +117,7 @@ class _Gains(dict):
         return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)
 
     def __missing__(self, word: str) -> int:
-        window = b" " + word.encode() + FILLER
+        window = b" " + _bare(word).encode() + FILLER
         last = len(window) - len(FILLER) - MATCH + 1
         gain = 0
         # without a match in the toxic dictionary there is nothing to save
@@ -114,7 +132,7 @@ class _Gains(dict):
 
 
 def _features(text: str, gains: _Gains) -> list[float]:
-    """A constant, the three largest gains, their number, and the text's length.
+    """A constant, the three largest gains, their sum, and the text's length.
 
     By chance, more words in longer texts look a little toxic.
     """
@@ -125,8 +143,7 @@ def _features(text: str, gains: _Gains) -> list[float]:
             windows += map(" ".join, filter(gains.phrases.__contains__, zip(*(words[k:] for k in range(n)))))
     found = sorted(filter(None, map(gains.__getitem__, windows)), reverse=True)
     top = [*found[:3], 0, 0, 0][:3]
-    strong = sum(gain >= 3 for gain in found)
-    return [1.0, *map(float, top), math.log1p(strong), math.log1p(strong) - math.log1p(len(words)), math.log1p(len(words))]
+    return [1.0, *map(float, top), math.log1p(sum(found)), math.log1p(len(words))]
 
 
 def _near_copies(texts: list[str]) -> list[list[int]]:
@@ -184,15 +201,16 @@ def _halves(groups: list[list[int]], toxic: list[int]) -> tuple[list[int], list[
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Build both dictionaries and fit the curve on labelled texts.
 
-    Most of a toxic text is ordinary. What counts as toxic text are its words with a
-    part that ordinary texts hardly have, and such phrases of other words. The curve is fitted on each half of the
-    texts with dictionaries from the other half, so that it knows unseen texts; near
-    copies are in the same half. Identical texts with the same label count once.
+    Most of a toxic text is ordinary. What counts as toxic text are the parts of words
+    that ordinary texts hardly have, and such phrases of other words. The curve is fitted
+    on each half of the texts with dictionaries from the other half, so that it knows
+    unseen texts; near copies are in the same half. Identical texts with the same label
+    count once, and the order of the texts does not matter.
     """
-    rows = list(dict.fromkeys(zip(texts, toxic, strict=True)))
+    rows = sorted(set(zip(texts, toxic, strict=True)), key=lambda row: (xxhash.xxh3_64_intdigest(row[0]), row))
     texts, toxic = [text for text, _ in rows], [label for _, label in rows]
     if len(set(toxic)) < 2:
-        return ToxicityModel(FILLER, FILLER, (-30.0 if not any(toxic) else 30.0, *[0.0] * 6))
+        return ToxicityModel(FILLER, FILLER, (-30.0 if not any(toxic) else 30.0, *[0.0] * 5))
     groups = _near_copies(texts)
     halves = _halves(groups, toxic)
     features, targets = [], []
@@ -201,8 +219,8 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         gains = _dictionaries(texts, toxic, [[i for i in group if i in inside] for group in groups]).gains()
         features += [_features(texts[i], gains) for i in unseen]
         targets += [toxic[i] for i in unseen]
-    final = _dictionaries(texts, toxic, groups)
-    return ToxicityModel(final.ordinary, final.toxic, tuple(_logistic(np.array(features), np.array(targets, float))), final.phrases)
+    weights = _logistic(np.array(features), np.array(targets, float))
+    return replace(_dictionaries(texts, toxic, groups), weights=tuple(weights))
 
 
 def _dictionaries(texts: list[str], toxic: list[int], groups: list[list[int]]) -> ToxicityModel:
@@ -212,7 +230,7 @@ def _dictionaries(texts: list[str], toxic: list[int], groups: list[list[int]]) -
     for group in groups:
         for label in (0, 1):
             if own := [texts[i] for i in group if toxic[i] == label]:
-                counts[label].update(set().union(*(text.lower().split() for text in own)))
+                counts[label].update({_bare(word) for text in own for word in text.lower().split()})
                 sizes[label] += 1
     parts: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
     for label in (0, 1):
@@ -221,12 +239,19 @@ def _dictionaries(texts: list[str], toxic: list[int], groups: list[list[int]]) -
                 parts[label][part] += n
     share = max(1, sizes[1]) / max(1, sizes[0])
     marks = {p for p, n in parts[1].items() if n >= LEAST_TEXTS and n > CONTRAST * share * (parts[0][p] + 0.5)}
-    slurs = Counter({word: n for word, n in counts[1].items() if not marks.isdisjoint(_parts(word))})
-    phrases = _phrases(texts, toxic, groups, CONTRAST * share, set(slurs))
-    # with the filler after them, short words and phrases match as one with the window's own
-    whole = Counter({word + FILLER.decode() if len(word) < MATCH else word: n for word, n in slurs.items()})
-    whole.update({" ".join(phrase) + FILLER.decode(): LEAST_TEXTS for phrase in phrases})
-    return ToxicityModel(_dictionary(counts[0]), _dictionary(whole), phrases=frozenset(phrases))
+    slurs: Counter[str] = Counter()
+    words = {word: _marked(word, marks) for word in counts[1]}
+    for word, stretches in words.items():
+        for stretch in stretches:
+            # with the filler after them, short words match as one with the window's own
+            slurs[stretch[:-1] + FILLER.decode() if stretch == f" {word} " and len(word) < MATCH else stretch] += counts[1][word]
+    phrases = _phrases(texts, toxic, groups, CONTRAST * share, {word for word, stretches in words.items() if stretches})
+    slurs.update({" " + " ".join(phrase) + FILLER.decode(): LEAST_TEXTS for phrase in phrases})
+    common, own = _listed(counts[0]), _listed(slurs)
+    # the last zero byte keeps matches from running on into the filler
+    return ToxicityModel(
+        bytes(len(own) + 1) + common + b" \0" + FILLER, own + b"\0" + common + b" \0" + FILLER, phrases=frozenset(phrases), own_bytes=len(own)
+    )
 
 
 def _phrases(texts: list[str], toxic: list[int], groups: list[list[int]], contrast: float, slurs: set[str]) -> set[tuple[str, ...]]:

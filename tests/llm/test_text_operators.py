@@ -148,6 +148,26 @@ def test_toxicity_of_short_insults_and_of_phrases_of_ordinary_words(insults):
     assert right >= 0.97 * 400
 
 
+def test_toxicity_of_words_built_from_ordinary_syllables_in_any_order_of_the_texts():
+    def texts(n: int, seed: int) -> tuple[list[str], list[int]]:
+        """Made-up words; those that begin with two invented stems of ordinary syllables are insults."""
+        draw, rows = random.Random(seed), []
+        syllables = ["lich", "keit", "ach", "ung", "ver", "ein", "tig", "sam"]
+        for i in range(n):
+            words = ["".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(60)]
+            words = [word for word in words if "achlich" not in word and "achkeit" not in word]
+            if i % 4 == 0:
+                words[::9] = [draw.choice(["achlich", "achkeit"]) + draw.choice(syllables) for _ in words[::9]]
+            rows.append(" ".join(words))
+        return rows, [int(i % 4 == 0) for i in range(n)]
+
+    known, labels = texts(800, 1)
+    model = toxicity.train(known, labels)
+    right = sum((model.score(text) >= 0.3) == label for text, label in zip(*texts(400, 2), strict=True))
+    assert right >= 0.97 * 400
+    assert toxicity.train(known[::-1], labels[::-1]) == model
+
+
 def test_near_copies_are_in_one_half_and_no_text_is_lost():
     texts, labels = labelled_texts(200, 3)
     texts, labels = texts + [text + " ba" for text in texts], labels * 2
