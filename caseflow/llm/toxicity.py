@@ -56,13 +56,6 @@ def _parts(word: str) -> set[str]:
     return {word[i : i + n] for n in PART_CHARS for i in range(len(word) - n + 1)}
 
 
-def _marked(word: str, marks: set[str]) -> list[str]:
-    """The stretches of a word that marks cover, with the spaces around it where they do."""
-    word = f" {word} "
-    covered = {k for n in PART_CHARS for i in range(len(word) - n + 1) if word[i : i + n] in marks for k in range(i, i + n)}
-    return [stretch for stretch in "".join(c if k in covered else "\0" for k, c in enumerate(word)).split("\0") if stretch]
-
-
 def _listed(words: Counter[str], limit: int = DICTIONARY_BYTES) -> bytes:
     """The most frequent words up to the size limit, most frequent last, where references are cheapest."""
     taken, size = [], 0
@@ -201,7 +194,7 @@ def _halves(groups: list[list[int]], toxic: list[int]) -> tuple[list[int], list[
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Build both dictionaries and fit the curve on labelled texts.
 
-    Most of a toxic text is ordinary. What counts as toxic text are the parts of words
+    Most of a toxic text is ordinary. What counts as toxic text are its words with a part
     that ordinary texts hardly have, and such phrases of other words. The curve is fitted
     on each half of the texts with dictionaries from the other half, so that it knows
     unseen texts; near copies are in the same half. Identical texts with the same label
@@ -239,18 +232,15 @@ def _dictionaries(texts: list[str], toxic: list[int], groups: list[list[int]]) -
                 parts[label][part] += n
     share = max(1, sizes[1]) / max(1, sizes[0])
     marks = {p for p, n in parts[1].items() if n >= LEAST_TEXTS and n > CONTRAST * share * (parts[0][p] + 0.5)}
-    slurs: Counter[str] = Counter()
-    words = {word: _marked(word, marks) for word in counts[1]}
-    for word, stretches in words.items():
-        for stretch in stretches:
-            # with the filler after them, short words match as one with the window's own
-            slurs[stretch[:-1] + FILLER.decode() if stretch == f" {word} " and len(word) < MATCH else stretch] += counts[1][word]
-    phrases = _phrases(texts, toxic, groups, CONTRAST * share, {word for word, stretches in words.items() if stretches})
+    slurs = Counter({word: n for word, n in counts[1].items() if not marks.isdisjoint(_parts(word))})
+    phrases = _phrases(texts, toxic, groups, CONTRAST * share, set(slurs))
+    # with the filler after them, short words and phrases match as one with the window's own
+    slurs = Counter({" " + word + FILLER.decode() if len(word) < MATCH else word: n for word, n in slurs.items()})
     slurs.update({" " + " ".join(phrase) + FILLER.decode(): LEAST_TEXTS for phrase in phrases})
     common, own = _listed(counts[0]), _listed(slurs)
     # the last zero byte keeps matches from running on into the filler
     return ToxicityModel(
-        bytes(len(own) + 1) + common + b" \0" + FILLER, own + b"\0" + common + b" \0" + FILLER, phrases=frozenset(phrases), own_bytes=len(own)
+        bytes(len(own) + 2) + common + b" \0" + FILLER, b" " + own + b"\0" + common + b" \0" + FILLER, phrases=frozenset(phrases), own_bytes=len(own) + 1
     )
 
 
