@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node are linked to its least neighbour, then so are its smaller ones. The links
     end as stars around each component's smallest node, after a number of rounds
     that grows with the logarithm of the component's size. No step gathers a
-    component or a node's neighbours in one place.
+    component in memory; the links of one node are sorted in one task, which spills.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = stored(links.distinct(), "links")

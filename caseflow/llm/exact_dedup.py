@@ -62,6 +62,9 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", ca
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, without those that another one stands for."""
+    """The documents, all columns, without those that another one stands for.
+
+    Of rows repeated with the same id and text, one stays.
+    """
     gone = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])

@@ -81,7 +81,8 @@ def vocabulary(strict: tuple[str, ...] = STRICT, soft: tuple[tuple[str, ...], ..
         for forms in found:
             for form in forms:
                 terms.add_word(form, (len(form), forms[0], weight))
-    terms.make_automaton()
+    if terms:
+        terms.make_automaton()
     return terms
 
 
@@ -89,17 +90,18 @@ def is_unwanted(url: str, terms: ahocorasick.Automaton) -> bool:
     text = url.translate(_LOWER)
     found = {
         (term, weight)
-        for end, (length, term, weight) in terms.iter(text)
+        for end, (length, term, weight) in (terms.iter(text) if terms else ())
         if not text[end + 1 : end + 2].isalnum() and not (end >= length and text[end - length].isalnum())
     }
     return sum(weight for _, weight in found) >= SOFT_LIMIT
 
 
-def judge(url: Column | str, rules: list[Rule]) -> Column:
+def judge(url: Column | str, rules: list[Rule], strict: tuple[str, ...] = STRICT, soft: tuple[tuple[str, ...], ...] = SOFT) -> Column:
     """Host, path, rule and verdict (allow or block) of each URL as a struct.
 
-    ``rule`` is null where the vocabulary decided. A null URL has an empty host and
-    path and is allowed.
+    ``strict`` and ``soft`` are the vocabulary, in lower case; each soft term is given
+    with its forms. ``rule`` is null where the vocabulary decided. A null URL has an
+    empty host and path and is allowed.
     """
     by_host: dict[str, list[Rule]] = {}
     for rule in rules:
@@ -107,7 +109,7 @@ def judge(url: Column | str, rules: list[Rule]) -> Column:
 
     @F.pandas_udf("host string, path string, rule string, verdict string")
     def judged(urls: pd.Series) -> pd.DataFrame:
-        terms, rows = vocabulary(), []
+        terms, rows = vocabulary(strict, soft), []
         for url in urls:
             host, path = split_url(url)
             rule = fitting_rule(host, path, by_host)

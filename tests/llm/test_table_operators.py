@@ -66,6 +66,12 @@ def test_exact_duplicates_equal_grouping_by_text(spark):
     assert exact_dedup.exact_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_rows_repeated_with_their_id_stay_once(spark):
+    rows = [(1, "a b", "x", 1, "en")] * 3 + [(2, "ab", "x", 1, "en")] * 2 + [(3, None, None, None, None)] * 2 + [(4, "c", "x", 1, "en")]
+    kept = exact_dedup.without_duplicates(spark.createDataFrame(rows, DOCS))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4] and kept.columns == ["doc_id", "text", "kept", "fp", "lang"]
+
+
 def test_texts_with_nulls_through_column_operators(spark):
     docs = spark.createDataFrame([(1, None, "x", 1, "en"), (2, "password=abcdef12", None, None, None)], DOCS)  # made up for the test
     encoder = bpe.BytePairEncoder.from_file(bpe.rank_file())
@@ -134,6 +140,17 @@ def test_judged_urls(spark):
     assert [tuple(r["j"]) for r in found] == [("", "", None, "allow"), ("x.org", "/a", "org/", "allow"), ("spam.net", "/", None, "block")]
 
 
+def test_urls_judged_by_another_vocabulary(spark):
+    urls = spark.createDataFrame([(1, "https://a.example/lottery"), (2, "https://a.example/casino"), (3, "https://quick-loans.example/"), (4, None)], "n long, url string")
+
+    def blocked(*vocabulary) -> list[int]:
+        return [r["n"] for r in urls.where(url_filter.judge("url", [], *vocabulary)["verdict"] == "block").orderBy("n").collect()]
+
+    assert blocked(("lottery",), (("quick",), ("loan", "loans"))) == [1, 3]
+    assert blocked((), ()) == []
+    assert blocked() == [2]
+
+
 def test_simhash_by_its_definition():
     import xxhash
 
