@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,16 +79,21 @@ def compare(text: Column | str, *others: Column | str) -> Column:
 
     Returns a struct of ``fingerprint`` and the array ``others`` of (fingerprint,
     likeness) in the order given. Equal texts have equal digests; null counts as empty.
+    Texts are taken out of their Arrow batch one row at a time, so that no second copy
+    of a batch is held.
     """
 
-    @F.pandas_udf("fingerprint string, others array<struct<fingerprint:string,likeness:double>>")
-    def compared(first: pd.Series, *rest: pd.Series) -> pd.DataFrame:
-        digests, matches = [], []
+    match = pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())])
+    found = pa.struct([("fingerprint", pa.string()), ("others", pa.list_(match))])
+
+    @F.arrow_udf("fingerprint string, others array<struct<fingerprint:string,likeness:double>>")
+    def compared(first: pa.Array, *rest: pa.Array) -> pa.Array:
+        rows = []
         for own, *other in zip(first, *rest, strict=True):
-            hashes, positions = winnow(own or "")
-            digests.append(_digest(hashes, positions))
-            chosen = [winnow(t or "") for t in other]
-            matches.append([{"fingerprint": _digest(h, p), "likeness": likeness(hashes, h)} for h, p in chosen])
-        return pd.DataFrame({"fingerprint": digests, "others": matches})
+            hashes, positions = winnow(own.as_py() or "")
+            chosen = (winnow(t.as_py() or "") for t in other)
+            matches = [{"fingerprint": _digest(h, p), "likeness": likeness(hashes, h)} for h, p in chosen]
+            rows.append({"fingerprint": _digest(hashes, positions), "others": matches})
+        return pa.array(rows, found)
 
     return compared(text, *others)
