@@ -46,18 +46,35 @@ def case_events_latest(case_events: DataFrame, cutoff=None) -> DataFrame:
     return latest_before(case_events, ["event_id"], cutoff)
 
 
-def drop_incomplete_events(events: DataFrame) -> DataFrame:
-    """Drop rows without a municipality or county, or with an empty industry list.
+# Whether a row is complete, added by ``with_completeness``.
+COMPLETE = "_complete"
+
+
+def is_complete():
+    """Whether a row has a municipality, a county and no empty industry list.
 
-    A null industry list stays; only the literal text ``[]`` is dropped.
+    A null industry list is complete; only the literal text ``[]`` is not.
     """
-    return events.where(
+    return (
         F.col("municipality_code").isNotNull()
         & F.col("county_code").isNotNull()
         & ~F.coalesce(F.col("industries") == F.lit("[]"), F.lit(False))
     )
 
 
+def with_completeness(events: DataFrame) -> DataFrame:
+    """Judge each version before the newest is chosen, so that the long industry
+    lists are not sorted and shuffled for jobs that read nothing else of them."""
+    return events.withColumn(COMPLETE, is_complete())
+
+
+def drop_incomplete_events(events: DataFrame) -> DataFrame:
+    """Drop rows without a municipality or county, or with an empty industry list."""
+    if COMPLETE in events.columns:
+        return events.where(F.col(COMPLETE)).drop(COMPLETE)
+    return events.where(is_complete())
+
+
 def primary_industry(industries: str = "industries", field: str = "name"):
     """The ``field`` of the first element of a JSON array text; null if missing or malformed.
 

@@ -14,7 +14,9 @@ Step 2 looks sequential but needs only two windows. Give normal events +1 and
 UNDO events -1 and let ``depth`` be the running sum. A normal event survives
 exactly when no later event brings ``depth`` below its own value, that is when
 the running minimum of ``depth`` taken from the end of the case back to the
-event equals the event's depth.
+event equals the event's depth. Measured from the end of the case, ``depth`` is
+minus the steps still to come, so every step reads a case from its newest event
+back and its rows are sorted only once.
 
 Hot cases. A window puts all events of one case into one task, so a case
 holding a large share of the log would stall its stage. Cases with more than
@@ -74,7 +76,7 @@ def _is_undo(undo_kind: str) -> Column:
 
 def mark_noop_undos(events: DataFrame, by: Sequence[str] = (), undo_kind: str = vocab.UNDO_KIND) -> DataFrame:
     """Flag ``noop_undo``: an UNDO whose status equals that of the event just before it."""
-    prev = F.lag("status").over(case_window(by))
+    prev = F.lead("status").over(case_window(by, descending=True))
     return events.withColumn("noop_undo", _is_undo(undo_kind) & F.coalesce(F.col("status") == prev, F.lit(False)))
 
 
@@ -85,11 +87,10 @@ def drop_noop_undos(events: DataFrame, by: Sequence[str] = (), undo_kind: str =
 
 def cancel_undone_events(events: DataFrame, by: Sequence[str] = (), undo_kind: str = vocab.UNDO_KIND) -> DataFrame:
     """Remove every UNDO together with the latest earlier surviving event it undoes."""
-    running = case_window(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     from_end = case_window(by, descending=True).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     step = F.when(_is_undo(undo_kind), F.lit(-1)).otherwise(F.lit(1))
     return (
-        events.withColumn("_depth", F.sum(step).over(running))
+        events.withColumn("_depth", step - F.sum(step).over(from_end))
         .withColumn("_floor_after", F.min("_depth").over(from_end))
         .where(~_is_undo(undo_kind) & (F.col("_floor_after") == F.col("_depth")))
         .drop("_depth", "_floor_after")
@@ -102,13 +103,13 @@ def add_previous_and_current(
     active_statuses: Sequence[str] = vocab.ACTIVE_STATUSES,
 ) -> DataFrame:
     """Previous status and time per event, and the case's current status and activity."""
-    w = case_window(by)
+    w = case_window(by, descending=True)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    current = F.last("status").over(whole)
+    current = F.first("status").over(whole)
     return history.withColumns(
         {
-            "previous_status": F.lag("status").over(w),
-            "previous_changed_at": F.lag("changed_at").over(w),
+            "previous_status": F.lead("status").over(w),
+            "previous_changed_at": F.lead("changed_at").over(w),
             "current_status": current,
             "is_active": current.isin(*active_statuses),
         }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import events as ev
 from caseflow.operators import flow, profiles, reasons
 from caseflow.operators.history import status_history
-from caseflow.plans.common import split_rows, tables
+from caseflow.plans.common import beside_case, split_rows, tables
 from caseflow.plans.reports import VERSIONS_LOG, write_report_tables
 from caseflow.session import scratch_path, stored
 from caseflow.sources.changelog import owners_concerned, snapshot_at_cutoff, versions_behind
@@ -58,16 +58,19 @@ def figure_changes(t: Tables, since: str | None, until: str) -> DataFrame:
         log = stored(versions_behind(log, cases, "event_id", "case_id"), "touched_rows")
 
     def as_known(cutoff: str, sign: int) -> DataFrame:
-        latest = ev.case_events_latest(log, cutoff)
+        latest = ev.case_events_latest(ev.with_completeness(log), cutoff)
         if cases is not None:
             latest = latest.join(cases, "case_id", "left_semi")
         enriched = ev.case_events_enriched(latest, t.counties, t.region_overrides, t.municipalities)
-        return ev.fan_out_scopes(ev.status_events(enriched).select(*HISTORY_INPUT)).withColumn("sign", F.lit(sign))
+        return ev.status_events(enriched).select(*HISTORY_INPUT).withColumn("sign", F.lit(sign))
 
     states = as_known(until, 1)
     if since:
         states = states.unionByName(as_known(since, -1))
-    history = stored(status_history(states, by=["scope", "sign"], hot_case_rows=split_rows(t)), "touched_histories")
+    hot_case_rows = split_rows(t)
+    scoped = ev.fan_out_scopes(beside_case(states, hot_case_rows))
+    history = status_history(scoped, by=["scope", "sign"], hot_case_rows=hot_case_rows)
+    history = stored(history.drop("event_kind", "region", "previous_changed_at"), "touched_histories")
     changes = case_figures(history, ["scope", "sign"])
     return changes.groupBy(*FIGURE).agg(F.sum(F.col("value") * F.col("sign")).alias("value")).where("value <> 0")
 

@@ -110,3 +110,28 @@ def test_history_shuffles_once_by_case_when_no_case_is_hot(spark, data_dir):
     by_event = [line for line in text.splitlines() if "Exchange hashpartitioning(event_id" in line]
     assert len(by_case) == 1 and len(by_event) == 1
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_history_sorts_each_case_once(spark, data_dir):
+    text = plan_text(cases.status_transitions(spark, os.path.join(data_dir, "sf0.001")))
+    by_case = [line for line in text.splitlines() if "Sort [case_id" in line]
+    assert len(by_case) == 1 and "changed_at" in by_case[0] and "DESC" in by_case[0]
+
+
+def test_industry_lists_stay_behind_when_unread(spark, data_dir):
+    text = plan_text(cases.status_transitions(spark, os.path.join(data_dir, "sf0.001")))
+    # everything above the choice of the newest version does without them
+    above, _, below = text.rpartition("Window [row_number()")
+    assert "industries" in below and "industries" not in above
+
+
+def test_events_move_once_before_they_are_copied_into_scopes(spark, data_dir):
+    from caseflow.operators import events as ev
+    from caseflow.operators import history
+    from caseflow.plans.common import beside_case, enriched_events, tables
+
+    status = ev.status_events(enriched_events(tables(spark, os.path.join(data_dir, "sf0.001"))))
+    text = plan_text(history.status_history(ev.fan_out_scopes(beside_case(status, None)), by=["scope"], hot_case_rows=None))
+    assert "Exchange hashpartitioning(case_id" in text and "Exchange hashpartitioning(scope" not in text
+    # events of cases that are large enough to be split are not gathered by case
+    assert "hashpartitioning(case_id" not in plan_text(beside_case(status, 1000))
