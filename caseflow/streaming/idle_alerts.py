@@ -22,7 +22,7 @@ from caseflow.functions.timeutil import floor_days_between, ts_lit
 from caseflow.operators.activity import activity_timeline
 from caseflow.operators.asof import with_values_as_of
 from caseflow.operators.deliveries import deliveries_clean
-from caseflow.operators.events import case_events_enriched, case_events_latest, ownership_events, status_events
+from caseflow.operators.events import case_events_enriched, case_events_latest, ownership_events, status_events, with_completeness
 from caseflow.operators.history import HOT_CASE_ROWS, status_history
 from caseflow.plans import settings
 from caseflow.session import scratch_path, stored
@@ -38,15 +38,16 @@ NOTICES = "case_id string, last_activity_at timestamp_ntz, status string, alert_
 NEVER = "9999-12-31 00:00:00"
 
 
-def quiet_periods(t: Tables, events: DataFrame, deliveries: DataFrame, cases: DataFrame, days: int) -> DataFrame:
+def quiet_periods(t: Tables, events: DataFrame, deliveries: DataFrame, cases: DataFrame | None, days: int) -> DataFrame:
     """Times of activity with more than ``days`` whole days until the case's next, or without a next.
 
-    ``events`` and ``deliveries`` hold all versions of the rows of ``cases``. ``status`` is
-    the case's status at that time.
+    ``events`` and ``deliveries`` hold all versions of the rows of ``cases``, or of all
+    cases if that is None. ``status`` is the case's status at that time.
     """
-    latest = case_events_latest(events).join(cases, "case_id", "left_semi")
+    latest, delivered = case_events_latest(with_completeness(events)), deliveries_clean(deliveries)
+    latest, delivered = (rows.where("case_id is not null") if cases is None else rows.join(cases, "case_id", "left_semi") for rows in (latest, delivered))
     enriched = case_events_enriched(latest, t.counties, t.region_overrides, t.municipalities)
-    delivered = deliveries_clean(deliveries).join(cases, "case_id", "left_semi")
+    enriched = stored(enriched.select("case_id", "event_id", "status", "event_kind", "changed_at"), "newest")
     sizes = events.groupBy("case_id").count().union(deliveries.groupBy("case_id").count())
     hot = None if sizes.where(F.col("count") > HOT_CASE_ROWS // 2).isEmpty() else HOT_CASE_ROWS
     history = stored(status_history(status_events(enriched), hot_case_rows=hot).select("case_id", "event_id", "status", "changed_at"), "histories")
@@ -67,15 +68,23 @@ def start_watching(t: Tables, base: str, days: int = settings.STALE_AFTER_DAYS,
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(f"{base}/received")
         received = spark.read.parquet(f"{base}/received")
+        # without earlier rows, every row is new and every case concerned
+        alone = received.where(F.col("batch_id") != batch_id).isEmpty()
         logs, concerned = {}, []
         for kind, (schema, key) in LOGS.items():
             rows = with_source_position(received.where(F.col(kind).isNotNull()))
             rows = rows.select(*(F.col(f"{kind}.{c}").alias(c) for c in schema.names), "batch_id", "_source_file", "_source_row")
-            concerned.append(owners_concerned(rows, rows.where(F.col("batch_id") == batch_id), key, "case_id"))
+            if alone:
+                rows = rows.where(F.col(key).isNotNull())
+                concerned.append(rows.select("case_id").distinct())
+            else:
+                concerned.append(owners_concerned(rows, rows.where(F.col("batch_id") == batch_id), key, "case_id"))
             logs[kind] = rows.drop("batch_id")
         cases = stored(concerned[0].union(concerned[1]).distinct(), "cases")
-        behind = [stored(versions_behind(logs[kind], cases, LOGS[kind][1], "case_id"), kind) for kind in LOGS]
-        periods = quiet_periods(t, *behind, cases, days)
+        if alone:
+            periods = quiet_periods(t, *logs.values(), None, days)
+        else:
+            periods = quiet_periods(t, *(stored(versions_behind(logs[kind], cases, LOGS[kind][1], "case_id"), kind) for kind in LOGS), cases, days)
         # a case without quiet periods leaves one empty row, which takes its earlier ones back
         periods = cases.join(periods, "case_id", "left").withColumn("batch_id", F.lit(batch_id).cast("long"))
         periods.select("case_id", "last_activity_at", "status", "next_at", "batch_id").write.mode("append").parquet(f"{base}/periods")

@@ -81,3 +81,12 @@ def test_alerts_do_not_depend_on_arrival_and_are_sent_once(spark, data_dir):
     # later, cases without new rows are due as well
     later = idle_alerts.send_notices(spark, base, "2026-06-01 00:00:00")
     assert later.where("sent = 1").count() > 0
+
+
+def test_first_rows_are_not_copied_to_find_what_they_concern(spark, data_dir, tmp_path):
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(root))
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    idle_alerts.start_watching(t, str(tmp_path / "state")).awaitTermination()
+    made = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+    assert "histories" in made and not made & {"event", "delivery"}
