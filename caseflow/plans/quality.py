@@ -9,7 +9,7 @@ from caseflow import vocab
 from caseflow.functions.timeutil import normalize_timestamps
 from caseflow.operators import collaborations as co
 from caseflow.operators.deliveries import parse_iso_date
-from caseflow.operators.events import drop_incomplete_events
+from caseflow.operators.events import drop_incomplete_events, with_completeness
 from caseflow.operators.filters import filter_live_rows
 from caseflow.operators.geography import remap_municipality_codes
 from caseflow.plans import settings
@@ -81,7 +81,7 @@ def municipality_activity(spark: SparkSession, events: str, register: str, cutof
     """
     municipalities = scan_csv_dimension(spark, register, REGISTER_COLUMNS)
     log = normalize_timestamps(spark.read.orc(events))
-    current = remap_municipality_codes(drop_incomplete_events(latest_before(log, ["event_id"], cutoff)), municipalities)
+    current = remap_municipality_codes(drop_incomplete_events(latest_before(with_completeness(log), ["event_id"], cutoff)), municipalities)
     per_case = current.groupBy("municipality_code", "case_id").agg(
         F.count("*").alias("events"), F.min("changed_at").alias("first"), F.max("changed_at").alias("last")
     )
