@@ -28,7 +28,7 @@ from caseflow.operators import events as ev
 from caseflow.operators import flow, profiles, reasons
 from caseflow.operators import history as hist
 from caseflow.plans import settings
-from caseflow.plans.common import enriched_events, split_rows, tables
+from caseflow.plans.common import beside_case, enriched_events, split_rows, tables
 from caseflow.session import scratch_path, stored
 from caseflow.sources.tables import Tables
 
@@ -86,8 +86,9 @@ CASE_FLOW_INPUT = (
 
 def scoped_history(t: Tables, cutoff=settings.INGEST_CUTOFF) -> DataFrame:
     """Status histories of every scope, stored for all sections of the case-flow report."""
-    status = ev.status_events(ev.fan_out_scopes(enriched_events(t, cutoff))).select(*CASE_FLOW_INPUT)
-    return stored(hist.status_history(status, by=SCOPE, hot_case_rows=split_rows(t)), "scoped_history")
+    hot_case_rows = split_rows(t)
+    status = ev.fan_out_scopes(beside_case(ev.status_events(enriched_events(t, cutoff)), hot_case_rows)).select(*CASE_FLOW_INPUT)
+    return stored(hist.status_history(status, by=SCOPE, hot_case_rows=hot_case_rows), "scoped_history")
 
 
 def scoped_collaborations(t: Tables) -> DataFrame:
