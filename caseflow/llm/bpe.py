@@ -2,21 +2,23 @@
 
 A text is split into pre-tokens. A minimal perfect hash over the vocabulary
 resolves pre-tokens that are tokens themselves; every other pre-token is merged
-with a heap over its linked bytes, lowest rank first and leftmost on ties. Words
-repeat, so each worker process remembers the ids of recent words, up to
-twice ``MEMO_ENTRIES`` of them.
+with a heap over its linked bytes, lowest rank first and leftmost on ties; the heaps
+of many pre-tokens advance together as arrays. Words repeat, so each worker process
+remembers the ids of recent words, about twice ``MEMO_ENTRIES`` of them.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from array import array
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import count
+from itertools import chain, compress, count, pairwise
+from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column
@@ -67,6 +69,61 @@ class PerfectHash:
         d = self.displacement[xxhash.xxh64_intdigest(key) % self.buckets]
         return -1 - d if d < 0 else xxhash.xxh64_intdigest(key, d) % self.size
 
+    def of_all(self, keys: list[bytes]) -> np.ndarray:
+        """The slots of many strings."""
+        n, hashed = len(keys), xxhash.xxh64_intdigest
+        d = np.array(self.displacement)[np.fromiter(map(hashed, keys), np.uint64, n) % np.uint64(self.buckets)]
+        slots = np.fromiter(map(hashed, keys, np.maximum(d, 0).tolist()), np.uint64, n) % np.uint64(self.size)
+        return np.where(d < 0, -1 - d, slots.astype(np.int64))
+
+
+#: Ids decoded at a time.
+IDS_TOGETHER = 1 << 20
+#: Pre-tokens of fewer bytes are merged together, so many at a time.
+LONG_WORD, WORDS_TOGETHER = 64, 4096
+#: Characters of the texts that are encoded at a time.
+CHARS_TOGETHER = 1 << 22
+#: Marks of a place behind a word's end and of one merged into an earlier one, and the rank of a pair that is no token.
+NO_PIECE, MERGED, NO_PAIR = 1 << 30, (1 << 30) + 1, 1 << 24
+
+
+def runs_of(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of values that begin at these places and have these sizes, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(sizes.sum()) + np.repeat(begins - ends + sizes, sizes)]
+
+
+class PairRanks:
+    """Ranks of the tokens that two neighbouring pieces form, for arrays of pieces.
+
+    A single byte is the piece of its own value, and a longer token that of its rank + 256.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
+        pieces = {token: rank + 256 for token, rank in ranks.items()} | {bytes([b]): b for b in range(256)}
+        found = {
+            pieces[token[:i]] << 31 | pieces[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in pieces and token[i:] in pieces
+        }
+        self.keys = np.array([*sorted(found), 1 << 62])
+        self.ranks = np.array([*(found[key] for key in sorted(found)), 0], np.int32)
+        values = np.arange(256)
+        self.of_bytes = np.pad(self.of(values[:, None], values), (0, 1), constant_values=NO_PAIR)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left.astype(np.int64) << 31 | right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.ranks[at], np.int32(NO_PAIR))
+
+    def ids(self, pieces: np.ndarray) -> np.ndarray:
+        ids = np.where(pieces < 256, self.byte_ids[pieces & 255], pieces - 256)
+        if len(ids) and ids.min() < 0:
+            raise KeyError("a byte is no token")
+        return ids.astype("<u4")
+
 
 class BytePairEncoder:
     """Encodes and decodes with the ranks of a byte-level BPE vocabulary."""
@@ -75,11 +132,16 @@ class BytePairEncoder:
         self.ranks = ranks
         self.pattern = pattern
         self.hash = PerfectHash(list(ranks))
-        self.slots: list[tuple[bytes, int]] = [(b"", -1)] * len(ranks)
-        for token, rank in ranks.items():
-            self.slots[self.hash(token)] = (token, rank)
+        self.slots = sorted(ranks, key=self.hash)
+        self.slot_ids = [ranks[token].to_bytes(4, "little") for token in self.slots]
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.letters = np.frombuffer(b"".join(self.tokens.values()), np.uint8)
+        self.sizes = np.full(max(self.tokens, default=-1) + 1, -1)
+        self.sizes[list(self.tokens)] = list(map(len, self.tokens.values()))
+        self.begins = np.zeros_like(self.sizes)
+        self.begins[list(self.tokens)] = np.cumsum([0, *map(len, self.tokens.values())])[:-1]
         self.key = xxhash.xxh3_128_hexdigest(repr((pattern, sorted(self.tokens.items()))).encode())
+        self.pairs = PairRanks(ranks)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
@@ -112,27 +174,84 @@ class BytePairEncoder:
             i = end[i]
         return ids
 
-    def _encode_words(self, words: list[str]) -> bytes:
-        ids: list[int] = []
-        for word in words:
-            raw = word.encode()
-            token, rank = self.slots[self.hash(raw)]
-            if token == raw:
-                ids.append(rank)
-            else:
-                ids += self.merge(raw)
-        return array("I", ids).tobytes()
+    def merge_together(self, words: list[bytes], bits: int) -> list[bytes]:
+        """What ``merge`` finds for many pre-tokens of fewer than 2**bits bytes, one merge in each at a time.
+
+        Each word has a row of places for its pieces and a heap of fixed shape over them:
+        node k holds the lesser of nodes 2k and 2k+1, and the leaves hold the rank of the
+        pair that starts at a place, followed by the place.
+        """
+        n, width, none = len(words), 1 << bits, NO_PAIR << bits
+        places = np.arange(width, dtype=np.int32)
+        piece = np.frombuffer(b"".join([word.ljust(width, b"\0") for word in words]), np.uint8).reshape(n, width).astype(np.int32)
+        piece[places >= np.fromiter(map(len, words), np.int32, n)[:, None]] = NO_PIECE
+        letters = np.minimum(piece, 256)
+        heap = np.full((n, 2 * width), none, np.int32)
+        heap[:, width:-1] = self.pairs.of_bytes[letters[:, :-1], letters[:, 1:]] << bits | places[:-1]
+        for level in (1 << k for k in range(bits, 0, -1)):
+            heap[:, level // 2 : level] = np.minimum(heap[:, level : 2 * level : 2], heap[:, level + 1 : 2 * level : 2])
+        end = np.tile(places + 1, n)
+        before = np.tile(places - 1, n)
+        before[::width] = width - 1  # the last place is always empty
+        piece, heap = piece.ravel(), heap.ravel()
+        row = np.arange(n) * width
+        while len(row):
+            least = heap[2 * row + 1]
+            going = np.flatnonzero(least < none)
+            row, least = row[going], least[going]
+            start = least & (width - 1)
+            first = row + start
+            middle = end[first]
+            second = row + middle
+            stop = end[second]
+            third = row + stop
+            merged = (least >> bits) + 256
+            piece[first], piece[second] = merged, MERGED
+            end[first], before[third] = stop, start
+            left = before[first]
+            ranks = self.pairs.of(np.concatenate([merged, piece[row + left]]), np.concatenate([piece[third], merged]))
+            place = np.concatenate([start, left, middle])
+            root = np.tile(2 * row, 3)
+            node = place + width
+            heap[root + node] = np.concatenate([ranks << bits | place[: len(ranks)], np.full(len(row), none, np.int32)])
+            for _ in range(bits):
+                pair = root + (node & -2)
+                node >>= 1
+                heap[root + node] = np.minimum(heap[pair], heap[pair + 1])
+        kept = piece < NO_PIECE
+        ids = self.pairs.ids(piece[kept]).tobytes()
+        ends = (4 * np.cumsum(kept.reshape(n, width).sum(axis=1))).tolist()
+        return [ids[i:j] for i, j in pairwise([0, *ends])]
+
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each pre-token with its ids as little-endian unsigned 32-bit integers."""
+        raws = list(map(str.encode, words))
+        slots = self.hash.of_all(raws).tolist()
+        whole = list(map(eq, map(self.slots.__getitem__, slots), raws))
+        yield from zip(compress(words, whole), compress(map(self.slot_ids.__getitem__, slots), whole), strict=True)
+        sizes = np.where(whole, 0, np.fromiter(map(len, raws), np.int64, len(raws)))
+        least = 1
+        for bits in range(3, LONG_WORD.bit_length()):
+            chosen = np.flatnonzero((sizes >= least) & (sizes < 1 << bits)).tolist()
+            for k in range(0, len(chosen), WORDS_TOGETHER):
+                group = chosen[k : k + WORDS_TOGETHER]
+                yield from zip([words[i] for i in group], self.merge_together([raws[i] for i in group], bits), strict=True)
+            least = 1 << bits
+        for i in np.flatnonzero(sizes >= LONG_WORD).tolist():
+            yield words[i], np.array(self.merge(raws[i]), "<u4").tobytes()
 
     def worker(self) -> _Worker:
         return _Worker(self)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that little-endian unsigned 32-bit ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        found = np.frombuffer(ids, "<u4")
+        runs = (found[k : k + IDS_TOGETHER] for k in range(0, len(found), IDS_TOGETHER))
+        return b"".join([runs_of(self.letters, self.begins[run], self.sizes[run]).tobytes() for run in runs])
 
 
 class _Worker(dict):
-    """Ids of a process's recent words, filled in when a word is first asked for.
+    """Ids of a process's recent words.
 
     When full, its entries are set aside, and those still in use come back from there.
     """
@@ -142,32 +261,70 @@ class _Worker(dict):
         self.older: dict[str, bytes] = {}
         self.split = regex.compile(encoder.pattern).findall
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            if len(word) > 2 and word[-1] in ".," and word[-2].isalpha():
-                ids = self[word[:-1]] + self[word[-1]]
-            else:
-                # a space and letters are one pre-token
-                ids = self.encoder._encode_words([word] if word[1:].isalpha() and word[0] == " " else self.split(word))
-        if len(word) > MEMO_CHARS:
-            return ids
-        if len(self) >= MEMO_ENTRIES:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers.
+    def _parts(self, text: str) -> list[str]:
+        """The text in parts that are encoded separately.
 
         No pre-token reaches across a space that follows and precedes other
         characters than white space, so such texts are looked up word by word.
         """
         if _SPACE_RUN.search(text):
-            return b"".join(map(self.__getitem__, self.split(text)))
+            return self.split(text)
         first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest])
+        return [first, *[" " + word for word in rest]]
+
+    def _pre_tokens(self, word: str) -> list[str]:
+        if word[1:].isalpha() and word[0] == " ":  # a space and letters are one pre-token
+            return [word]
+        if word[-1:] in (".", ",") and word[1:-1].isalpha() and word[0] == " ":
+            return [word[:-1], word[-1]]
+        return self.split(word)
+
+    def _unknown(self, words: Iterable[str]) -> list[str]:
+        """Those words that are not remembered; what was set aside comes back."""
+        new = [word for word in words if word not in self]
+        if self.older:
+            self.update((word, self.older[word]) for word in new if word in self.older)
+            new = [word for word in new if word not in self]
+        return new
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of whole texts as little-endian unsigned 32-bit integers."""
+        group, chars = [], 0
+        for text in texts:
+            group.append(text)
+            chars += len(text)
+            if chars >= CHARS_TOGETHER:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        if group:
+            yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        parts = [self._parts(text) for text in texts]
+        coded = pa.array(chain.from_iterable(parts), pa.large_string()).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        split = {word: self._pre_tokens(word) for word in self._unknown(words)}
+        fresh = self._unknown(set(chain.from_iterable(split.values())))
+        self.update(self.encoder.encode_words(fresh))
+        for word, pre_tokens in split.items():
+            if len(pre_tokens) != 1:
+                self[word] = b"".join([self[p] for p in pre_tokens])
+        found = [self[word] for word in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        order = coded.indices.to_numpy()
+        of_all = runs_of(np.frombuffer(b"".join(found), "<u4"), (np.cumsum(sizes) - sizes)[order], sizes[order])
+        bounds = np.cumsum([0, *sizes[order]])[np.cumsum([0, *map(len, parts)])].tolist()
+        ids = [of_all[i:j].tobytes() for i, j in pairwise(bounds)]
+        new = [*split, *fresh]
+        for word in compress(new, map(MEMO_CHARS.__lt__, map(len, new))):
+            self.pop(word, None)
+        if len(self) >= MEMO_ENTRIES:
+            self.older = dict(self)
+            self.clear()
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return self._encode_group([text])[0]
 
 
 def _worker(encoder: BytePairEncoder) -> _Worker:
@@ -187,7 +344,7 @@ def encode(text: Column | str, encoder: BytePairEncoder) -> Column:
     @F.pandas_udf(BinaryType())
     def ids_of(texts: pd.Series) -> pd.Series:
         worker = _worker(encoder)
-        return pd.Series([worker.encode(text or "") for text in texts], dtype=object)
+        return pd.Series(list(worker.encode_all(text or "" for text in texts)), dtype=object)
 
     return ids_of(text)
 

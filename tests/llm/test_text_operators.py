@@ -39,6 +39,28 @@ def test_the_hash_gives_each_token_its_own_slot(encoder):
     assert bpe.PerfectHash([]).size == 0
 
 
+def test_words_merged_together_get_the_ids_they_get_alone(encoder):
+    draw = random.Random(6)
+    for bits in (3, 4, 5, 6):
+        words = ["".join(draw.choices("aehinot é中1", k=draw.randint(1, 1 << bits))).encode()[: (1 << bits) - 1] for _ in range(500)]
+        found = encoder.merge_together(words, bits)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == list(map(encoder.merge, words))
+    # "abc" comes from either side, and "ab" alone is no token
+    small = bpe.BytePairEncoder({b"a": 0, b"b": 1, b"c": 2, b"bc": 3, b"abc": 4, b"ca": 5})
+    words = [b"abcabc", b"cabca", b"bcabcab", b"aab"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in small.merge_together(words, 3)] == list(map(small.merge, words))
+
+
+def test_texts_encoded_together_get_the_ids_they_get_alone(encoder, monkeypatch):
+    monkeypatch.setattr(bpe, "CHARS_TOGETHER", 50)
+    monkeypatch.setattr(bpe, "WORDS_TOGETHER", 3)
+    monkeypatch.setattr(bpe, "IDS_TOGETHER", 7)
+    texts = [*ODD_TEXTS, *random_texts("ab 's.,1\n\té中T ", 300)]
+    ids = list(encoder.worker().encode_all(texts))
+    assert ids == [encoder.worker().encode(text) for text in texts]
+    assert [encoder.decode(found).decode() for found in ids] == texts
+
+
 def test_a_full_memory_changes_no_ids(encoder, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 3)
     texts = random_texts("ab c", 200)
