@@ -10,11 +10,12 @@ sequence's length; a queue kept in rising order of cost gives it at once.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
+from string import punctuation
 from unicodedata import is_normalized, normalize
 
 import numpy as np
@@ -37,7 +38,7 @@ MEMO_ENTRIES = 400_000
 #: Longer words are rare, or whole texts without spaces, and are not remembered.
 MEMO_CHARS = 48
 #: Characters that Python takes for white space and the tokenizer does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -47,9 +48,13 @@ _BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161),
 #: Shows how a vocabulary treats case, accents, punctuation and white space.
 SAMPLE = "Some Words,  déjà vu.\n\tÀ propos: x-y's 12.5% Straße, end."
 
+#: Punctuation after a word is split from it; ">" may end a special token.
+MARKS = punctuation.replace(">", "")
+
 _memos: dict[str, WordIds] = {}
 
 
+@cache
 def _stays_a_letter(char: str) -> bool:
     """Whether normalising and lower-casing leave a letter last, which punctuation is then split from."""
     return char.isalpha() and (char.isascii() or normalize("NFC", char).lower()[-1].isalpha())
@@ -77,16 +82,22 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and _stays_a_letter(word[-2]):
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        elif word.isalpha() and word.islower() and is_normalized("NFC", word):
-            # nothing to normalise or split, so the merges alone are needed
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
+        if word.isalpha():
+            latin = word.isascii() or max(word) < "\u0250"  # up to there, letters have one lower-case form each
+            if latin and len(lower := word.lower()) == len(word) and lower != word:
+                ids = self[lower]
+            elif word.islower() and is_normalized("NFC", word):
+                # nothing to normalise or split, so the merges alone are needed
+                letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
+            else:
+                ids = self.encode(word)
         else:
-            ids = self.encode(word)
+            stem = word.rstrip(MARKS)
+            if stem and stem != word and _stays_a_letter(stem[-1]):
+                ids = self[stem] + self[word[len(stem) :]]
+            else:
+                ids = self.encode(word)
         if len(word) > MEMO_CHARS:
             return ids
         if len(self) >= MEMO_ENTRIES:
@@ -95,7 +106,7 @@ class WordIds(dict):
         return ids
 
     def of(self, text: str) -> np.ndarray:
-        if not self.by_words or _SEPARATORS.search(text):
+        if not self.by_words or any(map(text.__contains__, _SEPARATORS)):
             return np.frombuffer(self.encode(text), "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
 
@@ -116,7 +127,9 @@ def places_to_cut(ids: np.ndarray, sentence_end: np.ndarray) -> tuple[np.ndarray
     costs[-1] = 0
     gaps = np.diff(ends, prepend=0)
     if gaps.max() > LONGEST_STRETCH:
-        extra = np.concatenate([np.arange(e - g + LONGEST_STRETCH, e, LONGEST_STRETCH) for e, g in zip(ends, gaps, strict=True)])
+        wide = gaps > LONGEST_STRETCH
+        stretches = zip(ends[wide].tolist(), gaps[wide].tolist(), strict=True)
+        extra = np.concatenate([np.arange(e - g + LONGEST_STRETCH, e, LONGEST_STRETCH) for e, g in stretches])
         order = np.argsort(np.concatenate([ends, extra]), kind="stable")
         ends = np.concatenate([ends, extra])[order]
         costs = np.concatenate([costs, np.full(len(extra), WORD_CUT)])[order]

@@ -295,6 +295,18 @@ def test_packing_ids_equal_the_tokenizer_for_every_letter_before_punctuation():
         assert words.of(text).tolist() == found.ids, text
 
 
+def test_packing_ids_equal_the_tokenizer_for_marks_and_capitals():
+    with open(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json", encoding="utf-8") as lines:
+        words = packing.WordIds(lines.read())
+    texts = [*random_texts("aÉßİǅŸé.,!'><|%-1", 3000, 8), "a<|endoftext|>", "a<|endoftext|>!", *(f"a{chr(c)}b" for c in range(33, 0x600))]
+    for text, found in zip(texts, words.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert words.of(text).tolist() == found.ids, text
+    words.clear()
+    words.encode = None  # words of letters and marks after them need the merges alone
+    words[".,"] = words["!!!"] = b""
+    assert len(words.of("Élan., école!!!"))
+
+
 def test_packing_with_a_vocabulary_of_other_rules():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as lines:
         words = packing.WordIds(lines.read())
