@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain, compress, count, pairwise
 from operator import eq
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space around a space: there, cutting before every space would split a run that is one pre-token.
 _SPACE_RUN = regex.compile(r"\s (?:\s|$)")
+#: A space and another white space: quicker to find, and in each such run but those at a text's end.
+_TWO_SPACES = [" " + chr(c) for c in range(0x3001) if regex.match(r"\s", chr(c))]
 MEMO_ENTRIES = 400_000
 #: Longer words are rare, or whole texts without spaces, and are not remembered.
 MEMO_CHARS = 48
@@ -82,7 +85,7 @@ IDS_TOGETHER = 1 << 20
 #: Pre-tokens of fewer bytes are merged together, so many at a time.
 LONG_WORD, WORDS_TOGETHER = 64, 4096
 #: Characters of the texts that are encoded at a time.
-CHARS_TOGETHER = 1 << 22
+CHARS_TOGETHER = 1 << 21
 #: Marks of a place behind a word's end and of one merged into an earlier one, and the rank of a pair that is no token.
 NO_PIECE, MERGED, NO_PAIR = 1 << 30, (1 << 30) + 1, 1 << 24
 
@@ -267,16 +270,15 @@ class _Worker(dict):
         No pre-token reaches across a space that follows and precedes other
         characters than white space, so such texts are looked up word by word.
         """
-        if _SPACE_RUN.search(text):
+        if (text.endswith(" ") or any(map(text.__contains__, _TWO_SPACES))) and _SPACE_RUN.search(text):
             return self.split(text)
         first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
     def _pre_tokens(self, word: str) -> list[str]:
-        if word[1:].isalpha() and word[0] == " ":  # a space and letters are one pre-token
-            return [word]
-        if word[-1:] in (".", ",") and word[1:-1].isalpha() and word[0] == " ":
-            return [word[:-1], word[-1]]
+        stem = word.rstrip(punctuation)
+        if stem[1:].isalpha() and stem[0] == " ":  # a space and letters are one pre-token, and so are marks after them
+            return [word] if stem == word else [stem, word[len(stem) :]]
         return self.split(word)
 
     def _unknown(self, words: Iterable[str]) -> list[str]:
