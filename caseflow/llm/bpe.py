@@ -314,8 +314,9 @@ class _Worker(dict):
         found = [self[word] for word in words]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         order = coded.indices.to_numpy()
-        of_all = runs_of(np.frombuffer(b"".join(found), "<u4"), (np.cumsum(sizes) - sizes)[order], sizes[order])
-        bounds = np.cumsum([0, *sizes[order]])[np.cumsum([0, *map(len, parts)])].tolist()
+        begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        of_all = runs_of(np.frombuffer(b"".join(found), "<u4"), begins, sizes)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, parts)])].tolist()
         ids = [of_all[i:j].tobytes() for i, j in pairwise(bounds)]
         new = [*split, *fresh]
         for word in compress(new, map(MEMO_CHARS.__lt__, map(len, new))):
