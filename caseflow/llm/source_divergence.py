@@ -2,9 +2,10 @@
 
 A first pass counts in how many documents of a language each term occurs, and keeps the
 common ones. Those get minimal perfect hashes, in parts of bounded size that are sent to
-all executors. A second pass counts every occurrence of the kept terms into one dense
-array per language and source, at the place that the hash gives; the term stored there
-tells whether it is that term or a rare one.
+all executors. A second pass counts every occurrence of the kept terms, at the place that
+the hash gives; the term stored there tells whether it is that term or a rare one. Counts
+travel in chunks of neighbouring places, and each chunk is compared between all sources
+at once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import pickle
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from caseflow.llm.tables import stored
 PART_TERMS = 50_000
 #: Most bytes of perfect hashes that are sent out at once; beyond it, the texts are read again for the rest.
 SENT_BYTES = 64 << 20
-#: Terms or places counted in a task's memory before the counts are passed on.
+#: Terms that a task counts or holds in memory before the counts are passed on.
 HELD = 4_000_000
 #: Terms whose shares in all sources are compared together.
 CHUNK = 512
@@ -85,83 +87,153 @@ def perfect_hashes(kept: DataFrame) -> DataFrame:
     return hashes.join(turns, ["lang", "part"])
 
 
-def _occurrences(docs: DataFrame, sent: Broadcast) -> DataFrame:
-    """Occurrences of the terms in the hashes sent out, per language and source, in part counts."""
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _places(terms: list[bytes], hashes: dict[int, tuple[PerfectHash, list[bytes]]], parts: int) -> np.ndarray:
+    """Each term's place among its language's kept terms, -1 for those not in these hashes."""
+    places = np.full(len(terms), -1)
+    part_of = np.array([_signed(xxhash.xxh64_intdigest(term, 42)) % parts for term in terms]) if parts > 1 else np.zeros(len(terms), np.int64)
+    for part, (slot_of, kept) in hashes.items():
+        there = np.flatnonzero(part_of == part)
+        own = [terms[i] for i in there]
+        slots = slot_of.of_all(own)
+        found = np.fromiter((kept[slot] == term for slot, term in zip(slots.tolist(), own, strict=True)), bool, len(own))
+        places[there[found]] = slots[found] + (part << 32)
+    return places
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = {(lang, part): pickle.loads(packed) for lang, part, _, packed in sent.value}
-        parts = {lang: of for lang, _, of, _ in sent.value}
-        places: dict[tuple[str, str, int], np.ndarray] = {}
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for (lang, source, part), counts in places.items():
-                used = np.flatnonzero(counts)
-                terms = hashes[lang, part][1]
-                columns = [pa.array([lang] * len(used), pa.string()), pa.array([source] * len(used), pa.string()), pa.array(used + (part << 32))]
-                columns += [pa.array([terms[u] for u in used], pa.binary()), pa.array(counts[used])]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "place", "term", "count"])
-            places.clear()
+def _lists(values: np.ndarray, begins: np.ndarray | list[int]) -> pa.ListArray:
+    """The values as lists that begin at these positions."""
+    return pa.ListArray.from_arrays(pa.array(np.append(begins, len(values)), pa.int32()), pa.array(values))
 
+
+def _occurrences(docs: DataFrame, sent: Broadcast) -> DataFrame:
+    """Occurrences of the terms in the hashes sent out, per language, chunk and source, in part counts."""
+    held, size = HELD, CHUNK
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes: dict[str, dict] = defaultdict(dict)
+        for lang, part, _, packed in sent.value:
+            hashes[lang][part] = pickle.loads(packed)
+        parts = {lang: of for lang, _, of, _ in sent.value}
+        numbers: dict[str, defaultdict[bytes, int]] = {}
+        texts: dict[str, dict[str, list[np.ndarray]]] = {}
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for lang, sources in texts.items():
+                place_of = _places(list(numbers[lang]), hashes[lang], parts[lang])
+                for source, numbered in sources.items():
+                    places = place_of[np.concatenate(numbered)]
+                    places, times = np.unique(places[places >= 0], return_counts=True)
+                    chunks, begins = np.unique(places // size, return_index=True)
+                    columns = [pa.array([lang] * len(chunks), pa.string()), pa.array(chunks), pa.array([source] * len(chunks), pa.string())]
+                    yield pa.RecordBatch.from_arrays([*columns, _lists(places % size, begins), _lists(times, begins)], ["lang", "chunk", "source", "places", "counts"])
+            numbers.clear()
+            texts.clear()
+
+        waiting = 0
         for batch in batches:
-            words: dict[tuple[str, str], Counter] = defaultdict(Counter)
             for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), batch.column("text"), strict=True):
-                if lang in parts:
-                    words[lang, source].update(terms_of(text.as_py()))
-            for (lang, source), found in words.items():
-                for term, times in found.items():
-                    part = _signed(xxhash.xxh64_intdigest(term, 42)) % parts[lang] if parts[lang] > 1 else 0
-                    if (lang, part) not in hashes:
-                        continue
-                    place_of, terms = hashes[lang, part]
-                    place = place_of(term)
-                    if terms[place] == term:
-                        if (lang, source, part) not in places:
-                            places[lang, source, part] = np.zeros(len(terms), np.int64)
-                        places[lang, source, part][place] += times
-            if sum(map(len, places.values())) > HELD:
-                yield from counted()
-        yield from counted()
-
-    return docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, place long, term binary, count long")
+                if lang not in parts:
+                    continue
+                if lang not in numbers:
+                    numbers[lang], texts[lang] = defaultdict(count().__next__), defaultdict(list)
+                terms = terms_of(text.as_py())
+                texts[lang][source].append(np.fromiter(map(numbers[lang].__getitem__, terms), np.int32, len(terms)))
+                waiting += len(terms)
+                if waiting > held:
+                    yield from passed_on()
+                    waiting = 0
+        yield from passed_on()
+
+    return docs.select("lang", "source", "text").mapInArrow(counted, "lang string, chunk long, source string, places array<long>, counts array<long>")
+
+
+def _added_up(occurrences: DataFrame) -> DataFrame:
+    """One row per language and chunk: its sources, their counts one after the other, and their totals."""
+    size = CHUNK
+
+    def added(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size, np.int64))
+        for batch in batches:
+            for source, places, counts in zip(batch.column("source").to_pylist(), batch.column("places"), batch.column("counts"), strict=True):
+                sums[source][places.values.to_numpy()] += counts.values.to_numpy()
+        columns = [pa.array([key[0].as_py()], pa.string()), pa.array([key[1].as_py()], pa.int64()), pa.array([list(sums)], pa.list_(pa.string()))]
+        columns += [_lists(np.concatenate(list(sums.values())), [0]), _lists(np.array([c.sum() for c in sums.values()]), [0])]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "sources", "counts", "totals"])
 
+    return occurrences.groupBy("lang", "chunk").applyInArrow(added, "lang string, chunk long, sources array<string>, counts array<long>, totals array<long>")
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
+
+def _terms_by_chunk(hashes: DataFrame) -> DataFrame:
+    """The terms of each language's chunks, in the order of their places."""
+    size = CHUNK
+
+    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, part, packed in zip(*batch.columns, strict=True):
+                kept = pickle.loads(packed.as_py())[1]
+                begins = range(0, len(kept), size)
+                columns = [pa.array([lang.as_py()] * len(begins), pa.string()), pa.array([((part.as_py() << 32) + b) // size for b in begins], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([kept[b : b + size] for b in begins], pa.list_(pa.binary()))], ["lang", "chunk", "terms"])
+
+    return hashes.select("lang", "part", "hash").mapInArrow(chunked, "lang string, chunk long, terms array<binary>")
 
 
 def term_counts(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Occurrences (lang, source, place, term, count) of kept terms; ``place`` numbers a language's terms."""
+    """Occurrences of kept terms in each source, in one row (lang, chunk, sources, counts, totals, terms) per chunk of terms."""
     hashes = stored(perfect_hashes(kept), "perfect_hash_turns")
     counts = []
     for turn in range((hashes.agg(F.max("turn")).first()[0] or 0) + 1):
         sent = [tuple(row) for row in hashes.where(F.col("turn") == turn).select("lang", "part", "parts", "hash").toLocalIterator()]
-        part = _occurrences(docs, docs.sparkSession.sparkContext.broadcast(sent))
-        counts.append(stored(part.groupBy("lang", "source", "place", "term").agg(F.sum("count").alias("count")), "term_counts"))
-    return reduce(DataFrame.union, counts)
+        counts.append(_added_up(_occurrences(docs, docs.sparkSession.sparkContext.broadcast(sent))))
+    return stored(reduce(DataFrame.union, counts).join(_terms_by_chunk(hashes), ["lang", "chunk"]), "term_counts")
+
 
+def _shares(counts: np.ndarray, totals: np.ndarray, terms: int) -> np.ndarray:
+    """Each count's share of all occurrences in billionths, smoothed so that no term has none.
 
-#: A count's share of all occurrences in billionths, smoothed so that no term has none.
-SHARE = "1 + (1000000000 * cast({count} + 2 as decimal(27,0))) div ({total} + 2 * terms)"
-#: How far two shares are apart.
-APART = "((p - q) * (p - q)) div (p + q)"
+    The billion is multiplied in two steps, which gives the same whole number and stays within 64 bits.
+    """
+    of = totals + 2 * terms
+    whole, rest = np.divmod((counts + 2) * 31_250, of)
+    return 1 + whole * 32_000 + rest * 32_000 // of
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Differences between all sources of a language, added up over one chunk of terms."""
-    for batch in batches:
-        for lang, sources, cells in zip(*batch.columns, strict=True):
-            names, shares = sources.values.field("source"), sources.values.field("none").to_numpy()
-            if cells.is_valid:
-                places, place = np.unique(cells.values.field("place").to_numpy(), return_inverse=True)
-                shares = np.repeat(shares[:, None], len(places), axis=1)
-                shares[np.searchsorted(names.to_numpy(zero_copy_only=False), cells.values.field("source").to_numpy(zero_copy_only=False)), place] = cells.values.field("p").to_numpy()
-            else:
-                shares = np.zeros((len(names), 0), np.int64)
-            for i in range(len(names) - 1):
-                p, q = shares[i], shares[i + 1 :]
-                apart = ((p - q) ** 2 // np.maximum(p + q, 1)).sum(axis=1)
-                columns = [pa.array([lang.as_py()] * len(q), pa.string()), pa.array([names[i].as_py()] * len(q), pa.string()), names[i + 1 :].cast(pa.string()), pa.array(apart)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "a", "b", "value"])
+def _apart(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """How far shares are apart."""
+    return (p - q) ** 2 // (p + q)
+
+
+def _compared(chunks: DataFrame, top: int) -> DataFrame:
+    """Per chunk, the difference between any two sources of a language, given once, and the terms that may be a source's most typical."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, known, kept, sources, counts, terms in zip(*batch.columns, strict=True):
+                names, totals = known.values.field("source").to_pylist(), known.values.field("total").to_numpy()[:, None]
+                items = np.array([name.encode() for name in names], object)
+                terms = np.array(terms.as_py() or [], object)
+                table = np.zeros((len(names), len(terms)), np.int64)
+                if len(terms):
+                    row_of = {name: row for row, name in enumerate(names)}
+                    table[[row_of[s] for s in sources.as_py()]] = counts.values.to_numpy().reshape(len(sources), -1)[:, : len(terms)]
+                shares = _shares(table, totals, kept.as_py()) if len(terms) else table
+                usual = _shares(table.sum(axis=0), totals.sum(), kept.as_py()) if len(terms) else table
+                for row, name in enumerate(names):
+                    found = [("pair", items[row + 1 :], _apart(shares[row], shares[row + 1 :]).sum(axis=1))]
+                    if len(terms):
+                        more = np.flatnonzero((table[row] > 0) & (shares[row] > usual))
+                        values = _apart(shares[row, more], usual[more])
+                        first = values >= np.sort(values)[-top:][:1]  # all ties too, since they are ranked by term later
+                        found.append(("term", terms[more[first]], values[first]))
+                    for part, item, value in found:
+                        columns = [pa.array([text] * len(item), pa.string()) for text in (lang.as_py(), name, part)]
+                        yield pa.RecordBatch.from_arrays([*columns, pa.array(item, pa.binary()), pa.array(value, pa.int64())], ["lang", "source", "part", "item", "value"])
+
+    return chunks.mapInArrow(compared, "lang string, source string, part string, item binary, value long")
 
 
 def source_divergence(docs: DataFrame, least_documents: int = 10, top: int = 10) -> DataFrame:
@@ -179,24 +251,15 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top: int = 10)
     kept = stored(kept_terms(docs, least_documents), "kept_terms")
     counts = term_counts(docs, kept)
 
-    groups = docs.groupBy("lang", "source").agg(F.lit(0).cast("long").alias("count"))
-    totals = groups.union(counts.select("lang", "source", "count")).groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    totals = stored(totals.join(kept.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left"), "source_totals")
-    shares = counts.join(totals, ["lang", "source"]).withColumn("p", F.expr(SHARE.format(count="count", total="total")))
-
-    none = F.when(F.col("terms") > 0, F.expr(SHARE.format(count="0", total="total"))).otherwise(F.lit(0).cast("long"))
-    sources = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", none.alias("none")))).alias("sources"))
-    chunks = shares.groupBy("lang", F.expr(f"place div {CHUNK}").alias("chunk")).agg(F.collect_list(F.struct("source", "place", "p")).alias("cells"))
-    compared = sources.join(chunks, "lang", "left").select("lang", "sources", "cells").mapInArrow(_compared, "lang string, a string, b string, value long")
-    compared = compared.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
-    both = F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")), F.struct(F.col("b").alias("source"), F.col("a").alias("item")))
-    pairs = compared.select("lang", F.explode(both).alias("pair"), "value").select("lang", "pair.source", F.lit("pair").alias("part"), "pair.item", "value")
-
-    usual = counts.groupBy("lang", "term").agg(F.sum("count").alias("all_count"))
-    whole = totals.groupBy("lang").agg(F.sum("total").alias("all_total"))
-    own = shares.join(usual, ["lang", "term"]).join(whole, "lang").withColumn("q", F.expr(SHARE.format(count="all_count", total="all_total")))
-    own = own.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), F.expr(APART).alias("value"))
-
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return pairs.withColumn("rank", F.row_number().over(order)).union(ranked)
+    found = counts.select("lang", F.explode(F.arrays_zip("sources", "totals")).alias("of")).select("lang", F.col("of.sources").alias("source"), F.col("of.totals").alias("total"))
+    totals = docs.select("lang", "source", F.lit(0).cast("long").alias("total")).union(found).groupBy("lang", "source").agg(F.sum("total").alias("total"))
+    known = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("known"))
+    known = known.join(kept.groupBy("lang").agg(F.count("*").alias("kept")), "lang", "left")
+    compared = _compared(known.join(counts, "lang", "left").select("lang", "known", "kept", "sources", "counts", "terms"), top)
+
+    values = compared.groupBy("lang", "source", "part", F.col("item").cast("string").alias("item")).agg(F.sum("value").alias("value"))
+    one_way, other_way = F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))
+    ways = F.when(F.col("part") == "pair", F.array(one_way, other_way)).otherwise(F.array(one_way))
+    values = values.select("lang", "part", "value", F.explode(ways).alias("way")).select("lang", "way.source", "part", "way.item", "value")
+    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    return values.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top))

@@ -145,3 +145,17 @@ def test_source_divergence_equals_plain_counting(spark, monkeypatch, small):
     table = spark.createDataFrame([(*row, "clash") for row in rows], "lang string, source string, text string, term string")
     assert sorted(map(tuple, source_divergence.source_divergence(table, 10, 3).collect())) == divergence_of(rows, 10, 3)
     assert source_divergence.source_divergence(table.where("false")).count() == 0
+
+
+def test_source_counts_travel_in_chunks_of_terms(spark):
+    words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    rows = [("en", f"source {i % 6}", " ".join(words * (1 + i % 2)).encode()) for i in range(24)]
+    docs = spark.createDataFrame(rows, "lang string, source string, text binary")
+    [chunk] = source_divergence.term_counts(docs, source_divergence.kept_terms(docs, 10)).collect()
+    assert sorted(map(bytes, chunk.terms)) == sorted(w.encode() for w in words)
+    assert dict(zip(chunk.sources, chunk.totals, strict=True)) == {f"source {i}": 4 * 64 * (1 + i % 2) for i in range(6)}
+
+
+def test_shares_of_very_frequent_terms_are_exact():
+    counts, total, terms = [0, 7, 10**10 + 3, 123_456_789_012], 150_000_000_001, 12_345
+    assert source_divergence._shares(np.array(counts), np.array(total), terms).tolist() == [1 + 10**9 * (c + 2) // (total + 2 * terms) for c in counts]
