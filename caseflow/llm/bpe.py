@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Iterable, Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, compress, count, pairwise
 from operator import eq
-from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,9 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 #: How the byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space around a space: there, cutting before every space would split a run that is one pre-token.
-_SPACE_RUN = regex.compile(r"\s (?:\s|$)")
-#: A space and another white space: quicker to find, and in each such run but those at a text's end.
-_TWO_SPACES = [" " + chr(c) for c in range(0x3001) if regex.match(r"\s", chr(c))]
-MEMO_ENTRIES = 400_000
+#: Kinds of characters in that pattern; those of white space have both lower bits set.
+MARK, LETTER, NUMBER, WHITE, SPACE = 0, 1, 2, 3, 7
+MEMO_ENTRIES = 200_000
 #: Longer words are rare, or whole texts without spaces, and are not remembered.
 MEMO_CHARS = 48
 
@@ -85,15 +84,58 @@ IDS_TOGETHER = 1 << 20
 #: Pre-tokens of fewer bytes are merged together, so many at a time.
 LONG_WORD, WORDS_TOGETHER = 64, 4096
 #: Characters of the texts that are encoded at a time.
-CHARS_TOGETHER = 1 << 21
+CHARS_TOGETHER = 1 << 20
 #: Marks of a place behind a word's end and of one merged into an earlier one, and the rank of a pair that is no token.
 NO_PIECE, MERGED, NO_PAIR = 1 << 30, (1 << 30) + 1, 1 << 24
 
 
-def runs_of(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The runs of values that begin at these places and have these sizes, one after the other."""
-    ends = np.cumsum(sizes)
-    return values[np.arange(sizes.sum()) + np.repeat(begins - ends + sizes, sizes)]
+@cache
+def character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(sys.maxunicode + 1, MARK, np.uint8)
+    characters = "".join(map(chr, range(len(kinds))))
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", WHITE), (" ", SPACE)):
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def pre_tokens(texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The matches of ``SPLIT_PATTERN`` in texts, and before how many of them each text begins and the last ends."""
+    text = "".join([*texts, "\0\0"])  # so that every character has two after it
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    bounds = np.cumsum([0, *map(len, texts)])
+    first = np.zeros(len(codes), bool)
+    first[bounds] = True
+    kinds = character_kinds()[codes]
+    runs = kinds & 3
+    starts = first.copy()
+    # a run of one kind begins, and no space before it belongs to it
+    starts[1:] |= (runs[1:] != runs[:-1]) & (kinds[:-1] != SPACE)
+    # the last white space before another character is no part of the run before it
+    starts[:-1] |= (runs[:-1] == WHITE) & (runs[1:] != WHITE) & ~first[1:]
+    quotes = np.flatnonzero(codes[:-2] == ord("'"))
+    quotes = quotes[starts[quotes] & ~first[quotes + 1]]
+    short = quotes[np.isin(codes[quotes + 1], list(map(ord, "stmd")))]
+    pairs = codes[quotes + 1] << 16 | codes[quotes + 2]
+    long = quotes[np.isin(pairs, [ord(a) << 16 | ord(b) for a, b in ("re", "ve", "ll")]) & ~first[quotes + 2]]
+    starts[short + 1] = starts[long + 1] = False
+    starts[short + 2] = starts[long + 3] = True
+    places = np.flatnonzero(starts[: bounds[-1] + 1])
+    raw = text.encode()
+    offsets = places if len(raw) == len(codes) else np.flatnonzero(np.frombuffer(raw, np.int8) >= -64)[places]
+    found = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(raw)])
+    return found, np.searchsorted(places, bounds)
+
+
+def joined(values: pa.LargeBinaryArray, order: pa.Array | np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The values in this order, those between two neighbouring bounds joined."""
+    taken = values.take(pa.array(order))
+    if taken.null_count:
+        raise KeyError("an id has no token")
+    _, offsets, data = taken.buffers()
+    ends = np.frombuffer(offsets, np.int64)[bounds].tolist()
+    return [data[i:j].to_pybytes() for i, j in pairwise(ends)]
 
 
 class PairRanks:
@@ -138,11 +180,7 @@ class BytePairEncoder:
         self.slots = sorted(ranks, key=self.hash)
         self.slot_ids = [ranks[token].to_bytes(4, "little") for token in self.slots]
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.letters = np.frombuffer(b"".join(self.tokens.values()), np.uint8)
-        self.sizes = np.full(max(self.tokens, default=-1) + 1, -1)
-        self.sizes[list(self.tokens)] = list(map(len, self.tokens.values()))
-        self.begins = np.zeros_like(self.sizes)
-        self.begins[list(self.tokens)] = np.cumsum([0, *map(len, self.tokens.values())])[:-1]
+        self.by_id = pa.array(map(self.tokens.get, range(max(self.tokens, default=-1) + 1)), pa.large_binary())
         self.key = xxhash.xxh3_128_hexdigest(repr((pattern, sorted(self.tokens.items()))).encode())
         self.pairs = PairRanks(ranks)
 
@@ -180,68 +218,61 @@ class BytePairEncoder:
     def merge_together(self, words: list[bytes], bits: int) -> list[bytes]:
         """What ``merge`` finds for many pre-tokens of fewer than 2**bits bytes, one merge in each at a time.
 
-        Each word has a row of places for its pieces and a heap of fixed shape over them:
+        Each word has a column of places for its pieces and a heap of fixed shape over them:
         node k holds the lesser of nodes 2k and 2k+1, and the leaves hold the rank of the
-        pair that starts at a place, followed by the place.
+        pair that starts at a place, followed by the place. A level of all heaps is renewed at once.
         """
         n, width, none = len(words), 1 << bits, NO_PAIR << bits
-        places = np.arange(width, dtype=np.int32)
-        piece = np.frombuffer(b"".join([word.ljust(width, b"\0") for word in words]), np.uint8).reshape(n, width).astype(np.int32)
-        piece[places >= np.fromiter(map(len, words), np.int32, n)[:, None]] = NO_PIECE
-        letters = np.minimum(piece, 256)
-        heap = np.full((n, 2 * width), none, np.int32)
-        heap[:, width:-1] = self.pairs.of_bytes[letters[:, :-1], letters[:, 1:]] << bits | places[:-1]
-        for level in (1 << k for k in range(bits, 0, -1)):
-            heap[:, level // 2 : level] = np.minimum(heap[:, level : 2 * level : 2], heap[:, level + 1 : 2 * level : 2])
-        end = np.tile(places + 1, n)
-        before = np.tile(places - 1, n)
-        before[::width] = width - 1  # the last place is always empty
-        piece, heap = piece.ravel(), heap.ravel()
-        row = np.arange(n) * width
-        while len(row):
-            least = heap[2 * row + 1]
-            going = np.flatnonzero(least < none)
-            row, least = row[going], least[going]
-            start = least & (width - 1)
-            first = row + start
-            middle = end[first]
-            second = row + middle
-            stop = end[second]
-            third = row + stop
+        places = np.arange(width, dtype=np.int32)[:, None]
+        letters = np.array(words, f"S{width}").view(np.uint8).reshape(n, width).T.astype(np.int32)
+        letters[places >= np.fromiter(map(len, words), np.int32, n)] = 256
+        heap = np.full((2 * width, n), none, np.int32)
+        heap[width:-1] = self.pairs.of_bytes[letters[:-1], letters[1:]] << bits | places[:-1]
+        levels = [(heap[k : 2 * k : 2], heap[k + 1 : 2 * k : 2], heap[k // 2 : k]) for k in (1 << level for level in range(bits, 0, -1))]
+        leaves = heap[width:].reshape(-1)
+        piece = np.where(letters < 256, letters, NO_PIECE).ravel()
+        after = np.arange(n, (width + 1) * n)  # where the next piece of the word is
+        before = np.arange(-n, (width - 1) * n)
+        before[:n] += width * n  # the last place is always empty
+        while True:
+            for left, right, lesser in levels:
+                np.minimum(left, right, out=lesser)
+            going = np.flatnonzero(heap[1] < none)
+            if not len(going):
+                break
+            least = heap[1, going]
+            place = least & (width - 1)
+            first = place * n + going
+            second, left = after[first], before[first]
+            third = after[second]
             merged = (least >> bits) + 256
             piece[first], piece[second] = merged, MERGED
-            end[first], before[third] = stop, start
-            left = before[first]
-            ranks = self.pairs.of(np.concatenate([merged, piece[row + left]]), np.concatenate([piece[third], merged]))
-            place = np.concatenate([start, left, middle])
-            root = np.tile(2 * row, 3)
-            node = place + width
-            heap[root + node] = np.concatenate([ranks << bits | place[: len(ranks)], np.full(len(row), none, np.int32)])
-            for _ in range(bits):
-                pair = root + (node & -2)
-                node >>= 1
-                heap[root + node] = np.minimum(heap[pair], heap[pair + 1])
+            after[first], before[third] = third, first
+            ranks = self.pairs.of(np.concatenate([merged, piece[left]]), np.concatenate([piece[third], merged])) << bits
+            leaves[first] = ranks[: len(going)] | place
+            leaves[left] = ranks[len(going) :] | (left // n).astype(np.int32)
+            leaves[second] = none
+        piece = piece.reshape(width, n).T
         kept = piece < NO_PIECE
         ids = self.pairs.ids(piece[kept]).tobytes()
-        ends = (4 * np.cumsum(kept.reshape(n, width).sum(axis=1))).tolist()
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
         return [ids[i:j] for i, j in pairwise([0, *ends])]
 
-    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    def encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each pre-token with its ids as little-endian unsigned 32-bit integers."""
-        raws = list(map(str.encode, words))
-        slots = self.hash.of_all(raws).tolist()
-        whole = list(map(eq, map(self.slots.__getitem__, slots), raws))
+        slots = self.hash.of_all(words).tolist()
+        whole = list(map(eq, map(self.slots.__getitem__, slots), words))
         yield from zip(compress(words, whole), compress(map(self.slot_ids.__getitem__, slots), whole), strict=True)
-        sizes = np.where(whole, 0, np.fromiter(map(len, raws), np.int64, len(raws)))
+        sizes = np.where(whole, 0, np.fromiter(map(len, words), np.int64, len(words)))
         least = 1
         for bits in range(3, LONG_WORD.bit_length()):
             chosen = np.flatnonzero((sizes >= least) & (sizes < 1 << bits)).tolist()
             for k in range(0, len(chosen), WORDS_TOGETHER):
-                group = chosen[k : k + WORDS_TOGETHER]
-                yield from zip([words[i] for i in group], self.merge_together([raws[i] for i in group], bits), strict=True)
+                group = [words[i] for i in chosen[k : k + WORDS_TOGETHER]]
+                yield from zip(group, self.merge_together(group, bits), strict=True)
             least = 1 << bits
         for i in np.flatnonzero(sizes >= LONG_WORD).tolist():
-            yield words[i], np.array(self.merge(raws[i]), "<u4").tobytes()
+            yield words[i], np.array(self.merge(words[i]), "<u4").tobytes()
 
     def worker(self) -> _Worker:
         return _Worker(self)
@@ -250,7 +281,7 @@ class BytePairEncoder:
         """The bytes that little-endian unsigned 32-bit ids stand for."""
         found = np.frombuffer(ids, "<u4")
         runs = (found[k : k + IDS_TOGETHER] for k in range(0, len(found), IDS_TOGETHER))
-        return b"".join([runs_of(self.letters, self.begins[run], self.sizes[run]).tobytes() for run in runs])
+        return b"".join([joined(self.by_id, run, np.array([0, len(run)]))[0] for run in runs])
 
 
 class _Worker(dict):
@@ -261,33 +292,13 @@ class _Worker(dict):
 
     def __init__(self, encoder: BytePairEncoder):
         self.encoder = encoder
-        self.older: dict[str, bytes] = {}
-        self.split = regex.compile(encoder.pattern).findall
+        self.older: dict[bytes, bytes] = {}
 
-    def _parts(self, text: str) -> list[str]:
-        """The text in parts that are encoded separately.
-
-        No pre-token reaches across a space that follows and precedes other
-        characters than white space, so such texts are looked up word by word.
-        """
-        if (text.endswith(" ") or any(map(text.__contains__, _TWO_SPACES))) and _SPACE_RUN.search(text):
-            return self.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
-    def _pre_tokens(self, word: str) -> list[str]:
-        stem = word.rstrip(punctuation)
-        if stem[1:].isalpha() and stem[0] == " ":  # a space and letters are one pre-token, and so are marks after them
-            return [word] if stem == word else [stem, word[len(stem) :]]
-        return self.split(word)
-
-    def _unknown(self, words: Iterable[str]) -> list[str]:
-        """Those words that are not remembered; what was set aside comes back."""
-        new = [word for word in words if word not in self]
-        if self.older:
-            self.update((word, self.older[word]) for word in new if word in self.older)
-            new = [word for word in new if word not in self]
-        return new
+    def _pre_tokens(self, texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        if self.encoder.pattern == SPLIT_PATTERN:
+            return pre_tokens(texts)
+        found = [regex.findall(self.encoder.pattern, text) for text in texts]
+        return pa.array(map(str.encode, chain.from_iterable(found)), pa.large_binary()), np.cumsum([0, *map(len, found)])
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
@@ -302,25 +313,17 @@ class _Worker(dict):
             yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
-        parts = [self._parts(text) for text in texts]
-        coded = pa.array(chain.from_iterable(parts), pa.large_string()).dictionary_encode()
+        found, bounds = self._pre_tokens(texts)
+        coded = found.dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        split = {word: self._pre_tokens(word) for word in self._unknown(words)}
-        fresh = self._unknown(set(chain.from_iterable(split.values())))
-        self.update(self.encoder.encode_words(fresh))
-        for word, pre_tokens in split.items():
-            if len(pre_tokens) != 1:
-                self[word] = b"".join([self[p] for p in pre_tokens])
-        found = [self[word] for word in words]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        order = coded.indices.to_numpy()
-        begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-        of_all = runs_of(np.frombuffer(b"".join(found), "<u4"), begins, sizes)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, parts)])].tolist()
-        ids = [of_all[i:j].tobytes() for i, j in pairwise(bounds)]
-        new = [*split, *fresh]
+        new = [word for word in words if word not in self]
+        if self.older:
+            self.update((word, self.older[word]) for word in new if word in self.older)
+            new = [word for word in new if word not in self]
+        self.update(self.encoder.encode_words(new))
+        ids = joined(pa.array(map(self.__getitem__, words), pa.large_binary()), coded.indices, bounds)
         for word in compress(new, map(MEMO_CHARS.__lt__, map(len, new))):
-            self.pop(word, None)
+            del self[word]
         if len(self) >= MEMO_ENTRIES:
             self.older = dict(self)
             self.clear()

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import regex
 
 from caseflow.llm import bpe, credential_formats, packing, secret_scan, toxicity, url_filter, winnowing
 
@@ -61,6 +63,19 @@ def test_texts_encoded_together_get_the_ids_they_get_alone(encoder, monkeypatch)
     assert [encoder.decode(found).decode() for found in ids] == texts
 
 
+def test_texts_are_cut_together_as_the_pattern_cuts_each():
+    texts = ["", "it'", "s", "'", "re ", " a", "'s's''t 'll", "we'll've", "x'r", "\n", "e", *random_texts("ab'srevl  .1²é\u0301中😀\n\t\x1c\x85\xa0\u3000", 5000, 12), ""]
+    found, bounds = bpe.pre_tokens(texts)
+    words = [word.decode() for word in found.to_pylist()]
+    assert [words[i:j] for i, j in pairwise(bounds.tolist())] == [regex.findall(bpe.SPLIT_PATTERN, text) for text in texts]
+    assert bpe.pre_tokens([])[0].to_pylist() == bpe.pre_tokens([""])[0].to_pylist() == []
+
+
+def test_another_pattern_is_followed_at_spaces_too(encoder):
+    words = bpe.BytePairEncoder(encoder.ranks, r"\s|\S+").worker()
+    assert words.encode("the end of") == b"".join(encoder.ranks[word].to_bytes(4, "little") for word in (b"the", b" ", b"end", b" ", b"of"))
+
+
 def test_a_full_memory_changes_no_ids(encoder, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 3)
     texts = random_texts("ab c", 200)
